@@ -31,11 +31,20 @@ def dedup_pages(pages: DataFrame, key: list[str]) -> DataFrame:
 
 
 def page_flags(pages: DataFrame, key: list[str]) -> DataFrame:
-    """Key rows of pages with ``is_error`` and ``no_token`` (terminal) flags."""
-    return pages.select(
+    """One key row per landed page: ``is_error``, ``no_token`` and error ``reason``.
+
+    Reads only the envelope columns (the scan prunes the nested items), and
+    resolves a page that landed twice the same way :func:`dedup_pages` does,
+    so the cut can be computed without touching the page payloads.
+    """
+    landing = pages.select(
         *key, "page_no",
-        F.col("error").isNotNull().alias("is_error"),
-        (F.col("error").isNull() & F.col("response.nextPageToken").isNull()).alias("no_token"))
+        F.struct(F.col("fetched_at"), F.col("page_token"),
+                 F.col("error").isNotNull().alias("is_error"),
+                 (F.col("error").isNull() & F.col("response.nextPageToken").isNull()).alias("no_token"),
+                 error_reason().alias("reason")).alias("_s"))
+    first = landing.groupBy(*key, "page_no").agg(F.min("_s").alias("_s"))
+    return first.select(*key, "page_no", "_s.is_error", "_s.no_token", "_s.reason")
 
 
 def chain_summaries(flags: DataFrame, key: list[str]) -> DataFrame:
@@ -57,7 +66,8 @@ def chain_summaries(flags: DataFrame, key: list[str]) -> DataFrame:
 
 
 def reached_keys(flags: DataFrame, key: list[str]) -> DataFrame:
-    """Key rows of reached pages with ``ends`` ('error', 'no_token', 'gap' or null)."""
+    """Key rows of reached pages with ``ends`` ('error', 'no_token', 'gap' or
+    null) and the error ``reason`` of an error page."""
     summaries = chain_summaries(flags, key)
     reached = (flags.join(summaries, key, "inner")
                .where((F.col("page_no") >= 0) & (F.col("page_no") <= F.col("last_page"))))
@@ -65,19 +75,20 @@ def reached_keys(flags: DataFrame, key: list[str]) -> DataFrame:
             .when(F.col("is_error"), F.lit("error"))
             .when(F.col("no_token"), F.lit("no_token"))
             .otherwise(F.lit("gap")))
-    return reached.select(*key, "page_no", ends.alias("ends"))
+    return reached.select(*key, "page_no", ends.alias("ends"), "reason")
 
 
-def reached_pages(pages: DataFrame, key: list[str], deduped: bool = False) -> DataFrame:
+def reached_pages(pages: DataFrame, key: list[str], keys: DataFrame | None = None) -> DataFrame:
     """The landed pages a sequential fetch reaches, each once, with ``ends``.
 
-    ``pages`` are raw landed rows (or already de-duplicated when ``deduped``).
-    Only the small key rows move to find the cut; the pages themselves are
-    joined on the full page key they are already partitioned by.
+    ``pages`` are raw landed rows; ``keys`` are their reached key rows when
+    already computed. Only the small key rows move to find the cut; the
+    pages are de-duplicated once and joined on the full page key they are
+    then partitioned by.
     """
-    unique = pages if deduped else dedup_pages(pages, key)
-    keys = reached_keys(page_flags(unique, key), key)
-    return unique.join(keys, key + ["page_no"], "inner")
+    if keys is None:
+        keys = reached_keys(page_flags(pages, key), key)
+    return dedup_pages(pages, key).join(keys.drop("reason"), key + ["page_no"], "inner")
 
 
 def error_reason(error_col: str = "error"):
@@ -98,8 +109,7 @@ def chain_order(pages: DataFrame, key: list[str]) -> DataFrame:
     """
     from threadlens.config import ensure_checkpoint_dir
 
-    unique = dedup_pages(pages, key)
-    nodes = unique.select(*key, "page_no", "page_token",
+    nodes = dedup_pages(pages, key).select(*key, "page_no", "page_token",
                           F.col("response.nextPageToken").alias("next_token"))
     start = (nodes.where(F.col("page_token").isNull())
              .groupBy(*key).agg(F.min("page_no").alias("start_page")))

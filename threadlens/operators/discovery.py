@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.operators.chains import error_reason, reached_pages
+from threadlens.operators.chains import page_flags, reached_keys, reached_pages
 from threadlens.operators.util import broadcast_if_small
 from threadlens.sources.pages import search_hits
 
@@ -78,6 +78,5 @@ def discovered_ids(lists: DataFrame) -> DataFrame:
 
 def search_errors(pages: DataFrame) -> DataFrame:
     """Per (crawl, topic) whose reached chain ends on an error: page_no, reason."""
-    reached = reached_search_pages(pages)
-    return (reached.where(F.col("ends") == "error")
-            .select("crawl_id", "topic", "page_no", error_reason().alias("reason")))
+    keys = reached_keys(page_flags(pages, SEARCH_KEY), SEARCH_KEY)
+    return keys.where(F.col("ends") == "error").select("crawl_id", "topic", "page_no", "reason")

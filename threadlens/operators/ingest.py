@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import strip_ws
-from threadlens.operators.chains import (dedup_pages, error_reason, page_flags,
-                                         reached_keys)
+from threadlens.operators.chains import page_flags, reached_keys, reached_pages
+from threadlens.config import ensure_checkpoint_dir
 from threadlens.operators.language import LanguageModel, detect_language
 from threadlens.operators.util import broadcast_if_small, prefix_sum
 from threadlens.sources.pages import thread_items
@@ -48,18 +48,23 @@ def listed_videos(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*THREAD_KEY).agg(F.count(F.lit(1)).alias("listed"))
 
 
-def thread_reach(pages: DataFrame, videos: DataFrame | None = None):
-    """De-duplicated reached pages and their key rows with ``ends``.
+def thread_reach(pages: DataFrame, videos: DataFrame | None = None,
+                 materialize: bool = False):
+    """De-duplicated reached pages and their key rows (``ends``, ``reason``).
 
     ``videos`` (crawl_id, videoId), when given, restricts the pages first,
-    so unlisted videos are never shuffled or scored.
+    so unlisted videos are never shuffled or scored. With ``materialize``
+    the small key table is checkpointed to the shared folder, so plans that
+    use it several times do not repeat its computation.
     """
     if videos is not None:
         pages = pages.join(broadcast_if_small(videos.select(*THREAD_KEY).distinct()),
                            THREAD_KEY, "left_semi")
-    unique = dedup_pages(pages, THREAD_KEY)
-    keys = reached_keys(page_flags(unique, THREAD_KEY), THREAD_KEY)
-    return unique.join(keys, PAGE_KEY, "inner"), keys
+    keys = reached_keys(page_flags(pages, THREAD_KEY), THREAD_KEY)
+    if materialize:
+        ensure_checkpoint_dir(pages.sparkSession)
+        keys = keys.checkpoint()
+    return reached_pages(pages, THREAD_KEY, keys), keys
 
 
 def flatten_items(reached: DataFrame) -> DataFrame:
@@ -102,14 +107,16 @@ def examine(pages: DataFrame, model: LanguageModel, videos: DataFrame | None = N
     with ``ends`` and ``en_before`` (English items on earlier pages).
     ``cap=None`` examines everything.
     """
-    reached, keys = thread_reach(pages, videos)
+    reached, keys = thread_reach(pages, videos, materialize=True)
+    # The scored items feed several branches (caps, reports, labels); they
+    # are written once to the shared checkpoint folder rather than recomputed.
     scored = with_language(flatten_items(reached), model).withColumn(
-        "is_en", F.col("lang") == F.lit("en"))
+        "is_en", F.col("lang") == F.lit("en")).checkpoint()
     per_page = scored.groupBy(*PAGE_KEY).agg(
         F.sum(F.col("is_en").cast("long")).alias("en_in_page"))
     page_table = prefix_sum(
         keys.join(per_page, PAGE_KEY, "left").fillna(0, subset=["en_in_page"]),
-        THREAD_KEY, "page_no", "en_in_page", "en_before")
+        THREAD_KEY, "page_no", "en_in_page", "en_before").checkpoint()
     in_page = Window.partitionBy(*PAGE_KEY).orderBy("item_pos").rowsBetween(
         Window.unboundedPreceding, -1)
     items = (scored.join(page_table.select(*PAGE_KEY, F.col("en_before").alias("_page_off")),
@@ -152,17 +159,13 @@ def examined_language_counts(items: DataFrame, lines: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("n_video") * F.col("listed")).cast("long").alias("n")))
 
 
-def fetch_errors(reached: DataFrame, page_table: DataFrame,
-                 cap: int | None = DEFAULT_CAP) -> DataFrame:
+def fetch_errors(page_table: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
     """Chains ending on an error page reached before the cap: page_no and reason.
 
     The error page is reached when fewer than ``cap`` English items came
     before it; otherwise the fetch stopped at the cap first.
     """
-    errors = (reached.where(F.col("ends") == "error")
-              .select(*PAGE_KEY, error_reason().alias("reason")))
-    offsets = page_table.select(*PAGE_KEY, "en_before")
-    stopped = errors.join(offsets, PAGE_KEY, "inner")
+    stopped = page_table.where(F.col("ends") == "error")
     if cap is not None:
         stopped = stopped.where(F.col("en_before") < F.lit(cap))
     return stopped.select(*THREAD_KEY, "reason", "page_no")

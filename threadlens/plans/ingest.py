@@ -9,7 +9,7 @@ from threadlens.config import new_run_dir
 from threadlens.functions.scores import percent_text
 from threadlens.functions.timestamps import parse_published_at
 from threadlens.operators import ingest as ing
-from threadlens.operators.chains import chain_order, error_reason
+from threadlens.operators.chains import chain_order
 from threadlens.operators.language import (clean_code, detect_language, fit_language_model,
                                            save_language_model)
 from threadlens.operators.stores import append_rows
@@ -72,9 +72,8 @@ def comment_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def crawl_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl and reason, how many videos' chains ended on an error (no list, no cap)."""
-    reached, _ = ing.thread_reach(Tables(spark, root).thread_pages)
-    errors = reached.where(F.col("ends") == "error").select(
-        "crawl_id", "videoId", error_reason().alias("reason"))
+    _, keys = ing.thread_reach(Tables(spark, root).thread_pages)
+    errors = keys.where(F.col("ends") == "error").select("crawl_id", "videoId", "reason")
     return errors.groupBy("crawl_id", "reason").agg(F.count(F.lit(1)).alias("n_videos"))
 
 
@@ -233,7 +232,7 @@ def video_language_mix(spark: SparkSession, root: str, cap: int = CAP) -> DataFr
 def fetch_error_report(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
     """Per crawl and listed video, the error that stopped its fetch before the cap."""
     _, exam = examination(spark, root, cap)
-    return ing.fetch_errors(exam.reached, exam.page_table, cap)
+    return ing.fetch_errors(exam.page_table, cap)
 
 
 def comment_append(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:

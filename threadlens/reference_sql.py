@@ -1,0 +1,173 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each statement runs over the input tables registered as views under their
+own names and must give the same rows as the job of the same name. They are
+used by the test suite as an independent statement of each job's result.
+"""
+
+# Unicode white space stripped from list lines, as a character class.
+_WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+
+# Reached thread pages: per (crawl, video) from page 0, stopping after the
+# first error page or page without a next token, and before a missing page.
+_THREAD_REACHED = """
+WITH landed AS (
+  SELECT DISTINCT ON (crawl_id, videoId, page_no) *
+  FROM thread_pages ORDER BY crawl_id, videoId, page_no, fetched_at, page_token NULLS FIRST
+), flagged AS (
+  SELECT *, error IS NOT NULL AS is_error,
+         error IS NULL AND response.nextPageToken IS NULL AS no_token
+  FROM landed
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY crawl_id, videoId ORDER BY page_no) - 1 AS rn,
+         min(CASE WHEN is_error OR no_token THEN page_no END)
+           OVER (PARTITION BY crawl_id, videoId) AS first_terminal
+  FROM flagged WHERE page_no >= 0
+), cut AS (
+  SELECT crawl_id, videoId,
+         least(coalesce(min(CASE WHEN page_no <> rn THEN rn END), max(page_no) + 1) - 1,
+               coalesce(min(first_terminal), 2147483647)) AS last_page,
+         bool_or(page_no = 0) AS has_start
+  FROM numbered GROUP BY crawl_id, videoId
+)
+SELECT f.*, CASE WHEN f.page_no <> c.last_page THEN NULL
+                 WHEN f.is_error THEN 'error' WHEN f.no_token THEN 'no_token'
+                 ELSE 'gap' END AS ends
+FROM flagged f JOIN cut c USING (crawl_id, videoId)
+WHERE c.has_start AND f.page_no >= 0 AND f.page_no <= c.last_page
+"""
+
+_SEARCH_REACHED = (_THREAD_REACHED.replace("videoId", "topic")
+                   .replace("thread_pages", "search_pages"))
+
+_THREAD_ITEMS = f"""
+WITH reached AS ({_THREAD_REACHED}),
+items AS (
+  SELECT crawl_id, videoId, page_no, u.pos - 1 AS item_pos, u.item
+  FROM reached, LATERAL (SELECT unnest(response.items) AS item,
+                                generate_subscripts(response.items, 1) AS pos) u
+)
+SELECT crawl_id, videoId, page_no, CAST(item_pos AS INTEGER) AS item_pos,
+       item.snippet.topLevelComment.snippet.textDisplay AS comment,
+       item.snippet.topLevelComment.snippet.authorDisplayName AS author,
+       item.snippet.topLevelComment.snippet.authorChannelId.value AS authorChannelId,
+       item.snippet.topLevelComment.snippet.publishedAt AS publishedAt,
+       coalesce(item.snippet.topLevelComment.snippet.likeCount, 0) AS likeCount,
+       coalesce(item.snippet.totalReplyCount, 0) AS replyCount
+FROM items
+"""
+
+_SEARCH_HITS = f"""
+WITH reached AS ({_SEARCH_REACHED}),
+items AS (
+  SELECT crawl_id, topic, page_no, u.pos - 1 AS item_pos, u.item
+  FROM reached, LATERAL (SELECT unnest(response.items) AS item,
+                                generate_subscripts(response.items, 1) AS pos) u
+)
+SELECT crawl_id, topic, page_no, CAST(item_pos AS INTEGER) AS item_pos,
+       item.id.videoId AS videoId
+FROM items WHERE item.id.videoId IS NOT NULL
+"""
+
+_NEWS = "(SELECT DISTINCT topic FROM topics WHERE category = 'News')"
+
+_FIRST_SEEN = f"""
+SELECT crawl_id, topic, videoId,
+       CAST(min(page_no * 1000000 + item_pos) // 1000000 AS INTEGER) AS first_page_no,
+       CAST(min(page_no * 1000000 + item_pos) % 1000000 AS INTEGER) AS first_item_pos,
+       count(*) AS hits
+FROM ({_SEARCH_HITS}) h GROUP BY crawl_id, topic, videoId
+"""
+
+_TOPIC_CAP = f"""
+SELECT crawl_id, topic, videoId, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY crawl_id, topic
+                               ORDER BY first_page_no, first_item_pos) AS rank
+  FROM ({_FIRST_SEEN}) s) r
+WHERE rank <= 100
+"""
+
+_TOPIC_UNION = f"SELECT * FROM ({_TOPIC_CAP}) c WHERE topic IN {_NEWS}"
+
+_ID_LINES = f"""
+SELECT crawl_id, line_no, regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS videoId
+FROM id_lines
+WHERE regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') <> ''
+"""
+
+_ERROR_REASON = "coalesce(error.details[1].reason, error.message)"
+
+QUERIES = {
+    "topic_select": """
+        SELECT topic, min(topic_pos) AS topic_pos FROM topics
+        WHERE category = 'News' GROUP BY topic""",
+    "search_page_scan": """
+        SELECT crawl_id, topic, page_no, CAST(u.pos - 1 AS INTEGER) AS item_pos,
+               u.item.id.videoId AS videoId
+        FROM search_pages, LATERAL (SELECT unnest(response.items) AS item,
+                                           generate_subscripts(response.items, 1) AS pos) u""",
+    "thread_page_scan": """
+        SELECT crawl_id, videoId, page_no, CAST(u.pos - 1 AS INTEGER) AS item_pos,
+               u.item.snippet.topLevelComment.snippet.textDisplay AS textDisplay,
+               u.item.snippet.topLevelComment.snippet.authorDisplayName AS authorDisplayName,
+               u.item.snippet.topLevelComment.snippet.authorChannelId.value AS authorChannelId,
+               u.item.snippet.topLevelComment.snippet.publishedAt AS publishedAt,
+               u.item.snippet.topLevelComment.snippet.likeCount AS likeCount,
+               u.item.snippet.totalReplyCount AS totalReplyCount
+        FROM thread_pages, LATERAL (SELECT unnest(response.items) AS item,
+                                           generate_subscripts(response.items, 1) AS pos) u""",
+    "topic_hits_join": f"SELECT * FROM ({_SEARCH_HITS}) h WHERE topic IN {_NEWS}",
+    "topic_first_seen": _FIRST_SEEN,
+    "topic_cap": _TOPIC_CAP,
+    "topic_union": _TOPIC_UNION,
+    "discover_video_ids": f"SELECT DISTINCT crawl_id, videoId FROM ({_TOPIC_UNION}) u",
+    "video_id_sink": f"SELECT DISTINCT crawl_id, videoId FROM ({_TOPIC_UNION}) u",
+    "distinct_video_ids": f"""
+        SELECT crawl_id, videoId, count(DISTINCT topic) AS n_topics
+        FROM ({_SEARCH_HITS}) h GROUP BY crawl_id, videoId""",
+    "search_error_report": f"""
+        SELECT crawl_id, topic, page_no, {_ERROR_REASON} AS reason
+        FROM ({_SEARCH_REACHED}) r WHERE ends = 'error'""",
+    "page_chain_cut": f"""
+        SELECT crawl_id, videoId, page_no,
+               CAST(coalesce(len(response.items), 0) AS INTEGER) AS n_items, ends
+        FROM ({_THREAD_REACHED}) r""",
+    "crawl_error_summary": f"""
+        SELECT crawl_id, {_ERROR_REASON} AS reason, count(*) AS n_videos
+        FROM ({_THREAD_REACHED}) r WHERE ends = 'error' GROUP BY ALL""",
+    "thread_flatten": _THREAD_ITEMS,
+    "comment_quarantine": f"""
+        SELECT crawl_id, videoId, page_no, item_pos,
+               CASE WHEN comment IS NULL THEN 'no_text' ELSE 'no_author' END AS reason
+        FROM ({_THREAD_ITEMS}) i WHERE comment IS NULL OR author IS NULL""",
+    "video_id_scan": _ID_LINES,
+    "video_comments_join": f"""
+        SELECT l.crawl_id, l.line_no, l.videoId, i.page_no, i.item_pos, i.comment
+        FROM ({_ID_LINES}) l JOIN ({_THREAD_ITEMS}) i USING (crawl_id, videoId)""",
+    "comment_store_scan": "SELECT * FROM comment_store",
+    "comment_json_sink": "SELECT * FROM comment_store",
+    "result_store_scan": "SELECT * FROM label_results",
+    "result_json_sink": "SELECT * FROM label_results",
+    "comment_text_project": "SELECT comment FROM comment_store WHERE comment IS NOT NULL",
+    "comment_store_dedup": """
+        SELECT videoId, comment, author, authorChannelId, publishedAt, likeCount, replyCount,
+               count(*) AS copies
+        FROM comment_store GROUP BY ALL""",
+    "entry_language_slice": """
+        WITH docs AS (
+          SELECT doc_id, source,
+                 CASE WHEN lang IS NULL OR lower(trim(lang)) = '' THEN 'unknown'
+                      ELSE lower(trim(lang)) END AS lang
+          FROM documents WHERE source IS NOT NULL AND text IS NOT NULL
+        ), ordered AS (
+          SELECT *, coalesce(sum(CASE WHEN lang = 'en' THEN 1 ELSE 0 END) OVER (
+                   PARTITION BY source ORDER BY doc_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS en_before
+          FROM docs
+        ), counts AS (
+          SELECT lang, count(*) AS n FROM ordered WHERE en_before < 20 GROUP BY lang
+        )
+        SELECT lang, n, n / sum(n) OVER () AS share, CAST(sum(n) OVER () AS BIGINT) AS total,
+               CAST(row_number() OVER (ORDER BY n DESC, lang) AS INTEGER) AS rank
+        FROM counts""",
+}
