@@ -88,7 +88,10 @@ def reached_pages(pages: DataFrame, key: list[str], keys: DataFrame | None = Non
     """
     if keys is None:
         keys = reached_keys(page_flags(pages, key), key)
-    return dedup_pages(pages, key).join(keys.drop("reason"), key + ["page_no"], "inner")
+    # The page payloads are the large side: never broadcast them, even when
+    # run-time statistics of a small run would suggest it.
+    return dedup_pages(pages, key).join(keys.drop("reason").hint("merge"),
+                                        key + ["page_no"], "inner")
 
 
 def error_reason(error_col: str = "error"):

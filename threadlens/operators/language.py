@@ -47,17 +47,26 @@ def normalized_text(col: Column) -> Column:
     return F.regexp_replace(folded, r"\p{M}", "")
 
 
-def features(col: Column) -> Column:
-    """Array of word and padded-trigram features of a raw text."""
-    words = F.regexp_extract_all(normalized_text(col), F.lit(r"\p{L}+"), 0)
-    word_feats = F.transform(words, lambda w: F.concat(F.lit("w:"), w))
+def words(col: Column) -> Column:
+    """Lower-cased, accent-folded letter runs of a raw text."""
+    return F.regexp_extract_all(normalized_text(col), F.lit(r"\p{L}+"), 0)
+
+
+def word_trigrams(w: Column) -> Column:
+    """Character trigram features of one space-padded word."""
+    padded = F.concat(F.lit(" "), w, F.lit(" "))
+    return F.transform(F.sequence(F.lit(1), F.length(padded) - 2),
+                       lambda i: F.concat(F.lit("c:"), F.substring(padded, i, 3)))
 
-    def trigrams(w):
-        padded = F.concat(F.lit(" "), w, F.lit(" "))
-        return F.transform(F.sequence(F.lit(1), F.length(padded) - 2),
-                           lambda i: F.concat(F.lit("c:"), F.substring(padded, i, 3)))
 
-    return F.concat(word_feats, F.flatten(F.transform(words, trigrams)))
+def word_features(w: Column) -> Column:
+    """All features one word occurrence contributes: itself and its trigrams."""
+    return F.concat(F.array(F.concat(F.lit("w:"), w)), word_trigrams(w))
+
+
+def features(col: Column) -> Column:
+    """Array of word and padded-trigram features of a raw text."""
+    return F.flatten(F.transform(words(col), word_features))
 
 
 def clean_code(col: Column) -> Column:
@@ -68,10 +77,17 @@ def clean_code(col: Column) -> Column:
 
 @dataclass
 class LanguageModel:
-    """Fitted model: ``weights`` (feature, lang, w) and per-language constants."""
+    """Fitted model: ``weights`` (feature, lang, w) and per-language constants.
+
+    ``words`` holds, for every word seen in fitting, the summed weights of
+    all features one occurrence of it contributes (the word and its
+    trigrams) and how many of them are known; it is derived from
+    ``weights`` and only saves work at scoring time.
+    """
 
     weights: DataFrame
     langs: list[tuple[str, int, int]]  # (lang, prior, base), sorted by lang
+    words: DataFrame | None = None
 
     def constants_frame(self) -> DataFrame:
         spark = self.weights.sparkSession
@@ -104,6 +120,19 @@ def fit_language_model(samples: DataFrame, text_col: str = "text", lang_col: str
     return LanguageModel(weights=weights, langs=langs)
 
 
+def word_table(model: LanguageModel) -> DataFrame:
+    """Per fitted word: ``_k`` known features and summed weights ``_w<i>`` per language."""
+    codes = [code for code, _, _ in model.langs]
+    wide = _wide_weights(model)
+    seen = (model.weights.where(F.col("f").startswith("w:"))
+            .select(F.substring("f", 3, 1 << 20).alias("_word")).distinct())
+    parts = seen.select("_word", F.explode(word_features(F.col("_word"))).alias("_feat"))
+    joined = parts.join(F.broadcast(wide), parts["_feat"] == wide["_f"], "inner")
+    return joined.groupBy("_word").agg(
+        F.count(F.lit(1)).alias("_k"),
+        *[F.coalesce(F.sum(f"_w{i}"), F.lit(0)).cast("long").alias(f"_w{i}") for i in range(len(codes))])
+
+
 def save_language_model(model: LanguageModel, path: str) -> None:
     model.weights.write.mode("overwrite").parquet(f"{path}/weights")
     model.constants_frame().write.mode("overwrite").parquet(f"{path}/constants")
@@ -126,27 +155,39 @@ def detect_language(df: DataFrame, model: LanguageModel, text_col: str, key: lis
                     out_col: str = "lang") -> DataFrame:
     """Add ``out_col`` with the detected code (or ``unknown``) of ``text_col``.
 
-    Rows must be unique by ``key``. Only ``key`` and the feature travel
-    through the explode; partial aggregation collapses a row's features to
-    one row of score sums before any shuffle, and the sums are joined back
-    on ``key`` (without a shuffle when ``df`` is already partitioned by a
-    subset of ``key`` and co-partitioned joins on it are allowed).
+    Rows must be unique by ``key``. Only ``key`` and one word per row travel
+    through the explode: a word seen in fitting takes its precomputed score
+    from the word table, and only unseen words are split into trigrams.
+    Partial aggregation collapses a row's words to one row of sums before
+    any shuffle, and the sums are joined back on ``key`` (without a shuffle
+    when ``df`` is already partitioned by a subset of ``key`` and
+    co-partitioned joins on it are allowed).
     """
     codes = [code for code, _, _ in model.langs]
     if not codes:
         return df.withColumn(out_col, F.lit(UNKNOWN))
+    n = len(codes)
+    if model.words is None:
+        model.words = word_table(model).cache()
+    table = broadcast_if_small(model.words)
     wide = broadcast_if_small(_wide_weights(model))
-    feats = df.select(*key, F.explode(features(F.col(text_col))).alias("_feat"))
-    joined = feats.join(wide, feats["_feat"] == wide["_f"], "inner")
-    sums = joined.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_known"),
-        *[F.sum(f"_w{i}").alias(f"_s{i}") for i in range(len(codes))])
+    occurrences = df.select(*key, F.explode(words(F.col(text_col))).alias("_word"))
+    looked_up = occurrences.join(table, "_word", "left")
+    known = looked_up.where(F.col("_k").isNotNull()).select(
+        *key, "_k", *[F.col(f"_w{i}") for i in range(n)])
+    unseen = (looked_up.where(F.col("_k").isNull())
+              .select(*key, F.explode(word_trigrams(F.col("_word"))).alias("_feat")))
+    unseen = unseen.join(wide, unseen["_feat"] == wide["_f"], "inner").select(
+        *key, F.lit(1).cast("long").alias("_k"),
+        *[F.coalesce(F.col(f"_w{i}"), F.lit(0)).cast("long").alias(f"_w{i}") for i in range(n)])
+    sums = known.unionByName(unseen).groupBy(*key).agg(
+        F.sum("_k").alias("_known"), *[F.sum(f"_w{i}").alias(f"_s{i}") for i in range(n)])
     scored = df.join(sums, key, "left")
-    known = F.coalesce(F.col("_known"), F.lit(0))
+    count = F.coalesce(F.col("_known"), F.lit(0))
     scores = F.array(*[
-        F.lit(prior) + known * F.lit(base) + F.coalesce(F.col(f"_s{i}"), F.lit(0))
+        F.lit(prior) + count * F.lit(base) + F.coalesce(F.col(f"_s{i}"), F.lit(0))
         for i, (_, prior, base) in enumerate(model.langs)])
     best = F.element_at(F.array(*[F.lit(c) for c in codes]),
                         F.array_position(scores, F.array_max(scores)).cast("int"))
-    judged = F.coalesce(F.col(text_col).rlike(LETTER_PATTERN), F.lit(False)) & (known > 0)
+    judged = F.coalesce(F.col(text_col).rlike(LETTER_PATTERN), F.lit(False)) & (count > 0)
     return scored.select(*df.columns, F.when(judged, best).otherwise(F.lit(UNKNOWN)).alias(out_col))
