@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.config import ensure_checkpoint_dir
 from threadlens.functions.text import LETTER_PATTERN, strip_ws
 from threadlens.operators.util import broadcast_if_small
 
@@ -102,8 +103,9 @@ def fit_language_model(samples: DataFrame, text_col: str = "text", lang_col: str
     counts = (labelled.select("lang", F.explode(features(F.col("text"))).alias("f"))
               .groupBy("lang", "f").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("lang").orderBy(F.desc("n"), "f")
+    ensure_checkpoint_dir(samples.sparkSession)
     kept = (counts.withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") <= max_features).drop("_r")).cache()
+            .where(F.col("_r") <= max_features).drop("_r")).checkpoint()
     docs = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
     totals = kept.groupBy("lang").agg(F.sum("n").alias("n_total"))
     # The per-language constants are a handful of numbers, one row per label.
@@ -168,20 +170,22 @@ def detect_language(df: DataFrame, model: LanguageModel, text_col: str, key: lis
         return df.withColumn(out_col, F.lit(UNKNOWN))
     n = len(codes)
     if model.words is None:
-        model.words = word_table(model).cache()
+        model.words = word_table(model).checkpoint()
     table = broadcast_if_small(model.words)
     wide = broadcast_if_small(_wide_weights(model))
+    trigram_weights = wide.select("_f", *[F.col(f"_w{i}").alias(f"_t{i}") for i in range(n)])
     occurrences = df.select(*key, F.explode(words(F.col(text_col))).alias("_word"))
     looked_up = occurrences.join(table, "_word", "left")
-    known = looked_up.where(F.col("_k").isNotNull()).select(
-        *key, "_k", *[F.col(f"_w{i}") for i in range(n)])
-    unseen = (looked_up.where(F.col("_k").isNull())
-              .select(*key, F.explode(word_trigrams(F.col("_word"))).alias("_feat")))
-    unseen = unseen.join(wide, unseen["_feat"] == wide["_f"], "inner").select(
-        *key, F.lit(1).cast("long").alias("_k"),
-        *[F.coalesce(F.col(f"_w{i}"), F.lit(0)).cast("long").alias(f"_w{i}") for i in range(n)])
-    sums = known.unionByName(unseen).groupBy(*key).agg(
-        F.sum("_k").alias("_known"), *[F.sum(f"_w{i}").alias(f"_s{i}") for i in range(n)])
+    # Known words keep one row with their precomputed sums; an unseen word
+    # becomes one row per trigram, scored by the trigram weights.
+    pieces = looked_up.select(
+        *key, "_k", *[f"_w{i}" for i in range(n)],
+        F.explode(F.when(F.col("_k").isNull(), word_trigrams(F.col("_word")))
+                  .otherwise(F.array(F.lit(None).cast("string")))).alias("_feat"))
+    scored_pieces = pieces.join(trigram_weights, pieces["_feat"] == trigram_weights["_f"], "left")
+    sums = scored_pieces.groupBy(*key).agg(
+        F.sum(F.coalesce(F.col("_k"), F.when(F.col("_f").isNotNull(), F.lit(1)))).alias("_known"),
+        *[F.sum(F.coalesce(F.col(f"_w{i}"), F.col(f"_t{i}"))).alias(f"_s{i}") for i in range(n)])
     scored = df.join(sums, key, "left")
     count = F.coalesce(F.col("_known"), F.lit(0))
     scores = F.array(*[

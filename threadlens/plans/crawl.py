@@ -60,9 +60,9 @@ def crawl_to_labels(spark: SparkSession, root: str, category: str = "News",
     report = ing.language_report(ing.examined_language_counts(exam.items, ones), ["crawl_id"])
     report.write.parquet(f"{out_dir}/language_report")
     labelled.write.parquet(f"{out_dir}/labelled")
-    write_json_lines(labelled.select("comment", *lab.TASKS), f"{out_dir}/results")
-    return spark.read.parquet(f"{out_dir}/labelled").select(
-        *ITEM_OUT, "comment", *lab.TASKS)
+    written = spark.read.parquet(f"{out_dir}/labelled")
+    write_json_lines(written.select("comment", *lab.TASKS), f"{out_dir}/results")
+    return written.select(*ITEM_OUT, "comment", *lab.TASKS)
 
 
 def sentiment_by_topic(spark: SparkSession, root: str, category: str = "News",

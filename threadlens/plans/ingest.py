@@ -24,7 +24,7 @@ CAP = ing.DEFAULT_CAP
 def language_model(spark: SparkSession, root: str):
     """Language model fitted on the folder's labelled samples."""
     model = fit_language_model(Tables(spark, root).lang_samples)
-    model.weights = model.weights.cache()
+    model.weights = model.weights.checkpoint()
     return model
 
 

@@ -42,12 +42,15 @@ def read_json_store(spark: SparkSession, path: str, schema: StructType,
     except AnalysisException:
         log.warning("store %s not found; reading it as empty", path)
         return _empty(spark, schema), 0
-    raw = raw.cache()
-    bad = raw.where(F.col(CORRUPT).isNotNull()).count()
+    # Spark refuses queries on raw JSON that read only the corrupt-record
+    # column, so the count also reads the first data column.
+    bad = raw.agg(F.count(F.col(CORRUPT)).alias("bad"),
+                  F.count(F.col(schema.fields[0].name)).alias("_")).first()["bad"]
     if bad:
         log.warning("store %s has %d unparseable records; they are skipped and the "
                     "store is left as it is", path, bad)
-    rows = raw.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
+    rows = (spark.read.schema(schema).option("multiLine", multiline)
+            .option("mode", "DROPMALFORMED").json(path))
     return rows, bad
 
 
