@@ -110,7 +110,7 @@ def chain_order(pages: DataFrame, key: list[str]) -> DataFrame:
     a chain of n pages needs about log2(n) rounds of key joins instead of n.
     Returns key, page_no, chain_pos, consistent (chain_pos = page_no).
     """
-    from threadlens.config import ensure_checkpoint_dir
+    from threadlens.operators.util import materialize
 
     nodes = dedup_pages(pages, key).select(*key, "page_no", "page_token",
                           F.col("response.nextPageToken").alias("next_token"))
@@ -131,7 +131,6 @@ def chain_order(pages: DataFrame, key: list[str]) -> DataFrame:
              .select(*key, "page_no", "anc",
                      F.coalesce("dist", F.lit(0)).alias("dist"),
                      F.when(F.col("anc").isNull(), F.col("page_no")).alias("root")))
-    ensure_checkpoint_dir(pages.sparkSession)
     max_pages = nodes.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
     rounds = max(1, int(max_pages).bit_length() + 1)
     for _ in range(rounds):
@@ -143,7 +142,7 @@ def chain_order(pages: DataFrame, key: list[str]) -> DataFrame:
                          F.col("anc2").alias("anc"),
                          (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
                          F.coalesce("root", "root2").alias("root")))
-        state = state.checkpoint()
+        state = materialize(state)
     result = (state.join(start, key, "left")
               .select(*key, "page_no",
                       F.when(F.col("anc").isNull() & (F.col("root") == F.col("start_page")),

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import strip_ws
 from threadlens.operators.chains import page_flags, reached_keys, reached_pages
-from threadlens.config import ensure_checkpoint_dir
 from threadlens.operators.language import LanguageModel, detect_language
-from threadlens.operators.util import broadcast_if_small, prefix_sum
+from threadlens.operators.util import broadcast_if_small, materialize, prefix_sum
 from threadlens.sources.pages import thread_items
 
 THREAD_KEY = ["crawl_id", "videoId"]
@@ -49,11 +48,11 @@ def listed_videos(lines: DataFrame) -> DataFrame:
 
 
 def thread_reach(pages: DataFrame, videos: DataFrame | None = None,
-                 materialize: bool = False):
+                 keep_keys: bool = False):
     """De-duplicated reached pages and their key rows (``ends``, ``reason``).
 
     ``videos`` (crawl_id, videoId), when given, restricts the pages first,
-    so unlisted videos are never shuffled or scored. With ``materialize``
+    so unlisted videos are never shuffled or scored. With ``keep_keys``
     the small key table is checkpointed to the shared folder, so plans that
     use it several times do not repeat its computation.
     """
@@ -61,9 +60,8 @@ def thread_reach(pages: DataFrame, videos: DataFrame | None = None,
         pages = pages.join(broadcast_if_small(videos.select(*THREAD_KEY).distinct()),
                            THREAD_KEY, "left_semi")
     keys = reached_keys(page_flags(pages, THREAD_KEY), THREAD_KEY)
-    if materialize:
-        ensure_checkpoint_dir(pages.sparkSession)
-        keys = keys.checkpoint()
+    if keep_keys:
+        keys = materialize(keys)
     return reached_pages(pages, THREAD_KEY, keys), keys
 
 
@@ -107,16 +105,16 @@ def examine(pages: DataFrame, model: LanguageModel, videos: DataFrame | None = N
     with ``ends`` and ``en_before`` (English items on earlier pages).
     ``cap=None`` examines everything.
     """
-    reached, keys = thread_reach(pages, videos, materialize=True)
+    reached, keys = thread_reach(pages, videos, keep_keys=True)
     # The scored items feed several branches (caps, reports, labels); they
     # are written once to the shared checkpoint folder rather than recomputed.
-    scored = with_language(flatten_items(reached), model).withColumn(
-        "is_en", F.col("lang") == F.lit("en")).checkpoint()
+    scored = materialize(with_language(flatten_items(reached), model).withColumn(
+        "is_en", F.col("lang") == F.lit("en")))
     per_page = scored.groupBy(*PAGE_KEY).agg(
         F.sum(F.col("is_en").cast("long")).alias("en_in_page"))
-    page_table = prefix_sum(
+    page_table = materialize(prefix_sum(
         keys.join(per_page, PAGE_KEY, "left").fillna(0, subset=["en_in_page"]),
-        THREAD_KEY, "page_no", "en_in_page", "en_before").checkpoint()
+        THREAD_KEY, "page_no", "en_in_page", "en_before"))
     in_page = Window.partitionBy(*PAGE_KEY).orderBy("item_pos").rowsBetween(
         Window.unboundedPreceding, -1)
     items = (scored.join(page_table.select(*PAGE_KEY, F.col("en_before").alias("_page_off")),

@@ -28,9 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.config import ensure_checkpoint_dir
 from threadlens.functions.text import LETTER_PATTERN, strip_ws
-from threadlens.operators.util import broadcast_if_small
+from threadlens.operators.util import broadcast_if_small, materialize
 
 UNKNOWN = "unknown"
 SCALE = 1_000_000
@@ -103,9 +102,8 @@ def fit_language_model(samples: DataFrame, text_col: str = "text", lang_col: str
     counts = (labelled.select("lang", F.explode(features(F.col("text"))).alias("f"))
               .groupBy("lang", "f").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("lang").orderBy(F.desc("n"), "f")
-    ensure_checkpoint_dir(samples.sparkSession)
-    kept = (counts.withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") <= max_features).drop("_r")).checkpoint()
+    kept = materialize(counts.withColumn("_r", F.row_number().over(w))
+                       .where(F.col("_r") <= max_features).drop("_r"))
     docs = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
     totals = kept.groupBy("lang").agg(F.sum("n").alias("n_total"))
     # The per-language constants are a handful of numbers, one row per label.
@@ -170,7 +168,7 @@ def detect_language(df: DataFrame, model: LanguageModel, text_col: str, key: lis
         return df.withColumn(out_col, F.lit(UNKNOWN))
     n = len(codes)
     if model.words is None:
-        model.words = word_table(model).checkpoint()
+        model.words = materialize(word_table(model))
     table = broadcast_if_small(model.words)
     wide = broadcast_if_small(_wide_weights(model))
     trigram_weights = wide.select("_f", *[F.col(f"_w{i}").alias(f"_t{i}") for i in range(n)])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.config import ensure_checkpoint_dir
+
 # A side is broadcast only after it was counted and found at most this long.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -18,6 +21,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once (a reliable checkpoint alone recomputes it to write the files).
+    The result keeps the plan's partitioning, and survives lost executors
+    since it is read back from shared storage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = held.checkpoint(eager=True)
+    held.unpersist()
+    return written
+
+
 def prefix_sum(df: DataFrame, group: list[str], order: str, value: str,
                out: str, block: int = 256) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows before each row.

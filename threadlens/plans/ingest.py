@@ -13,7 +13,7 @@ from threadlens.operators.chains import chain_order
 from threadlens.operators.language import (clean_code, detect_language, fit_language_model,
                                            save_language_model)
 from threadlens.operators.stores import append_rows
-from threadlens.operators.util import prefix_sum
+from threadlens.operators.util import materialize, prefix_sum
 from threadlens.schemas import COMMENT_FIELDS
 from threadlens.sources.pages import thread_items
 from threadlens.sources.tables import Tables
@@ -21,11 +21,22 @@ from threadlens.sources.tables import Tables
 CAP = ing.DEFAULT_CAP
 
 
+_FITTED: dict[tuple, object] = {}
+
+
 def language_model(spark: SparkSession, root: str):
-    """Language model fitted on the folder's labelled samples."""
-    model = fit_language_model(Tables(spark, root).lang_samples)
-    model.weights = model.weights.checkpoint()
-    return model
+    """Language model fitted on the folder's labelled samples.
+
+    The fit depends only on the sample files, so within one application it
+    is done once per set of input files and reused by later jobs.
+    """
+    samples = Tables(spark, root).lang_samples
+    key = (spark.sparkContext.applicationId, tuple(sorted(samples.inputFiles())))
+    if key not in _FITTED:
+        model = fit_language_model(samples)
+        model.weights = materialize(model.weights)
+        _FITTED[key] = model
+    return _FITTED[key]
 
 
 # ---- scans -------------------------------------------------------------------
