@@ -76,7 +76,7 @@ def _python_labels(root):
         names[r["task"]][r["class_idx"]] = r["class_name"]
     weights = defaultdict(int)
     for r in _table(root, "model_weights"):
-        weights[(r["task"], r["token"], r["label_idx"], r["class_idx"])] += r["weight"]
+        weights[(r["task"], r["token"], r["label_idx"], r["class_idx"])] = r["weight"]
     word = regex.compile(r"[\p{L}\p{N}_]+")
 
     def normalize(text):

@@ -41,6 +41,17 @@ def test_bad_or_missing_stores_read_as_empty(spark):
     assert sorted(r.comment for r in rows.where("comment is not null").collect()) == ["a", "b"]
 
 
+def test_unreadable_parquet_store_reads_as_empty(spark):
+    root = scratch()
+    os.makedirs(f"{root}/store")
+    # Made-up bytes standing in for a damaged store file.
+    with open(f"{root}/store/part-0.parquet", "wb") as f:
+        f.write(b"PAR1 this is not parquet")
+    assert read_comment_store(spark, f"{root}/store").count() == 0
+    assert read_comment_store(spark, f"{root}/nowhere").count() == 0
+    assert os.path.getsize(f"{root}/store/part-0.parquet") > 0
+
+
 def test_video_id_text_strip_and_per_crawl_overwrite(spark):
     root = scratch()
     with open(f"{root}/ids.txt", "w") as f:

@@ -37,8 +37,12 @@ DEFAULT_CAP = 1000
 
 
 def listed_lines(id_lines: DataFrame) -> DataFrame:
-    """(crawl_id, line_no, videoId): lines stripped of Unicode white space, blanks dropped."""
-    stripped = id_lines.select("crawl_id", "line_no", strip_ws(F.col("line")).alias("videoId"))
+    """(crawl_id, line_no, videoId): lines stripped of Unicode white space, blanks dropped.
+
+    Rows repeating a (crawl_id, line_no) are copies of one line and count once.
+    """
+    lines = id_lines.dropDuplicates(["crawl_id", "line_no"])
+    stripped = lines.select("crawl_id", "line_no", strip_ws(F.col("line")).alias("videoId"))
     return stripped.where(F.col("videoId").isNotNull() & (F.col("videoId") != ""))
 
 

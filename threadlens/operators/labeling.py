@@ -59,6 +59,8 @@ def weight_model(model_weights: DataFrame, class_names: DataFrame) -> WeightMode
     Class names and the set of (task, label, class) slots are a few dozen
     rows of lookup data; they fix the plan's column layout.
     """
+    # Rows repeating a weight's key are copies of it and count once.
+    model_weights = model_weights.dropDuplicates(["task", "token", "label_idx", "class_idx"])
     names = class_names.where(F.col("task").isin(CLASSIFIERS)).collect()
     used = (model_weights.where(F.col("task").isin(TASKS))
             .select("task", F.when(F.col("task") == "theme", F.col("label_idx")).alias("label_idx"),

@@ -10,8 +10,9 @@ from threadlens.functions.text import demojize, tokens
 from threadlens.operators import labeling as lab
 from threadlens.operators.stores import append_rows, dedup_store, split_valid
 from threadlens.schemas import COMMENTS, RESULT_FIELDS, RESULTS
-from threadlens.sources.stores import read_json_store, write_json_lines
-from threadlens.sources.tables import Tables
+from threadlens.sources.stores import (read_comment_store, read_json_store, read_result_store,
+                                       write_json_lines)
+from threadlens.sources.tables import Tables, table_path
 
 
 def weight_model(spark: SparkSession, root: str) -> lab.WeightModel:
@@ -44,13 +45,16 @@ def scored_texts(spark: SparkSession, root: str):
 # ---- scans, projections and sinks ---------------------------------------------
 
 def comment_store_scan(spark: SparkSession, root: str) -> DataFrame:
-    """The comment store with the fixed seven-field schema, values as stored."""
-    return Tables(spark, root).comment_store
+    """The comment store with the fixed seven-field schema, values as stored.
+
+    A store that is missing or cannot be read reads as empty (with a warning).
+    """
+    return read_comment_store(spark, table_path(root, "comment_store"))
 
 
 def result_store_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Earlier labelling results with the fixed five-field schema."""
-    return Tables(spark, root).label_results
+    """Earlier labelling results with the fixed five-field schema (unreadable: empty)."""
+    return read_result_store(spark, table_path(root, "label_results"))
 
 
 def comment_text_project(spark: SparkSession, root: str) -> DataFrame:

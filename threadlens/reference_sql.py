@@ -91,12 +91,40 @@ _TOPIC_UNION = f"SELECT * FROM ({_TOPIC_CAP}) c WHERE topic IN {_NEWS}"
 
 _ID_LINES = f"""
 SELECT crawl_id, line_no, regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS videoId
-FROM id_lines
+FROM (SELECT DISTINCT ON (crawl_id, line_no) * FROM id_lines) l
 WHERE regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') <> ''
 """
 
 _ERROR_REASON = "coalesce(error.details[1].reason, error.message)"
 
+# Token-following order of a chain: walk from the start page (null token,
+# lowest page_no) to the page whose token is the previous next-page token.
+_CHAIN_ORDER = """
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT ON (crawl_id, videoId, page_no) crawl_id, videoId, page_no, page_token,
+         response.nextPageToken AS next_token
+  FROM thread_pages ORDER BY crawl_id, videoId, page_no, fetched_at, page_token NULLS FIRST
+), start AS (
+  SELECT crawl_id, videoId, min(page_no) AS page_no FROM nodes
+  WHERE page_token IS NULL GROUP BY crawl_id, videoId
+), walk AS (
+  SELECT n.crawl_id, n.videoId, n.page_no, n.next_token, 0 AS pos
+  FROM nodes n JOIN start s USING (crawl_id, videoId, page_no)
+  UNION ALL
+  SELECT n.crawl_id, n.videoId, n.page_no, n.next_token, w.pos + 1
+  FROM walk w JOIN nodes n ON n.crawl_id = w.crawl_id AND n.videoId = w.videoId
+                          AND n.page_token = w.next_token
+  WHERE w.pos < 100000
+)
+SELECT n.crawl_id, n.videoId, n.page_no, CAST(min(w.pos) AS INTEGER) AS chain_pos,
+       coalesce(min(w.pos) = n.page_no, false) AS consistent
+FROM nodes n LEFT JOIN walk w USING (crawl_id, videoId, page_no)
+GROUP BY n.crawl_id, n.videoId, n.page_no
+"""
+
+_TS_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)$"
+_TS_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+
 QUERIES = {
     "topic_select": """
         SELECT topic, min(topic_pos) AS topic_pos FROM topics
@@ -136,6 +164,16 @@ QUERIES = {
         SELECT crawl_id, {_ERROR_REASON} AS reason, count(*) AS n_videos
         FROM ({_THREAD_REACHED}) r WHERE ends = 'error' GROUP BY ALL""",
     "thread_flatten": _THREAD_ITEMS,
+    "page_chain_order": _CHAIN_ORDER,
+    "search_chain_order": (_CHAIN_ORDER.replace("videoId", "topic")
+                           .replace("thread_pages", "search_pages")),
+    "published_at_typed": f"""
+        SELECT crawl_id, videoId, page_no, item_pos, publishedAt,
+               CASE WHEN regexp_matches(publishedAt, '{_TS_ZONED}')
+                      THEN TRY_CAST(publishedAt AS TIMESTAMPTZ)
+                    WHEN regexp_matches(publishedAt, '{_TS_PLAIN}')
+                      THEN TRY_CAST(publishedAt || '+00:00' AS TIMESTAMPTZ) END AS published_ts
+        FROM ({_THREAD_ITEMS}) i""",
     "comment_quarantine": f"""
         SELECT crawl_id, videoId, page_no, item_pos,
                CASE WHEN comment IS NULL THEN 'no_text' ELSE 'no_author' END AS reason

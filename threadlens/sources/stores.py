@@ -69,8 +69,10 @@ def read_result_store(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 
 def _read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet store with ``schema``; missing reads as empty, corrupt files are skipped."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return (spark.read.schema(schema).option("ignoreCorruptFiles", "true")
+                .option("ignoreMissingFiles", "true").parquet(path))
     except AnalysisException:
         log.warning("store %s could not be read; reading it as empty", path)
         return _empty(spark, schema)
