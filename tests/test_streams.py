@@ -43,3 +43,16 @@ def test_label_stream_replay_is_idempotent(spark, sf0001):
     got = streams.incremental_label_stream(spark, sf0001, landing, out)
     expected = label.new_results(spark, sf0001)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_language_counts_stream_with_split_and_repeated_pages(spark, sf001):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out = f"{run}/landing", f"{run}/out"
+    pages = read_table(spark, sf001, "thread_pages")
+    # Odd pages land first, then even pages, then a few pages once more.
+    for part in (pages.where("page_no % 2 = 1"), pages.where("page_no % 2 = 0"),
+                 pages.where("page_no < 2")):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    got = streams.language_counts_stream(spark, sf001, landing, out)
+    expected = ingest.language_counts(spark, sf001)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

@@ -23,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from threadlens.config import apply_job_conf
 from threadlens.operators import discovery as disc
@@ -51,13 +51,23 @@ def _stream(spark: SparkSession, schema: StructType, landing: str,
 
 
 def _stage(batch: DataFrame, out_dir: str, batch_id: int, schema: StructType) -> DataFrame:
-    """Write the batch's rows to its own folder; return all landed rows of its crawls."""
+    """Land the batch's rows; return all landed rows so far of the crawls it touches.
+
+    Landed rows are kept under ``_landed/crawl_id=<c>/batch=<b>``; a replayed
+    batch overwrites exactly its own folders. Reading back filters on the
+    crawl partition column, so only the touched crawls' folders are listed
+    and read, however long the stream has been running.
+    """
     spark = batch.sparkSession
     cols = [f.name for f in schema.fields]
-    batch.select(*cols).write.mode("overwrite").parquet(f"{out_dir}/_landed/batch={batch_id}")
-    landed = spark.read.schema(schema).parquet(f"{out_dir}/_landed")
-    crawls = batch.select("crawl_id").distinct()
-    return landed.join(F.broadcast(crawls), "crawl_id", "left_semi")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    (batch.select(*cols).withColumn("batch", F.lit(batch_id)).repartition("crawl_id")
+     .write.mode("overwrite").partitionBy("crawl_id", "batch").parquet(f"{out_dir}/_landed"))
+    # The crawl ids of one micro-batch: a handful of values, used for pruning.
+    crawls = [r[0] for r in batch.select("crawl_id").distinct().collect()]
+    landed = spark.read.schema(StructType(schema.fields + [
+        StructField("batch", LongType())])).parquet(f"{out_dir}/_landed")
+    return landed.where(F.col("crawl_id").isin(crawls)).select(*cols)
 
 
 def _replace_crawls(df: DataFrame, path: str) -> None:
