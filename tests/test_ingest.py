@@ -76,6 +76,6 @@ def test_null_text_is_not_examined(spark):
     pages = spark.createDataFrame([(1, "v", 0, None, T0, None, {"nextPageToken": None, "items": [
         item(None), item(WORDS["en"])]})], THREAD_PAGES)
     exam = ing.examine(pages, model(spark), None, cap=1)
-    rows = exam.items.select("item_pos", "kept").collect()
-    assert [(r.item_pos, r.kept) for r in rows] == [(1, True)]
+    rows = exam.items.select("item_pos", "examined", "kept", "lang").collect()
+    assert sorted(tuple(r) for r in rows) == [(0, False, False, None), (1, True, True, "en")]
     assert ing.flattened(pages).where(F.col("comment").isNull()).count() == 1

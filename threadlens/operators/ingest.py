@@ -86,6 +86,13 @@ def flattened(pages: DataFrame, videos: DataFrame | None = None) -> DataFrame:
     return flatten_items(reached)
 
 
+def quarantined(items: DataFrame) -> DataFrame:
+    """Items lacking a required field: 'no_text', else 'no_author'."""
+    reason = (F.when(F.col("comment").isNull(), F.lit("no_text"))
+              .when(F.col("author").isNull(), F.lit("no_author")))
+    return items.select(*ITEM_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def with_language(items: DataFrame, model: LanguageModel) -> DataFrame:
     """Items with non-null text and their detected ``lang``."""
     texts = items.where(F.col("comment").isNotNull())
@@ -99,8 +106,14 @@ def _with_is_en(df: DataFrame) -> DataFrame:
     return df.withColumn("is_en", F.col("lang") == F.lit("en"))
 
 
+def _unscored(df: DataFrame) -> DataFrame:
+    return (df.withColumn("lang", F.lit(None).cast("string"))
+            .withColumn("is_en", F.lit(None).cast("boolean")))
+
+
 def _score_in_waves(texts: DataFrame, keys: DataFrame, model: LanguageModel,
-                    cap: int, first_wave: int = FIRST_WAVE) -> DataFrame:
+                    cap: int, first_wave: int = FIRST_WAVE,
+                    extra: DataFrame | None = None) -> DataFrame:
     """Detect languages only where the English cap can still be reached.
 
     Wave 1 scores the pages with fewer than ``first_wave * cap`` texts before
@@ -123,16 +136,16 @@ def _score_in_waves(texts: DataFrame, keys: DataFrame, model: LanguageModel,
     later = texts.join(early, PAGE_KEY, "left_anti")
     # One row per capped video; adaptive execution broadcasts it when small.
     wave2 = _with_is_en(with_language(later.join(capped, THREAD_KEY, "left_anti"), model))
-    skipped = (later.join(capped, THREAD_KEY, "left_semi")
-               .withColumn("lang", F.lit(None).cast("string"))
-               .withColumn("is_en", F.lit(None).cast("boolean")))
-    return materialize(wave1.unionByName(wave2).unionByName(skipped))
+    skipped = _unscored(later.join(capped, THREAD_KEY, "left_semi"))
+    scored = wave1.unionByName(wave2).unionByName(skipped)
+    return materialize(scored if extra is None else scored.unionByName(extra))
 
 
 @dataclass
 class Examination:
-    items: DataFrame       # items with text: fields, lang, is_en, en_before, examined, kept
-    #                        (lang and is_en are null for items after a reached cap)
+    items: DataFrame       # all items: fields, lang, is_en, en_before, examined, kept
+    #                        (lang and is_en are null for items without text and
+    #                        for items after a reached cap; neither is examined)
     page_table: DataFrame  # reached pages: key, ends, en_in_page, en_before
     reached: DataFrame     # reached landed pages (de-duplicated) with ends
 
@@ -148,13 +161,17 @@ def examine(pages: DataFrame, model: LanguageModel, videos: DataFrame | None = N
     ``cap=None`` examines everything.
     """
     reached, keys = thread_reach(pages, videos, keep_keys=True)
-    texts = flatten_items(reached).where(F.col("comment").isNotNull())
+    flat = flatten_items(reached)
+    texts = flat.where(F.col("comment").isNotNull())
+    # Items without text are never examined; they ride along (language null)
+    # so quarantine reports need no second pass over the pages.
+    textless = _unscored(flat.where(F.col("comment").isNull()))
     # The scored items feed several branches (caps, reports, labels); they
     # are written once to the shared checkpoint folder rather than recomputed.
     if cap is None:
-        scored = materialize(_with_is_en(with_language(texts, model)))
+        scored = materialize(_with_is_en(with_language(texts, model)).unionByName(textless))
     else:
-        scored = _score_in_waves(texts, keys, model, cap)
+        scored = _score_in_waves(texts, keys, model, cap, extra=textless)
     per_page = scored.groupBy(*PAGE_KEY).agg(
         F.sum(F.col("is_en").cast("long")).alias("en_in_page"))
     page_table = materialize(prefix_sum(
@@ -167,7 +184,9 @@ def examine(pages: DataFrame, model: LanguageModel, videos: DataFrame | None = N
              .withColumn("en_before", F.col("_page_off") + F.coalesce(
                  F.sum(F.col("is_en").cast("long")).over(in_page), F.lit(0)))
              .drop("_page_off"))
-    examined = F.lit(True) if cap is None else F.col("en_before") < F.lit(cap)
+    examined = F.col("comment").isNotNull()
+    if cap is not None:
+        examined = examined & (F.col("en_before") < F.lit(cap))
     items = items.withColumn("examined", examined).withColumn(
         "kept", F.col("examined") & F.col("is_en"))
     return Examination(items=items, page_table=page_table, reached=reached)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,11 +76,7 @@ def thread_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Items of reached pages without text ('no_text') or else without author ('no_author')."""
-    items = ing.flattened(Tables(spark, root).thread_pages)
-    reason = (F.when(F.col("comment").isNull(), F.lit("no_text"))
-              .when(F.col("author").isNull(), F.lit("no_author")))
-    return (items.select(*ing.ITEM_KEY, reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return ing.quarantined(ing.flattened(Tables(spark, root).thread_pages))
 
 
 def crawl_error_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -192,10 +190,44 @@ def video_cap(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
                        (F.col("en_before") + 1).cast("int").alias("arrival"), "comment")
 
 
-def ingest_english_comments(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
-    """Kept English comments, once per list line naming the video."""
+def run_ingest(spark: SparkSession, root: str, out_dir: str, cap: int = CAP) -> DataFrame:
+    """The ingest with all its outputs, written under ``out_dir`` from one examination.
+
+    * ``comment_store``: kept comments, appended (earlier parts never rewritten);
+    * ``language_report``: examined items per crawl and language, with shares;
+    * ``quarantine``: items of reached pages lacking text or author;
+    * ``fetch_errors``: the error that stopped a listed video's fetch;
+    * ``kept_per_video``: kept comments per crawl and listed video, zeros included.
+
+    Returns the kept rows as appended by this run.
+    """
     lines, exam = examination(spark, root, cap)
-    return ing.kept_per_line(exam.items, lines).select(*ing.FLAT_COLUMNS)
+    kept = ing.kept_per_line(exam.items, lines).select(*ing.FLAT_COLUMNS)
+    run_part = F.lit(os.path.basename(out_dir.rstrip("/")) or "run")
+    (kept.withColumn("ingest_run", run_part).write.mode("append")
+     .partitionBy("ingest_run").parquet(f"{out_dir}/comment_store"))
+    report = ing.language_report(ing.examined_language_counts(exam.items, lines), ["crawl_id"])
+    report.write.mode("overwrite").parquet(f"{out_dir}/language_report")
+    ing.quarantined(exam.items).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    ing.fetch_errors(exam.page_table, cap).write.mode("overwrite").parquet(f"{out_dir}/fetch_errors")
+    kept_once = exam.items.where("kept").groupBy(*ing.THREAD_KEY).agg(
+        F.count(F.lit(1)).alias("kept_once"))
+    (ing.listed_videos(lines).join(kept_once, ing.THREAD_KEY, "left")
+     .select("crawl_id", "videoId", "listed",
+             (F.col("listed") * F.coalesce("kept_once", F.lit(0))).cast("long").alias("kept"))
+     .write.mode("overwrite").parquet(f"{out_dir}/kept_per_video"))
+    written = spark.read.parquet(f"{out_dir}/comment_store")
+    return written.where(F.col("ingest_run") == run_part).select(*ing.FLAT_COLUMNS)
+
+
+def ingest_english_comments(spark: SparkSession, root: str, cap: int = CAP,
+                            out_dir: str | None = None) -> DataFrame:
+    """Kept English comments, once per list line naming the video.
+
+    Runs the full ingest (:func:`run_ingest`), writing its outputs under
+    ``out_dir`` (a new folder in the shared checkpoint folder by default).
+    """
+    return run_ingest(spark, root, out_dir or new_run_dir(spark, "ingest"), cap)
 
 
 def ingest_language_report(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
@@ -230,7 +262,7 @@ def video_language_mix(spark: SparkSession, root: str, cap: int = CAP) -> DataFr
     """Per crawl and listed video: text items landed, examined, and English among them."""
     lines, exam = examination(spark, root, cap)
     per_video = exam.items.groupBy(*ing.THREAD_KEY).agg(
-        F.count(F.lit(1)).alias("items"),
+        F.count("comment").alias("items"),
         F.sum(F.col("examined").cast("long")).alias("examined"),
         F.sum(F.col("kept").cast("long")).alias("english"))
     zero = F.lit(0).cast("long")
@@ -246,10 +278,21 @@ def fetch_error_report(spark: SparkSession, root: str, cap: int = CAP) -> DataFr
     return ing.fetch_errors(exam.page_table, cap)
 
 
-def comment_append(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
-    """The comment store plus this ingest's kept comments, UNION ALL."""
-    new = ingest_english_comments(spark, root, cap).select(*COMMENT_FIELDS)
-    return append_rows(Tables(spark, root).comment_store, new)
+def kept_comments(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
+    """The kept English comments, once per list line, without writing anything."""
+    lines, exam = examination(spark, root, cap)
+    return ing.kept_per_line(exam.items, lines).select(*ing.FLAT_COLUMNS)
+
+
+def comment_append(spark: SparkSession, root: str, cap: int = CAP,
+                   out_dir: str | None = None) -> DataFrame:
+    """The comment store plus this ingest's kept comments, UNION ALL.
+
+    The new rows are appended as a new part of the store under ``out_dir``;
+    the earlier rows are read where they are and never rewritten.
+    """
+    new = run_ingest(spark, root, out_dir or new_run_dir(spark, "comment_append"), cap)
+    return append_rows(Tables(spark, root).comment_store, new.select(*COMMENT_FIELDS))
 
 
 # ---- the shared-documents smoke slice ---------------------------------------

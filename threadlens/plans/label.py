@@ -216,29 +216,55 @@ def new_results(spark: SparkSession, root: str) -> DataFrame:
     return label_rows(texts_to_label(spark, root), weight_model(spark, root), t.emoji_names)
 
 
-def label_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Earlier results plus one labelled row per stored non-null comment (UNION ALL)."""
-    return append_rows(Tables(spark, root).label_results, new_results(spark, root))
+def append_results(spark: SparkSession, earlier: DataFrame, new: DataFrame,
+                   out_dir: str) -> DataFrame:
+    """Append ``new`` results as JSON Lines under ``out_dir``; return earlier + new.
+
+    Earlier results are read where they are and never rewritten; the new
+    rows are written with explicit nulls and raw UTF-8 and read back.
+    """
+    write_json_lines(new.select(*RESULT_FIELDS), f"{out_dir}/results", mode="append")
+    written = read_json_store(spark, f"{out_dir}/results", RESULTS)[0]
+    return append_rows(earlier, written)
+
+
+def label_comments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Earlier results plus one labelled row per stored non-null comment (UNION ALL).
+
+    The new results are appended as JSON Lines under ``out_dir`` (a new folder
+    in the shared checkpoint folder by default).
+    """
+    out_dir = out_dir or new_run_dir(spark, "label_comments")
+    return append_results(spark, Tables(spark, root).label_results,
+                          new_results(spark, root), out_dir)
 
 
-def label_comments_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Earlier results plus labels for stored comments whose normalized text has none yet."""
+def label_comments_resume(spark: SparkSession, root: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Earlier results plus labels for stored comments whose normalized text has none yet.
+
+    Running it again with its own output as the earlier results adds nothing.
+    """
     t = Tables(spark, root)
     norm = demojize(texts_to_label(spark, root), "comment", t.emoji_names)
     done = t.label_results.select("comment").where(F.col("comment").isNotNull()).distinct()
     todo = norm.join(done, "comment", "left_anti")
     labelled = label_rows(todo, weight_model(spark, root), t.emoji_names)
-    return append_rows(t.label_results, labelled)
+    out_dir = out_dir or new_run_dir(spark, "label_comments_resume")
+    return append_results(spark, t.label_results, labelled, out_dir)
 
 
-def result_append(spark: SparkSession, root: str, resume: bool = False) -> DataFrame:
+def result_append(spark: SparkSession, root: str, resume: bool = False,
+                  out_dir: str | None = None) -> DataFrame:
     """Append new labels to earlier results; with ``resume`` skip texts already labelled."""
-    return label_comments_resume(spark, root) if resume else label_comments(spark, root)
+    if resume:
+        return label_comments_resume(spark, root, out_dir)
+    return label_comments(spark, root, out_dir)
 
 
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How often each label value (null included) occurs per task after labelling."""
-    results = label_comments(spark, root)
+    results = append_rows(Tables(spark, root).label_results, new_results(spark, root))
     stacked = results.select(F.inline(F.array(*[
         F.struct(F.lit(t).alias("task"), F.col(t).alias("label")) for t in lab.TASKS])))
     counts = stacked.groupBy("task", "label").agg(F.count(F.lit(1)).alias("n"))
