@@ -11,7 +11,7 @@ from threadlens.config import new_run_dir
 from threadlens.functions.scores import percent_text
 from threadlens.functions.timestamps import parse_published_at
 from threadlens.operators import ingest as ing
-from threadlens.operators.chains import chain_order
+from threadlens.operators.chains import chain_order, dedup_pages
 from threadlens.operators.language import (clean_code, detect_language, fit_language_model,
                                            save_language_model)
 from threadlens.operators.stores import append_rows
@@ -316,3 +316,50 @@ def entry_language_slice(spark: SparkSession, root: str, cap: int = 20) -> DataF
             .withColumn("rank", F.row_number().over(ranked).cast("int"))
             .select("lang", "n", "share", "total", "rank"))
 
+
+
+# ---- landing and drift reports -----------------------------------------------
+
+def landing_delay_report(spark: SparkSession, root: str, late_days: int = 5) -> DataFrame:
+    """Per crawl: how late thread pages landed after the first page of their chain.
+
+    Delay is a page's fetch time minus the earliest fetch time in its chain.
+    ``n_late`` counts pages at least ``late_days`` late, ``n_late_reached``
+    those of them a sequential fetch reaches; ``max_delay_hours`` sizes the
+    wait before a crawl can be treated as complete (or a stream watermark).
+    """
+    pages = Tables(spark, root).thread_pages
+    landed = dedup_pages(pages, ing.THREAD_KEY).select(*ing.PAGE_KEY, "fetched_at")
+    first = landed.groupBy(*ing.THREAD_KEY).agg(F.min("fetched_at").alias("_first"))
+    _, keys = ing.thread_reach(pages)
+    delays = (landed.join(first, ing.THREAD_KEY, "inner")
+              .join(keys.select(*ing.PAGE_KEY, F.lit(True).alias("_reached")), ing.PAGE_KEY, "left")
+              .select("crawl_id", F.coalesce("_reached", F.lit(False)).alias("reached"),
+                      ((F.unix_micros("fetched_at") - F.unix_micros("_first")) / 3.6e9).alias("hours")))
+    late = F.col("hours") >= F.lit(24.0 * late_days)
+    return delays.groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.sum(late.cast("long")).alias("n_late"),
+        F.sum((late & F.col("reached")).cast("long")).alias("n_late_reached"),
+        F.max("hours").alias("max_delay_hours"))
+
+
+def crawl_language_drift(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
+    """Each language's examined share per crawl against the crawl before it.
+
+    Crawls are ordered by their first landed thread page. ``prev_share`` is
+    the language's share in the previous crawl (0 if it was absent there,
+    null for the first crawl) and ``change`` is share - prev_share.
+    """
+    report = ingest_language_report(spark, root, cap).select("crawl_id", "lang", "share")
+    starts = (Tables(spark, root).thread_pages.groupBy("crawl_id")
+              .agg(F.min("fetched_at").alias("_start")))
+    # One row per crawl: a short list, ordered in one place.
+    order = starts.select("crawl_id", F.row_number().over(
+        Window.orderBy("_start", "crawl_id")).alias("_pos"))
+    ranked = report.join(order, "crawl_id", "inner")
+    prev = ranked.select("lang", (F.col("_pos") + 1).alias("_pos"), F.col("share").alias("_prev"))
+    drift = ranked.join(prev, ["lang", "_pos"], "left").select(
+        "crawl_id", "lang", "share",
+        F.when(F.col("_pos") > 1, F.coalesce("_prev", F.lit(0.0))).alias("prev_share"))
+    return drift.withColumn("change", F.col("share") - F.col("prev_share"))
