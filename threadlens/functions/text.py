@@ -78,14 +78,34 @@ def demojize(df: DataFrame, text_col: str, emoji_names: DataFrame,
     map with no shuffle. A larger one is joined on the cluster instead.
     """
     out_col = out_col or text_col
-    n = emoji_names.count()
-    if n <= MAX_INLINE_EMOJI:
-        pairs = [(r["cluster"], r["name"]) for r in
-                 emoji_names.select("cluster", "name").orderBy("cluster").collect()]
+    pairs = _dictionary_pairs(emoji_names)
+    if pairs is not None:
         return df.withColumn(out_col, demojize_with_map(F.col(text_col), emoji_map_column(pairs)))
     return _demojize_by_join(df, text_col, emoji_names, out_col)
 
 
+_PAIRS: dict[tuple, list[tuple[str, str]]] = {}
+
+
+def _dictionary_pairs(emoji_names: DataFrame) -> list[tuple[str, str]] | None:
+    """The dictionary as pairs when small enough to inline, else None.
+
+    A dictionary read from files is collected once per application and set
+    of files.
+    """
+    files = tuple(sorted(emoji_names.inputFiles()))
+    key = (emoji_names.sparkSession.sparkContext.applicationId, files)
+    if files and key in _PAIRS:
+        return _PAIRS[key]
+    if emoji_names.count() > MAX_INLINE_EMOJI:
+        return None
+    pairs = [(r["cluster"], r["name"]) for r in
+             emoji_names.select("cluster", "name").orderBy("cluster").collect()]
+    if files:
+        _PAIRS[key] = pairs
+    return pairs
+
+
 def _demojize_by_join(df: DataFrame, text_col: str, emoji_names: DataFrame,
                       out_col: str) -> DataFrame:
     """Join-based variant for dictionaries too large to inline.

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.scores import argmax, entailment_prob, softmax
 from threadlens.functions.text import tokens
-from threadlens.operators.util import broadcast_if_small
 
 # The zero-shot candidate themes, in index (and tie-break) order.
 THEMES = ["Gaming", "Music", "Movies", "TV Shows", "Education", "Technology", "DIY", "Art",
@@ -56,6 +55,9 @@ class WeightModel:
 def weight_model(model_weights: DataFrame, class_names: DataFrame) -> WeightModel:
     """Build the pivoted model from the weight and class-name tables.
 
+    Callers hint the token table for broadcast after checking its size
+    (the job helpers do); unhinted, adaptive execution decides at run time.
+
     Class names and the set of (task, label, class) slots are a few dozen
     rows of lookup data; they fix the plan's column layout.
     """
@@ -97,7 +99,7 @@ def score(df: DataFrame, model: WeightModel, text_col: str) -> DataFrame:
     keyed = df.withColumn("_tid", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     toks = F.concat(F.array(F.lit(BIAS)), F.coalesce(tokens(F.col(text_col)), F.array()))
     exploded = keyed.select("_tid", F.explode(toks).alias("_t"))
-    table = broadcast_if_small(model.table)
+    table = model.table
     joined = exploded.join(table, exploded["_t"] == table["_tok"], "left")
     n_slots = len(model.slots)
     sums = joined.groupBy("_tid").agg(

@@ -88,6 +88,14 @@ class LanguageModel:
     weights: DataFrame
     langs: list[tuple[str, int, int]]  # (lang, prior, base), sorted by lang
     words: DataFrame | None = None
+    wide: DataFrame | None = None      # feature -> weight per language, pivoted
+
+    def lookup_tables(self) -> tuple[DataFrame, DataFrame]:
+        """The (size-checked) word and feature tables, built once per model."""
+        if self.words is None:
+            self.wide = broadcast_if_small(materialize(_wide_weights(self)))
+            self.words = broadcast_if_small(materialize(word_table(self)))
+        return self.words, self.wide
 
     def constants_frame(self) -> DataFrame:
         spark = self.weights.sparkSession
@@ -167,10 +175,7 @@ def detect_language(df: DataFrame, model: LanguageModel, text_col: str, key: lis
     if not codes:
         return df.withColumn(out_col, F.lit(UNKNOWN))
     n = len(codes)
-    if model.words is None:
-        model.words = materialize(word_table(model))
-    table = broadcast_if_small(model.words)
-    wide = broadcast_if_small(_wide_weights(model))
+    table, wide = model.lookup_tables()
     trigram_weights = wide.select("_f", *[F.col(f"_w{i}").alias(f"_t{i}") for i in range(n)])
     occurrences = df.select(*key, F.explode(words(F.col(text_col))).alias("_word"))
     looked_up = occurrences.join(table, "_word", "left")

@@ -9,15 +9,27 @@ from threadlens.config import new_run_dir
 from threadlens.functions.text import demojize, tokens
 from threadlens.operators import labeling as lab
 from threadlens.operators.stores import append_rows, dedup_store, split_valid
+from threadlens.operators.util import broadcast_if_small, materialize
 from threadlens.schemas import COMMENTS, RESULT_FIELDS, RESULTS
 from threadlens.sources.stores import (read_comment_store, read_json_store, read_result_store,
                                        write_json_lines)
 from threadlens.sources.tables import Tables, table_path
 
 
+_MODELS: dict[tuple, lab.WeightModel] = {}
+
+
 def weight_model(spark: SparkSession, root: str) -> lab.WeightModel:
+    """The pivoted weight model of the folder, built once per application and input files."""
     t = Tables(spark, root)
-    return lab.weight_model(t.model_weights, t.class_names)
+    weights, names = t.model_weights, t.class_names
+    key = (spark.sparkContext.applicationId,
+           tuple(sorted(weights.inputFiles())), tuple(sorted(names.inputFiles())))
+    if key not in _MODELS:
+        model = lab.weight_model(weights, names)
+        model.table = broadcast_if_small(materialize(model.table))
+        _MODELS[key] = model
+    return _MODELS[key]
 
 
 def texts_to_label(spark: SparkSession, root: str) -> DataFrame:
