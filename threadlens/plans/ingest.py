@@ -19,6 +19,9 @@ from threadlens.operators.util import materialize, prefix_sum
 from threadlens.schemas import COMMENT_FIELDS
 from threadlens.sources.pages import thread_items
 from threadlens.sources.tables import Tables
+from threadlens.plans.landed_sql import (
+    TOKEN_CHAIN_ORDER_SQL, ERROR_REASON_SQL, ID_LINES_SQL, REACHED_THREAD_ITEMS_SQL, THREAD_REACHED_SQL,
+    TS_PLAIN_PATTERN, TS_ZONED_PATTERN)
 
 CAP = ing.DEFAULT_CAP
 
@@ -43,11 +46,29 @@ def language_model(spark: SparkSession, root: str):
 
 # ---- scans -------------------------------------------------------------------
 
+
+# Checking SQL (DuckDB): the rows thread_page_scan returns, over the input tables as views.
+THREAD_PAGE_SCAN_SQL = """
+        SELECT crawl_id, videoId, page_no, CAST(u.pos - 1 AS INTEGER) AS item_pos,
+               u.item.snippet.topLevelComment.snippet.textDisplay AS textDisplay,
+               u.item.snippet.topLevelComment.snippet.authorDisplayName AS authorDisplayName,
+               u.item.snippet.topLevelComment.snippet.authorChannelId.value AS authorChannelId,
+               u.item.snippet.topLevelComment.snippet.publishedAt AS publishedAt,
+               u.item.snippet.topLevelComment.snippet.likeCount AS likeCount,
+               u.item.snippet.totalReplyCount AS totalReplyCount
+        FROM thread_pages, LATERAL (SELECT unnest(response.items) AS item,
+                                           generate_subscripts(response.items, 1) AS pos) u"""
+
+
 def thread_page_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every top-level comment item of every landed thread page, as landed (no cut)."""
     return thread_items(Tables(spark, root).thread_pages)
 
 
+# Checking SQL (DuckDB): the rows video_id_scan returns, over the input tables as views.
+VIDEO_ID_SCAN_SQL = ID_LINES_SQL
+
+
 def video_id_scan(spark: SparkSession, root: str) -> DataFrame:
     """Each crawl's list lines, stripped of Unicode white space, blanks dropped."""
     return ing.listed_lines(Tables(spark, root).id_lines)
@@ -55,6 +76,14 @@ def video_id_scan(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- chains and flattening ---------------------------------------------------
 
+
+# Checking SQL (DuckDB): the rows page_chain_cut returns, over the input tables as views.
+PAGE_CHAIN_CUT_SQL = f"""
+        SELECT crawl_id, videoId, page_no,
+               CAST(coalesce(len(response.items), 0) AS INTEGER) AS n_items, ends
+        FROM ({THREAD_REACHED_SQL}) r"""
+
+
 def page_chain_cut(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl and video, the pages a sequential fetch reaches and how the chain ends."""
     reached, _ = ing.thread_reach(Tables(spark, root).thread_pages)
@@ -64,21 +93,42 @@ def page_chain_cut(spark: SparkSession, root: str) -> DataFrame:
                           "ends")
 
 
+# Checking SQL (DuckDB): the rows page_chain_order returns, over the input tables as views.
+PAGE_CHAIN_ORDER_SQL = TOKEN_CHAIN_ORDER_SQL
+
+
 def page_chain_order(spark: SparkSession, root: str) -> DataFrame:
     """Comment page chains rebuilt by following next-page tokens."""
     return chain_order(Tables(spark, root).thread_pages, ing.THREAD_KEY)
 
 
+# Checking SQL (DuckDB): the rows thread_flatten returns, over the input tables as views.
+THREAD_FLATTEN_SQL = REACHED_THREAD_ITEMS_SQL
+
+
 def thread_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Items of reached pages flattened to the stored fields (null counts as 0)."""
     return ing.flattened(Tables(spark, root).thread_pages).select(*ing.FLAT_COLUMNS)
 
 
+# Checking SQL (DuckDB): the rows comment_quarantine returns, over the input tables as views.
+COMMENT_QUARANTINE_SQL = f"""
+        SELECT crawl_id, videoId, page_no, item_pos,
+               CASE WHEN comment IS NULL THEN 'no_text' ELSE 'no_author' END AS reason
+        FROM ({REACHED_THREAD_ITEMS_SQL}) i WHERE comment IS NULL OR author IS NULL"""
+
+
 def comment_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Items of reached pages without text ('no_text') or else without author ('no_author')."""
     return ing.quarantined(ing.flattened(Tables(spark, root).thread_pages))
 
 
+# Checking SQL (DuckDB): the rows crawl_error_summary returns, over the input tables as views.
+CRAWL_ERROR_SUMMARY_SQL = f"""
+        SELECT crawl_id, {ERROR_REASON_SQL} AS reason, count(*) AS n_videos
+        FROM ({THREAD_REACHED_SQL}) r WHERE ends = 'error' GROUP BY ALL"""
+
+
 def crawl_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl and reason, how many videos' chains ended on an error (no list, no cap)."""
     _, keys = ing.thread_reach(Tables(spark, root).thread_pages)
@@ -86,6 +136,16 @@ def crawl_error_summary(spark: SparkSession, root: str) -> DataFrame:
     return errors.groupBy("crawl_id", "reason").agg(F.count(F.lit(1)).alias("n_videos"))
 
 
+# Checking SQL (DuckDB): the rows published_at_typed returns, over the input tables as views.
+PUBLISHED_AT_TYPED_SQL = f"""
+        SELECT crawl_id, videoId, page_no, item_pos, publishedAt,
+               CASE WHEN regexp_matches(publishedAt, '{TS_ZONED_PATTERN}')
+                      THEN TRY_CAST(publishedAt AS TIMESTAMPTZ)
+                    WHEN regexp_matches(publishedAt, '{TS_PLAIN_PATTERN}')
+                      THEN TRY_CAST(publishedAt || '+00:00' AS TIMESTAMPTZ) END AS published_ts
+        FROM ({REACHED_THREAD_ITEMS_SQL}) i"""
+
+
 def published_at_typed(spark: SparkSession, root: str) -> DataFrame:
     """Publication strings of reached items with their UTC instant (null if unparseable)."""
     items = ing.flattened(Tables(spark, root).thread_pages)
@@ -93,6 +153,12 @@ def published_at_typed(spark: SparkSession, root: str) -> DataFrame:
                         parse_published_at(F.col("publishedAt")).alias("published_ts"))
 
 
+# Checking SQL (DuckDB): the rows video_comments_join returns, over the input tables as views.
+VIDEO_COMMENTS_JOIN_SQL = f"""
+        SELECT l.crawl_id, l.line_no, l.videoId, i.page_no, i.item_pos, i.comment
+        FROM ({ID_LINES_SQL}) l JOIN ({REACHED_THREAD_ITEMS_SQL}) i USING (crawl_id, videoId)"""
+
+
 def video_comments_join(spark: SparkSession, root: str) -> DataFrame:
     """Each list line paired with the items of its video's reached pages in that crawl."""
     t = Tables(spark, root)
@@ -297,6 +363,27 @@ def comment_append(spark: SparkSession, root: str, cap: int = CAP,
 
 # ---- the shared-documents smoke slice ---------------------------------------
 
+
+# Checking SQL (DuckDB): the rows entry_language_slice returns, over the input tables as views.
+ENTRY_LANGUAGE_SLICE_SQL = """
+        WITH docs AS (
+          SELECT doc_id, source,
+                 CASE WHEN lang IS NULL OR lower(trim(lang)) = '' THEN 'unknown'
+                      ELSE lower(trim(lang)) END AS lang
+          FROM documents WHERE source IS NOT NULL AND text IS NOT NULL
+        ), ordered AS (
+          SELECT *, coalesce(sum(CASE WHEN lang = 'en' THEN 1 ELSE 0 END) OVER (
+                   PARTITION BY source ORDER BY doc_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS en_before
+          FROM docs
+        ), counts AS (
+          SELECT lang, count(*) AS n FROM ordered WHERE en_before < 20 GROUP BY lang
+        )
+        SELECT lang, n, n / sum(n) OVER () AS share, CAST(sum(n) OVER () AS BIGINT) AS total,
+               CAST(row_number() OVER (ORDER BY n DESC, lang) AS INTEGER) AS rank
+        FROM counts"""
+
+
 def entry_language_slice(spark: SparkSession, root: str, cap: int = 20) -> DataFrame:
     """Documents as comments of their source: examine up to the cap-th English row
     per source in doc_id order, and report the examined languages with shares."""

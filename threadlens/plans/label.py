@@ -56,6 +56,11 @@ def scored_texts(spark: SparkSession, root: str):
 
 # ---- scans, projections and sinks ---------------------------------------------
 
+
+# Checking SQL (DuckDB): the rows comment_store_scan returns, over the input tables as views.
+COMMENT_STORE_SCAN_SQL = "SELECT * FROM comment_store"
+
+
 def comment_store_scan(spark: SparkSession, root: str) -> DataFrame:
     """The comment store with the fixed seven-field schema, values as stored.
 
@@ -64,16 +69,28 @@ def comment_store_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_comment_store(spark, table_path(root, "comment_store"))
 
 
+# Checking SQL (DuckDB): the rows result_store_scan returns, over the input tables as views.
+RESULT_STORE_SCAN_SQL = "SELECT * FROM label_results"
+
+
 def result_store_scan(spark: SparkSession, root: str) -> DataFrame:
     """Earlier labelling results with the fixed five-field schema (unreadable: empty)."""
     return read_result_store(spark, table_path(root, "label_results"))
 
 
+# Checking SQL (DuckDB): the rows comment_text_project returns, over the input tables as views.
+COMMENT_TEXT_PROJECT_SQL = "SELECT comment FROM comment_store WHERE comment IS NOT NULL"
+
+
 def comment_text_project(spark: SparkSession, root: str) -> DataFrame:
     """Texts to label: every stored comment that is not null, repeats kept."""
     return texts_to_label(spark, root)
 
 
+# Checking SQL (DuckDB): the rows comment_json_sink returns, over the input tables as views.
+COMMENT_JSON_SINK_SQL = "SELECT * FROM comment_store"
+
+
 def comment_json_sink(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the comment store as JSON Lines (explicit nulls, raw UTF-8), read it back."""
     out_dir = out_dir or new_run_dir(spark, "comment_json_sink")
@@ -81,6 +98,10 @@ def comment_json_sink(spark: SparkSession, root: str, out_dir: str | None = None
     return read_json_store(spark, out_dir, COMMENTS)[0]
 
 
+# Checking SQL (DuckDB): the rows result_json_sink returns, over the input tables as views.
+RESULT_JSON_SINK_SQL = "SELECT * FROM label_results"
+
+
 def result_json_sink(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the result store as JSON Lines (explicit nulls, raw UTF-8), read it back."""
     out_dir = out_dir or new_run_dir(spark, "result_json_sink")
@@ -88,6 +109,13 @@ def result_json_sink(spark: SparkSession, root: str, out_dir: str | None = None)
     return read_json_store(spark, out_dir, RESULTS)[0]
 
 
+# Checking SQL (DuckDB): the rows comment_store_dedup returns, over the input tables as views.
+COMMENT_STORE_DEDUP_SQL = """
+        SELECT videoId, comment, author, authorChannelId, publishedAt, likeCount, replyCount,
+               count(*) AS copies
+        FROM comment_store GROUP BY ALL"""
+
+
 def comment_store_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Collapse exact repeats of the store into one row with ``copies``; written as a new table."""
     out_dir = out_dir or new_run_dir(spark, "comment_store_dedup")
