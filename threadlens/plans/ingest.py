@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.config import new_run_dir
@@ -24,6 +25,7 @@ from threadlens.plans.landed_sql import (
     TS_PLAIN_PATTERN, TS_ZONED_PATTERN)
 
 CAP = ing.DEFAULT_CAP
+log = logging.getLogger(__name__)
 
 
 _FITTED: dict[tuple, object] = {}
@@ -256,6 +258,13 @@ def video_cap(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
                        (F.col("en_before") + 1).cast("int").alias("arrival"), "comment")
 
 
+def write_stage_count(spark: SparkSession, stage: str, observed: Observation, path: str) -> None:
+    """Save an observed row count as a one-row (stage, n) table and log it."""
+    n = int(observed.get.get("rows", 0))
+    log.info("%s: %d rows", stage, n)
+    spark.createDataFrame([(stage, n)], "stage string, n long").write.mode("append").parquet(path)
+
+
 def run_ingest(spark: SparkSession, root: str, out_dir: str, cap: int = CAP) -> DataFrame:
     """The ingest with all its outputs, written under ``out_dir`` from one examination.
 
@@ -270,8 +279,12 @@ def run_ingest(spark: SparkSession, root: str, out_dir: str, cap: int = CAP) ->
     lines, exam = examination(spark, root, cap)
     kept = ing.kept_per_line(exam.items, lines).select(*ing.FLAT_COLUMNS)
     run_part = F.lit(os.path.basename(out_dir.rstrip("/")) or "run")
-    (kept.withColumn("ingest_run", run_part).write.mode("append")
+    # Counted while the rows are written: no separate counting job.
+    saved = Observation("comments_saved")
+    (kept.observe(saved, F.count(F.lit(1)).alias("rows"))
+     .withColumn("ingest_run", run_part).write.mode("append")
      .partitionBy("ingest_run").parquet(f"{out_dir}/comment_store"))
+    write_stage_count(spark, "comments_saved", saved, f"{out_dir}/stage_counts")
     report = ing.language_report(ing.examined_language_counts(exam.items, lines), ["crawl_id"])
     report.write.mode("overwrite").parquet(f"{out_dir}/language_report")
     ing.quarantined(exam.items).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

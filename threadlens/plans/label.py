@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.config import new_run_dir
@@ -10,6 +10,7 @@ from threadlens.functions.text import demojize, tokens
 from threadlens.operators import labeling as lab
 from threadlens.operators.stores import append_rows, dedup_store, split_valid
 from threadlens.operators.util import broadcast_if_small, materialize
+from threadlens.plans.ingest import write_stage_count
 from threadlens.schemas import COMMENTS, RESULT_FIELDS, RESULTS
 from threadlens.sources.stores import (read_comment_store, read_json_store, read_result_store,
                                        write_json_lines)
@@ -263,7 +264,10 @@ def append_results(spark: SparkSession, earlier: DataFrame, new: DataFrame,
     Earlier results are read where they are and never rewritten; the new
     rows are written with explicit nulls and raw UTF-8 and read back.
     """
-    write_json_lines(new.select(*RESULT_FIELDS), f"{out_dir}/results", mode="append")
+    saved = Observation("results_saved")
+    write_json_lines(new.select(*RESULT_FIELDS).observe(saved, F.count(F.lit(1)).alias("rows")),
+                     f"{out_dir}/results", mode="append")
+    write_stage_count(spark, "results_saved", saved, f"{out_dir}/stage_counts")
     written = read_json_store(spark, f"{out_dir}/results", RESULTS)[0]
     return append_rows(earlier, written)
 
