@@ -316,6 +316,53 @@ def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("task")))
 
 
+# Checking SQL (DuckDB): the rows label_agreement returns, over the input tables as views.
+# Stored texts carry no emoji, so labels are stated directly: tokens are letter,
+# number and underscore runs of the lower-cased text plus the bias row, logits
+# are summed weights (missing 0), the first maximum wins, themes by margin.
+LABEL_AGREEMENT_SQL = """
+WITH w AS (SELECT DISTINCT ON (task, token, label_idx, class_idx) * FROM model_weights),
+r AS (SELECT row_number() OVER () AS rid, * FROM label_results),
+t AS (SELECT rid, unnest(list_prepend(NULL::VARCHAR,
+                 regexp_extract_all(lower(comment), '[\\p{L}\\p{N}_]+'))) AS token FROM r),
+s AS (SELECT t.rid, w.task, coalesce(w.label_idx, -1) AS label_idx, w.class_idx,
+             sum(w.weight) AS logit
+      FROM t JOIN w ON t.token IS NOT DISTINCT FROM w.token GROUP BY ALL),
+classes AS (SELECT DISTINCT task, class_idx, class_name FROM class_names),
+cls AS (SELECT r.rid, c.task, c.class_idx, c.class_name, coalesce(s.logit, 0) AS logit
+        FROM r CROSS JOIN classes c
+        LEFT JOIN s ON s.rid = r.rid AND s.task = c.task AND s.class_idx = c.class_idx
+                   AND s.label_idx = -1),
+best AS (SELECT rid, task, class_name FROM (
+           SELECT *, row_number() OVER (PARTITION BY rid, task ORDER BY logit DESC, class_idx) AS k
+           FROM cls) x WHERE k = 1),
+themes AS (SELECT range AS i FROM range(20)),
+margin AS (SELECT r.rid, th.i,
+                  coalesce(sum(CASE WHEN s.class_idx = 0 THEN s.logit END), 0)
+                - coalesce(sum(CASE WHEN s.class_idx = 1 THEN s.logit END), 0) AS d
+           FROM r CROSS JOIN themes th
+           LEFT JOIN s ON s.rid = r.rid AND s.task = 'theme' AND s.label_idx = th.i
+           GROUP BY r.rid, th.i),
+theme AS (SELECT rid, ['Gaming', 'Music', 'Movies', 'TV Shows', 'Education', 'Technology',
+                       'DIY', 'Art', 'Sports', 'Comedy', 'Vlogs', 'Food', 'Beauty', 'Health',
+                       'News', 'Animals', 'Science', 'Motivation', 'Travel', 'Unboxing'][i + 1] AS label
+          FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY d DESC, i) AS k FROM margin) x
+          WHERE k = 1),
+pairs AS (
+  SELECT 'sentiment' AS task, r.sentiment AS old, b.class_name AS new
+    FROM r JOIN best b ON b.rid = r.rid AND b.task = 'sentiment'
+  UNION ALL SELECT 'emotion', r.emotion, b.class_name
+    FROM r JOIN best b ON b.rid = r.rid AND b.task = 'emotion'
+  UNION ALL SELECT 'intention', r.intention, b.class_name
+    FROM r JOIN best b ON b.rid = r.rid AND b.task = 'intention'
+  UNION ALL SELECT 'theme', r.theme, th.label FROM r JOIN theme th ON th.rid = r.rid
+)
+SELECT task, count(old) AS n, count(*) FILTER (WHERE old = new) AS n_agree,
+       CASE WHEN count(old) > 0 THEN (count(*) FILTER (WHERE old = new)) / count(old) END AS agree
+FROM pairs GROUP BY task
+"""
+
+
 def label_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per task: stored labels that are set, how many equal today's model label, and the rate."""
     t = Tables(spark, root)
