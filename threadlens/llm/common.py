@@ -40,7 +40,16 @@ def ascii_words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " ", -1), "")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is not in ``ids``; a null id matches a null id."""
-    drop = ids.select(F.col(column).alias("_drop_id")).distinct()
-    return docs.join(drop, docs[column].eqNullSafe(drop["_drop_id"]), "left_anti")
+def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of ``docs`` that are not in ``rows`` (``doc_id``, and ``row``, the hash of the text).
+
+    A null id matches a null id; rows that share only the id stay apart.
+    """
+    drop = rows.select(F.col("doc_id").alias("_drop_id"), F.col("row").alias("_drop_row"))
+    return docs.join(drop, docs["doc_id"].eqNullSafe(drop["_drop_id"])
+                     & (F.xxhash64(docs["text"]) == drop["_drop_row"]), "left_anti")
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most ``rows`` texts at once to Python, so that long ones fit its memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))

@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.common import ascii_words, table, without_ids
+from threadlens.llm.common import ascii_words, table, without_rows
 
 WINDOW_WORDS = 10
 # Most bytes of window text broadcast at once.
@@ -75,8 +75,8 @@ def covered_words(spans: Column) -> Column:
 def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Benchmark passages in ``docs`` (``doc_id``, ``text``) by ``items`` (``item_id``, ``text``).
 
-    Returns one row per distinct document row: ``doc_id``, ``n_words``,
-    ``spans`` (start and end word of each occurring window) and ``item_ids``
+    Returns one row per distinct document row: ``doc_id``, ``row`` (hash of
+    the text), ``n_words``, ``spans`` (start and end word of each occurring window) and ``item_ids``
     (sorted as strings). Documents without words or hits have empty arrays.
     Rows repeated with the same id and text come out once; rows that share
     only the id stay apart. An empty benchmark hits nothing.
@@ -108,14 +108,13 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     return (found.groupBy("doc_id", "row")
             .agg(F.max(F.when(F.col("is_end"), F.col("at"))).cast("long").alias("n_words"),
                  F.collect_set(span).alias("spans"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
-            .drop("row"))
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Documents, all columns kept, in which no benchmark window occurs."""
     hit = find_passages(docs.select("doc_id", "text"), items, size).where(F.size("spans") > 0)
-    return without_ids(docs, hit)
+    return without_rows(docs, hit)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
