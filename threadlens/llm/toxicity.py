@@ -23,7 +23,7 @@ from threadlens.llm.arrays import chunks, mix, span_hashes, words
 from threadlens.llm.common import small_batches, table
 from threadlens.llm.samples import held_out, sample_ids, texts_of
 
-SAMPLE = 3000  # most training documents of each label
+SAMPLE = 1500  # most training documents of each label
 FOLDS, HELD_OUT_FOLD = 3, 1
 TOXIC_SCORE = 0.7
 LENGTH, STRIDE = 32, 24  # words in a window, and between the starts of two
@@ -248,7 +248,7 @@ def fit(column: pa.Array, toxic: np.ndarray, seed: int = 0) -> Network:
                 model.w[k] -= rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-7)
     worst = model.worst(win)
     low, high = np.quantile(worst[toxic == 0], 0.98), np.quantile(worst[toxic == 1], 0.05)
-    model.cut = high - max(0, high - low) / 4  # unseen clean texts score higher than these
+    model.cut = high - max(0, high - low) / 6  # unseen clean texts score higher than these
     return model
 
 
