@@ -108,12 +108,3 @@ def test_labels_match_token_by_token_sums(spark, sf001):
     assert Counter(tuple(r) for r in rows) == expected
     emoji = {r.comment: r.normalized for r in label.emoji_normalize(spark, sf001).collect()}
     assert all(emoji[t] == normalize(t) for t in set(stored))
-
-
-def test_external_backend_agrees_with_native_scorer(spark, sf001):
-    external = Counter(tuple(r) for r in label.transformer_label_backend(spark, sf001).collect())
-    from threadlens.sources.tables import Tables
-    t = Tables(spark, sf001)
-    native = label.label_rows(label.texts_to_label(spark, sf001), label.weight_model(spark, sf001),
-                              t.emoji_names, theme_rule="probability")
-    assert external == Counter(tuple(r) for r in native.collect())

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted forms: date, 'T' or a space, hh:mm:ss, an optional fraction, then
 # 'Z' or '+00:00'; the space form may also carry no suffix (read as UTC).
-_ISO_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)$"
-_SPACE_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+_ISO_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)\z"
+_SPACE_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def parse_published_at(col: Column) -> Column:

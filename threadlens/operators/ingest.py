@@ -99,9 +99,6 @@ def with_language(items: DataFrame, model: LanguageModel) -> DataFrame:
     return detect_language(texts, model, "comment", ITEM_KEY, "lang")
 
 
-FIRST_WAVE = 4  # first scoring wave: pages with fewer than this many caps of texts before them
-
-
 def _with_is_en(df: DataFrame) -> DataFrame:
     return df.withColumn("is_en", F.col("lang") == F.lit("en"))
 
@@ -111,41 +108,11 @@ def _unscored(df: DataFrame) -> DataFrame:
             .withColumn("is_en", F.lit(None).cast("boolean")))
 
 
-def _score_in_waves(texts: DataFrame, keys: DataFrame, model: LanguageModel,
-                    cap: int, first_wave: int = FIRST_WAVE,
-                    extra: DataFrame | None = None) -> DataFrame:
-    """Detect languages only where the English cap can still be reached.
-
-    Wave 1 scores the pages with fewer than ``first_wave * cap`` texts before
-    them in their chain. A video whose wave-1 pages already hold ``cap``
-    English items stops there: every later item comes after the cap and is
-    never examined, so it is kept unscored (``lang`` null). The other videos
-    have their remaining pages scored in wave 2. The result is exact; it
-    saves scoring the long tail of large videos (a video with a tenth of all
-    comments costs a few thousand detections instead of all of them).
-    """
-    per_page = texts.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("_texts"))
-    before = prefix_sum(keys.select(*PAGE_KEY).join(per_page, PAGE_KEY, "left")
-                        .fillna(0, subset=["_texts"]),
-                        THREAD_KEY, "page_no", "_texts", "_texts_before")
-    early = before.where(F.col("_texts_before") < F.lit(first_wave * cap)).select(*PAGE_KEY)
-    wave1 = materialize(_with_is_en(with_language(
-        texts.join(early, PAGE_KEY, "left_semi"), model)))
-    capped = (wave1.groupBy(*THREAD_KEY).agg(F.sum(F.col("is_en").cast("long")).alias("_en"))
-              .where(F.col("_en") >= F.lit(cap)).select(*THREAD_KEY))
-    later = texts.join(early, PAGE_KEY, "left_anti")
-    # One row per capped video; adaptive execution broadcasts it when small.
-    wave2 = _with_is_en(with_language(later.join(capped, THREAD_KEY, "left_anti"), model))
-    skipped = _unscored(later.join(capped, THREAD_KEY, "left_semi"))
-    scored = wave1.unionByName(wave2).unionByName(skipped)
-    return materialize(scored if extra is None else scored.unionByName(extra))
-
-
 @dataclass
 class Examination:
     items: DataFrame       # all items: fields, lang, is_en, en_before, examined, kept
-    #                        (lang and is_en are null for items without text and
-    #                        for items after a reached cap; neither is examined)
+    #                        (lang and is_en are null for items without text,
+    #                        which are never examined)
     page_table: DataFrame  # reached pages: key, ends, en_in_page, en_before
     reached: DataFrame     # reached landed pages (de-duplicated) with ends
 
@@ -168,10 +135,8 @@ def examine(pages: DataFrame, model: LanguageModel, videos: DataFrame | None = N
     textless = _unscored(flat.where(F.col("comment").isNull()))
     # The scored items feed several branches (caps, reports, labels); they
     # are written once to the shared checkpoint folder rather than recomputed.
-    if cap is None:
-        scored = materialize(_with_is_en(with_language(texts, model)).unionByName(textless))
-    else:
-        scored = _score_in_waves(texts, keys, model, cap, extra=textless)
+    # Every text is scored once, whatever the cap: the cap is then a running sum.
+    scored = materialize(_with_is_en(with_language(texts, model)).unionByName(textless))
     per_page = scored.groupBy(*PAGE_KEY).agg(
         F.sum(F.col("is_en").cast("long")).alias("en_in_page"))
     page_table = materialize(prefix_sum(

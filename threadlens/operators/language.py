@@ -6,8 +6,7 @@ let unseen or misspelled words still vote. Fitting is a ``groupBy`` count
 per (language, feature); the model is a table with one row per feature.
 
 Scoring explodes a text's features, joins them to the model (a broadcast
-hash join: the model has at most ``max_features`` rows per language) and
-sums per text. The scores use the identity
+hash join if the model is counted and found small) and sums per text. The scores use the identity
 
     log P(L) + sum_f c_f log((n_fL + a) / (N_L + a V))
       = prior_L + K * base_L + sum_{f seen with L} c_f * log((n_fL + a) / a)
@@ -25,7 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import LETTER_PATTERN, strip_ws
@@ -34,7 +33,6 @@ from threadlens.operators.util import broadcast_if_small, materialize
 UNKNOWN = "unknown"
 SCALE = 1_000_000
 ALPHA = 0.5
-MAX_FEATURES = 50_000
 
 # Accented Latin letters folded to their base letter before featurizing, so
 # that 'está' and 'esta' (or a decomposed 'é') share features.
@@ -102,16 +100,14 @@ class LanguageModel:
         return spark.createDataFrame(self.langs, "lang string, prior long, base long")
 
 
-def fit_language_model(samples: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                       max_features: int = MAX_FEATURES) -> LanguageModel:
+def fit_language_model(samples: DataFrame, text_col: str = "text",
+                       lang_col: str = "lang") -> LanguageModel:
     """Fit on labelled samples (null or blank labels are skipped)."""
     labelled = (samples.select(clean_code(F.col(lang_col)).alias("lang"), F.col(text_col).alias("text"))
                 .where(F.col("lang").isNotNull() & F.col("text").isNotNull()))
     counts = (labelled.select("lang", F.explode(features(F.col("text"))).alias("f"))
               .groupBy("lang", "f").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("lang").orderBy(F.desc("n"), "f")
-    kept = materialize(counts.withColumn("_r", F.row_number().over(w))
-                       .where(F.col("_r") <= max_features).drop("_r"))
+    kept = materialize(counts)
     docs = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
     totals = kept.groupBy("lang").agg(F.sum("n").alias("n_total"))
     # The per-language constants are a handful of numbers, one row per label.
@@ -135,7 +131,7 @@ def word_table(model: LanguageModel) -> DataFrame:
     seen = (model.weights.where(F.col("f").startswith("w:"))
             .select(F.substring("f", 3, 1 << 20).alias("_word")).distinct())
     parts = seen.select("_word", F.explode(word_features(F.col("_word"))).alias("_feat"))
-    joined = parts.join(F.broadcast(wide), parts["_feat"] == wide["_f"], "inner")
+    joined = parts.join(broadcast_if_small(wide), parts["_feat"] == wide["_f"], "inner")
     return joined.groupBy("_word").agg(
         F.count(F.lit(1)).alias("_k"),
         *[F.coalesce(F.sum(f"_w{i}"), F.lit(0)).cast("long").alias(f"_w{i}") for i in range(len(codes))])

@@ -136,17 +136,15 @@ def video_id_sink(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return read_video_ids(spark, out_dir)
 
 
-def approx_distinct_videos_per_topic(spark: SparkSession, root: str,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct videos each phrase found across all crawls (HyperLogLog++).
+def approx_distinct_videos_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct videos each phrase found across all crawls.
 
-    One fixed-size sketch per phrase is merged across tasks, so no video ID
-    is shuffled; at a 1% relative standard deviation the error stays well
-    inside 5% and small counts come out exact.
+    Videos are first made distinct per phrase, combined before the shuffle and
+    spread over tasks by video, then counted, so that every count is exact.
     """
     hits = disc.reached_hits(Tables(spark, root).search_pages)
-    return hits.groupBy("topic").agg(
-        F.approx_count_distinct("videoId", rsd).cast("long").alias("videos_est"))
+    return (hits.where(F.col("videoId").isNotNull()).select("topic", "videoId").distinct()
+            .groupBy("topic").agg(F.count("*").alias("videos_est")))
 
 
 # Checking SQL (DuckDB): the rows search_error_report returns, over the input tables as views.

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from threadlens.config import new_run_dir
 from threadlens.functions.scores import percent_text
@@ -170,17 +171,17 @@ def video_comments_join(spark: SparkSession, root: str) -> DataFrame:
         "crawl_id", "line_no", "videoId", "page_no", "item_pos", "comment")
 
 
-def approx_distinct_authors_per_video(spark: SparkSession, root: str,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct commenting channels per crawl and video (HyperLogLog++).
+def approx_distinct_authors_per_video(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct commenting channels per crawl and video.
 
-    Sketches are merged per video, so the hot video costs one small sketch
-    per task instead of a shuffle of all its channel IDs.
+    Channels are first made distinct per video, spread over tasks by channel and
+    combined before the shuffle, then counted. Most videos have fewer channels
+    than a sketch has bytes, so this moves less and the counts are exact.
     """
     items = ing.flattened(Tables(spark, root).thread_pages).where(
         F.col("authorChannelId").isNotNull())
-    return items.groupBy("crawl_id", "videoId").agg(
-        F.approx_count_distinct("authorChannelId", rsd).cast("long").alias("authors_est"))
+    return (items.select("crawl_id", "videoId", "authorChannelId").distinct()
+            .groupBy("crawl_id", "videoId").agg(F.count("*").alias("authors_est")))
 
 
 # ---- language identification -------------------------------------------------
@@ -277,8 +278,9 @@ def run_ingest(spark: SparkSession, root: str, out_dir: str, cap: int = CAP) ->
     Returns the kept rows as appended by this run.
     """
     lines, exam = examination(spark, root, cap)
+    exam.items = materialize(exam.items)  # four outputs read it
     kept = ing.kept_per_line(exam.items, lines).select(*ing.FLAT_COLUMNS)
-    run_part = F.lit(os.path.basename(out_dir.rstrip("/")) or "run")
+    run_part = F.lit(f"run-{uuid.uuid4().hex}")  # tells this run's rows from earlier ones in out_dir
     # Counted while the rows are written: no separate counting job.
     saved = Observation("comments_saved")
     (kept.observe(saved, F.count(F.lit(1)).alias("rows"))
@@ -295,7 +297,8 @@ def run_ingest(spark: SparkSession, root: str, out_dir: str, cap: int = CAP) ->
      .select("crawl_id", "videoId", "listed",
              (F.col("listed") * F.coalesce("kept_once", F.lit(0))).cast("long").alias("kept"))
      .write.mode("overwrite").parquet(f"{out_dir}/kept_per_video"))
-    written = spark.read.parquet(f"{out_dir}/comment_store")
+    stored = StructType([*kept.schema.fields, StructField("ingest_run", StringType())])
+    written = spark.read.schema(stored).parquet(f"{out_dir}/comment_store")
     return written.where(F.col("ingest_run") == run_part).select(*ing.FLAT_COLUMNS)
 
 

@@ -287,14 +287,17 @@ def label_comments_resume(spark: SparkSession, root: str,
                           out_dir: str | None = None) -> DataFrame:
     """Earlier results plus labels for stored comments whose normalized text has none yet.
 
-    Running it again with its own output as the earlier results adds nothing.
+    Texts already labelled in ``out_dir`` are skipped as well, so that a run
+    started again after a stop repeats no result.
     """
+    out_dir = out_dir or new_run_dir(spark, "label_comments_resume")
     t = Tables(spark, root)
     norm = demojize(texts_to_label(spark, root), "comment", t.emoji_names)
-    done = t.label_results.select("comment").where(F.col("comment").isNotNull()).distinct()
+    written = read_json_store(spark, f"{out_dir}/results", RESULTS)[0]
+    done = (t.label_results.select("comment").union(written.select("comment"))
+            .where(F.col("comment").isNotNull()).distinct())
     todo = norm.join(done, "comment", "left_anti")
     labelled = label_rows(todo, weight_model(spark, root), t.emoji_names)
-    out_dir = out_dir or new_run_dir(spark, "label_comments_resume")
     return append_results(spark, t.label_results, labelled, out_dir)
 
 
@@ -377,26 +380,3 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
                  F.sum((F.col("old") == F.col("new")).cast("long")).alias("n_agree"))
             .select("task", "n", F.coalesce("n_agree", F.lit(0).cast("long")).alias("n_agree"),
                     F.when(F.col("n") > 0, F.col("n_agree") / F.col("n")).alias("agree")))
-
-
-def transformer_label_backend(spark: SparkSession, root: str, batch_size: int = 8) -> DataFrame:
-    """Label stored comments with external models running inside the tasks.
-
-    Uses the four public transformer checkpoints when a transformer runtime
-    is installed on the workers; otherwise the integer weight tables stand in
-    behind the same interface (and must agree with the native scorer).
-    """
-    from threadlens.operators import external
-
-    t = Tables(spark, root)
-    if external.transformers_available():
-        models = external.transformer_models(batch_size)
-    else:
-        n = t.model_weights.count()
-        if n > 5_000_000:
-            raise ValueError(f"weight table of {n} rows is too large to ship to workers")
-        rows = [tuple(r) for r in t.model_weights.select(
-            "task", "token", "label_idx", "class_idx", "weight").collect()]
-        models = external.linear_models(rows, weight_model(spark, root).classes)
-    norm = demojize(texts_to_label(spark, root), "comment", t.emoji_names)
-    return external.label_external(norm.repartition(spark.sparkContext.defaultParallelism), models)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -69,13 +70,21 @@ def read_result_store(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 
 def _read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet store with ``schema``; missing reads as empty, corrupt files are skipped."""
+    """Parquet store with ``schema``, read whole or, if missing or damaged, as empty.
+
+    The footers of all files are read first, so that a damaged file is reported
+    here and no part of its store is taken for the whole.
+    """
     try:
-        return (spark.read.schema(schema).option("ignoreCorruptFiles", "true")
-                .option("ignoreMissingFiles", "true").parquet(path))
-    except AnalysisException:
-        log.warning("store %s could not be read; reading it as empty", path)
-        return _empty(spark, schema)
+        spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "false").parquet(path)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:  # no such folder, or no files in it
+        log.warning("store %s has nothing to read: %s", path, str(error)[:200])
+    except Py4JJavaError as error:
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        log.error("store %s has a damaged file, reading it as empty: %s", path, str(error)[:600])
+    return _empty(spark, schema)
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -110,5 +119,7 @@ def write_video_ids(ids: DataFrame, path: str) -> None:
 def read_video_ids(spark: SparkSession, path: str) -> DataFrame:
     """Read back per-crawl ID folders written by :func:`write_video_ids`."""
     df = spark.read.text(path)
+    if "crawl_id" not in df.columns:  # no crawl has found an ID yet
+        df = df.withColumn("crawl_id", F.lit(None))
     return df.select(F.col("crawl_id").cast("long").alias("crawl_id"),
                      F.col("value").alias("videoId"))
