@@ -50,7 +50,7 @@ def test_a_damaged_store_reads_as_empty_not_in_part(spark, tmp_path):
 
 def test_no_found_ids_read_back_as_no_rows(spark, tmp_path):
     none = spark.createDataFrame([], "crawl_id long, videoId string")
-    stores.write_video_ids(none, f"{tmp_path}/ids")
+    stores.write_video_ids(none, f"{tmp_path}/ids", none)
     assert stores.read_video_ids(spark, f"{tmp_path}/ids").count() == 0
 
 

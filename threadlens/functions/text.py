@@ -6,6 +6,8 @@ higher-order functions), so they run inside the executors without Python.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,88 +43,37 @@ def has_letter(col: Column) -> Column:
     return F.coalesce(col.rlike(LETTER_PATTERN), F.lit(False))
 
 
-def emoji_map_column(pairs: list[tuple[str, str]]) -> Column:
-    """A literal map cluster -> ':name:' from dictionary pairs."""
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(c) for c, _ in pairs])
-    values = F.array(*[F.lit(f":{n}:") for _, n in pairs])
-    return F.map_from_arrays(keys, values)
-
+def name_buckets(emoji_names: DataFrame) -> tuple[Column, int]:
+    """The dictionary as a constant array of small maps cluster -> ':name:', and its length.
 
-def demojize_with_map(col: Column, mapping: Column) -> Column:
-    """Replace every whole grapheme cluster found in ``mapping``; keep the rest.
-
-    Only non-ASCII clusters are looked up, and texts without any non-ASCII
-    character are returned untouched without being split at all.
+    A map is searched entry by entry, so clusters are spread over about as
+    many maps as there are entries, by their hash: a lookup then costs the same
+    for a dictionary of fifty or five thousand emoji. Emoji are a fixed set of
+    a few thousand, so the table is read into the plan; repeated clusters take
+    the lowest name.
     """
-    clusters = F.regexp_extract_all(col, F.lit(CLUSTER_PATTERN), 1)
-    replaced = F.transform(
-        clusters,
-        lambda c: F.when(~c.rlike(NON_ASCII_PATTERN), c)
-                   .otherwise(F.coalesce(F.element_at(mapping, c), c)))
-    return F.when(col.rlike(NON_ASCII_PATTERN), F.array_join(replaced, "")).otherwise(col)
-
-
-# Dictionaries up to this many entries are inlined in the plan as a literal
-# map; larger ones are joined as a table instead.
-MAX_INLINE_EMOJI = 5000
+    named = (emoji_names.where(F.col("cluster").isNotNull() & F.col("name").isNotNull())
+             .groupBy("cluster").agg(F.min("name").alias("name"), F.hash("cluster").alias("hash")).collect())
+    buckets: list[dict[str, str]] = [{} for _ in range(max(1, len(named)))]
+    for row in named:
+        buckets[row["hash"] % len(buckets)][row["cluster"]] = f":{row['name']}:"
+    text = json.dumps(buckets, ensure_ascii=False)
+    return F.from_json(F.lit(text), "array<map<string,string>>"), len(buckets)
 
 
 def demojize(df: DataFrame, text_col: str, emoji_names: DataFrame,
              out_col: str | None = None) -> DataFrame:
     """Add ``out_col`` (default: replace ``text_col``) with emoji clusters named.
 
-    A small dictionary (the usual case: a few hundred to a few thousand
-    emoji) is collected once, after a size check, and applied as a literal
-    map with no shuffle. A larger one is joined on the cluster instead.
-    """
-    out_col = out_col or text_col
-    pairs = _dictionary_pairs(emoji_names)
-    if pairs is not None:
-        return df.withColumn(out_col, demojize_with_map(F.col(text_col), emoji_map_column(pairs)))
-    return _demojize_by_join(df, text_col, emoji_names, out_col)
-
-
-_PAIRS: dict[tuple, list[tuple[str, str]]] = {}
-
-
-def _dictionary_pairs(emoji_names: DataFrame) -> list[tuple[str, str]] | None:
-    """The dictionary as pairs when small enough to inline, else None.
-
-    A dictionary read from files is collected once per application and set
-    of files.
-    """
-    files = tuple(sorted(emoji_names.inputFiles()))
-    key = (emoji_names.sparkSession.sparkContext.applicationId, files)
-    if files and key in _PAIRS:
-        return _PAIRS[key]
-    if emoji_names.count() > MAX_INLINE_EMOJI:
-        return None
-    pairs = [(r["cluster"], r["name"]) for r in
-             emoji_names.select("cluster", "name").orderBy("cluster").collect()]
-    if files:
-        _PAIRS[key] = pairs
-    return pairs
-
-
-def _demojize_by_join(df: DataFrame, text_col: str, emoji_names: DataFrame,
-                      out_col: str) -> DataFrame:
-    """Join-based variant for dictionaries too large to inline.
-
-    Distinct non-ASCII texts are split into clusters, the clusters joined to
-    the dictionary, and each text reassembled in cluster order.
+    Every whole grapheme cluster of the dictionary becomes ``:name:``; the rest
+    stays. Only non-ASCII clusters are looked up, and a text without any
+    non-ASCII character is returned without being split at all.
     """
-    texts = (df.select(F.col(text_col).alias("_t")).where(F.col("_t").rlike(NON_ASCII_PATTERN))
-             .distinct())
-    parts = texts.select("_t", F.posexplode(
-        F.regexp_extract_all("_t", F.lit(CLUSTER_PATTERN), 1)).alias("_pos", "_c"))
-    named = (parts.join(emoji_names.select(F.col("cluster").alias("_c"),
-                                           F.concat(F.lit(":"), "name", F.lit(":")).alias("_n")),
-                        "_c", "left")
-             .groupBy("_t")
-             .agg(F.array_join(F.transform(
-                 F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_n", "_c").alias("p")))),
-                 lambda s: s["p"]), "").alias("_norm")))
-    joined = df.join(named, df[text_col] == named["_t"], "left")
-    return joined.withColumn(out_col, F.coalesce("_norm", F.col(text_col))).drop("_t", "_norm")
+    names, n = name_buckets(emoji_names)
+    col = F.col(text_col)
+    replaced = F.transform(
+        F.regexp_extract_all(col, F.lit(CLUSTER_PATTERN), 1),
+        lambda c: F.when(c.rlike(NON_ASCII_PATTERN), F.coalesce(
+            F.element_at(F.get(names, F.pmod(F.hash(c), F.lit(n))), c), c)).otherwise(c))
+    return df.withColumn(out_col or text_col, F.when(
+        col.rlike(NON_ASCII_PATTERN), F.array_join(replaced, "")).otherwise(col))

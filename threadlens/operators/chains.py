@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.operators.util import materialize
+
 
 def dedup_pages(pages: DataFrame, key: list[str]) -> DataFrame:
     """One row per ``key + page_no``: a page that landed twice counts once.
@@ -103,49 +105,32 @@ def error_reason(error_col: str = "error"):
 def chain_order(pages: DataFrame, key: list[str]) -> DataFrame:
     """Rebuild chains by following next-page tokens; flag unreachable pages.
 
-    Page B follows page A when B.page_token equals A's nextPageToken. The
+    Page B follows every page whose nextPageToken equals B's page_token. The
     start page has a null page_token (the smallest page_no if several).
-    ``chain_pos`` is the number of steps from the start, found by pointer
-    jumping: each round doubles the distance every page's pointer spans, so
-    a chain of n pages needs about log2(n) rounds of key joins instead of n.
+    ``chain_pos`` is the least number of steps from the start. The steps
+    are doubled each round, so a chain of n pages takes about log2(n) rounds of
+    key joins; pages without that many steps ahead of them drop out.
     Returns key, page_no, chain_pos, consistent (chain_pos = page_no).
     """
-    from threadlens.operators.util import materialize
-
-    nodes = dedup_pages(pages, key).select(*key, "page_no", "page_token",
-                          F.col("response.nextPageToken").alias("next_token"))
-    start = (nodes.where(F.col("page_token").isNull())
-             .groupBy(*key).agg(F.min("page_no").alias("start_page")))
-    # Predecessor of each page: the page whose next token names its token.
-    # Should two pages name the same token, the lower page_no is kept.
-    preds = (nodes.where(F.col("next_token").isNotNull())
-             .groupBy(*key, F.col("next_token").alias("page_token"))
-             .agg(F.min("page_no").alias("anc")))
-    linked = (nodes.where(F.col("page_token").isNotNull())
-              .join(preds, key + ["page_token"], "inner")
-              .select(*key, "page_no", "anc", F.lit(1).alias("dist")))
-    # state: page -> (anc, dist) where anc is null once the pointer reaches a
-    # page without predecessor; 'root' is that page.
-    state = (nodes.select(*key, "page_no")
-             .join(linked, key + ["page_no"], "left")
-             .select(*key, "page_no", "anc",
-                     F.coalesce("dist", F.lit(0)).alias("dist"),
-                     F.when(F.col("anc").isNull(), F.col("page_no")).alias("root")))
-    max_pages = nodes.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, int(max_pages).bit_length() + 1)
-    for _ in range(rounds):
-        hop = state.select(*key, F.col("page_no").alias("anc"),
-                           F.col("anc").alias("anc2"), F.col("dist").alias("dist2"),
-                           F.col("root").alias("root2"))
-        state = (state.join(hop, key + ["anc"], "left")
-                 .select(*key, "page_no",
-                         F.col("anc2").alias("anc"),
-                         (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
-                         F.coalesce("root", "root2").alias("root")))
-        state = materialize(state)
-    result = (state.join(start, key, "left")
-              .select(*key, "page_no",
-                      F.when(F.col("anc").isNull() & (F.col("root") == F.col("start_page")),
-                             F.col("dist")).cast("int").alias("chain_pos")))
-    return result.withColumn(
+    page = key + ["page_no"]
+    nodes = materialize(dedup_pages(pages, key).select(
+        *page, "page_token", F.col("response.nextPageToken").alias("next_token")))
+    steps = materialize(
+        nodes.select(*page, F.col("next_token").alias("token"))
+        .join(nodes.select(*key, F.col("page_token").alias("token"), F.col("page_no").alias("to")),
+              key + ["token"])
+        .select(*page, "to").distinct())
+    found = materialize(nodes.where(F.col("page_token").isNull()).groupBy(*key)
+                        .agg(F.min("page_no").alias("page_no")).withColumn("chain_pos", F.lit(0)))
+    n_found, n_before, span = found.count(), 0, 1
+    while n_found > n_before:
+        ahead = found.join(steps, page).select(
+            *key, F.col("to").alias("page_no"), (F.col("chain_pos") + span).alias("chain_pos"))
+        found = materialize(found.union(ahead).groupBy(*page).agg(F.min("chain_pos").alias("chain_pos")))
+        n_found, n_before = found.count(), n_found
+        onward = steps.select(*key, F.col("page_no").alias("to"), F.col("to").alias("end"))
+        steps = materialize(steps.join(onward, key + ["to"])
+                            .select(*page, F.col("end").alias("to")).distinct())
+        span *= 2
+    return nodes.select(*page).join(found, page, "left").withColumn(
         "consistent", F.coalesce(F.col("chain_pos") == F.col("page_no"), F.lit(False)))

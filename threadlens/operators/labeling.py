@@ -105,8 +105,7 @@ def score(df: DataFrame, model: WeightModel, text_col: str) -> DataFrame:
     sums = joined.groupBy("_tid").agg(
         F.sum((F.col("_t") == F.lit(BIAS)).cast("long")).alias("_copies"),
         *[F.coalesce(F.sum(f"_s{i}"), F.lit(0)).alias(f"_s{i}") for i in range(n_slots)])
-    per_text = sums.select("_tid", *[(F.col(f"_s{i}") / F.col("_copies")).cast("long").alias(f"_s{i}")
-                                     for i in range(n_slots)])
+    per_text = sums.select("_tid", *[F.expr(f"_s{i} div _copies").alias(f"_s{i}") for i in range(n_slots)])
     return keyed.join(per_text, "_tid", "inner").drop("_tid")
 
 

@@ -10,11 +10,12 @@ from threadlens.functions.text import demojize
 from threadlens.operators import discovery as disc
 from threadlens.operators import ingest as ing
 from threadlens.operators import labeling as lab
+from threadlens.operators.chains import page_flags, reached_keys
 from threadlens.plans import discover as discover_jobs
 from threadlens.plans import ingest as ingest_jobs
 from threadlens.plans import label as label_jobs
 from threadlens.schemas import COMMENT_FIELDS
-from threadlens.sources.stores import write_json_lines, write_video_ids
+from threadlens.sources.stores import read_comment_store, read_id_lines, write_json_lines, write_video_ids
 from threadlens.sources.tables import Tables
 
 ITEM_OUT = ["crawl_id", "videoId", "page_no", "item_pos"]
@@ -54,7 +55,7 @@ def crawl_to_labels(spark: SparkSession, root: str, category: str = "News",
     """
     out_dir = out_dir or new_run_dir(spark, "crawl_to_labels")
     lists, ids, exam, kept, labelled = labelled_crawl(spark, root, category, topic_cap, video_cap)
-    write_video_ids(ids, f"{out_dir}/video_ids")
+    write_video_ids(ids, f"{out_dir}/video_ids", ids)
     kept.select("crawl_id", *COMMENT_FIELDS).write.partitionBy("crawl_id").parquet(f"{out_dir}/comments")
     ones = ids.withColumn("line_no", F.lit(0).cast("long"))
     report = ing.language_report(ing.examined_language_counts(exam.items, ones), ["crawl_id"])
@@ -119,3 +120,52 @@ def stage_totals(spark: SparkSession, root: str) -> DataFrame:
     results_row = to_label.unionByName(earlier).agg(F.sum("n").cast("long").alias("n")).select(
         F.lit("results_saved").alias("stage"), null_crawl, "n")
     return ids.unionByName(comments).unionByName(to_label_row).unionByName(results_row)
+
+
+def three_stage_run(spark: SparkSession, root: str, category: str = "News", topic_cap: int = 100,
+                    video_cap: int = 1000, out_dir: str | None = None) -> DataFrame:
+    """Discovery, ingest and labelling as three jobs, each reading the files of the one before.
+
+    Under ``out_dir``: the ID lists as text, the ingest's outputs, all stored comments
+    (``comments``) and the new results as JSON Lines. Returns earlier and new results.
+    """
+    out_dir = out_dir or new_run_dir(spark, "three_stage_run")
+    discover_jobs.discover_video_ids(spark, root, category, topic_cap, out_dir)
+    listed = Tables(spark, root, id_lines=read_id_lines(spark, f"{out_dir}/video_ids"))
+    write_json_lines(ingest_jobs.comment_append(spark, listed, video_cap, out_dir), f"{out_dir}/comments")
+    stored = Tables(spark, root, comment_store=read_comment_store(spark, f"{out_dir}/comments", "json"))
+    return label_jobs.label_comments(spark, stored, out_dir)
+
+
+def topic_yield(spark: SparkSession, root: str, category: str = "News",
+                topic_cap: int = 100, video_cap: int = 1000) -> DataFrame:
+    """What each search phrase brought per crawl, and the requests it cost.
+
+    Counts its videos and their English comments, those on no other phrase's list
+    (``own_``), and the search and comment pages fetched until the caps were reached.
+    """
+    t = Tables(spark, root)
+    lists, _, exam = crawl_examination(spark, root, category, topic_cap, video_cap)
+    # A page is fetched when fewer than video_cap English comments came before it.
+    per_video = exam.page_table.where(F.col("en_before") < video_cap).groupBy(*ing.THREAD_KEY).agg(
+        F.count("*").alias("pages"),
+        F.sum(F.least("en_in_page", F.lit(video_cap) - F.col("en_before"))).alias("english"))
+    own = F.count("*").over(Window.partitionBy(*ing.THREAD_KEY)) == 1
+    brought = (lists.withColumn("own", own).join(per_video, ing.THREAD_KEY, "left")
+               .groupBy(*disc.SEARCH_KEY)
+               .agg(F.sum("pages").alias("thread_requests"), F.count("*").alias("videos"),
+                    F.count_if("own").alias("own_videos"), F.sum("english").alias("comments"),
+                    F.sum(F.when(F.col("own"), F.col("english"))).alias("own_comments")))
+    chosen = disc.select_topics(t.topics, category)
+    full = (lists.where(F.col("rank") == topic_cap)
+            .join(disc.first_seen(disc.reached_hits(t.search_pages, chosen)), [*disc.SEARCH_KEY, "videoId"])
+            .select(*disc.SEARCH_KEY, F.col("first_page_no").alias("full_at")))
+    searched = (reached_keys(page_flags(t.search_pages, disc.SEARCH_KEY), disc.SEARCH_KEY)
+                .join(full, disc.SEARCH_KEY, "left")
+                .where(F.col("full_at").isNull() | (F.col("page_no") <= F.col("full_at")))
+                .groupBy(*disc.SEARCH_KEY).agg(F.count("*").alias("search_requests")))
+    phrases = F.array(*[F.lit(row["topic"]) for row in chosen.collect()]).cast("array<string>")
+    counts = ["search_requests", "thread_requests", "videos", "own_videos", "comments", "own_comments"]
+    return (t.search_pages.select("crawl_id").distinct().withColumn("topic", F.explode(phrases))
+            .join(searched, disc.SEARCH_KEY, "left").join(brought, disc.SEARCH_KEY, "left")
+            .fillna(0, counts).select(*disc.SEARCH_KEY, *counts))

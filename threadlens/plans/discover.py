@@ -118,7 +118,7 @@ def discover_video_ids(spark: SparkSession, root: str, category: str = DEFAULT_C
     """
     out_dir = out_dir or new_run_dir(spark, "discover_video_ids")
     ids = discovered(spark, root, category, cap)
-    write_video_ids(ids, f"{out_dir}/video_ids")
+    write_video_ids(ids, f"{out_dir}/video_ids", Tables(spark, root).search_pages.select("crawl_id"))
     saved = read_video_ids(spark, f"{out_dir}/video_ids")
     counts = saved.groupBy("crawl_id").count().orderBy("crawl_id")
     counts.write.mode("overwrite").parquet(f"{out_dir}/ids_saved")
@@ -132,7 +132,7 @@ VIDEO_ID_SINK_SQL = f"SELECT DISTINCT crawl_id, videoId FROM ({NEWS_TOPIC_LISTS_
 def video_id_sink(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write each crawl's discovered IDs as its own text folder and read them back."""
     out_dir = out_dir or new_run_dir(spark, "video_id_sink")
-    write_video_ids(discovered(spark, root), out_dir)
+    write_video_ids(discovered(spark, root), out_dir, Tables(spark, root).search_pages.select("crawl_id"))
     return read_video_ids(spark, out_dir)
 
 

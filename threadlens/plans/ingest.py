@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from threadlens.operators.language import (clean_code, detect_language, fit_lang
                                            save_language_model)
 from threadlens.operators.stores import append_rows
 from threadlens.operators.util import materialize, prefix_sum
-from threadlens.schemas import COMMENT_FIELDS
+from threadlens.schemas import COMMENT_FIELDS, COMMENTS
 from threadlens.sources.pages import thread_items
-from threadlens.sources.tables import Tables
+from threadlens.sources.tables import Tables, content_key
 from threadlens.plans.landed_sql import (
     TOKEN_CHAIN_ORDER_SQL, ERROR_REASON_SQL, ID_LINES_SQL, REACHED_THREAD_ITEMS_SQL, THREAD_REACHED_SQL,
     TS_PLAIN_PATTERN, TS_ZONED_PATTERN)
@@ -35,11 +36,11 @@ _FITTED: dict[tuple, object] = {}
 def language_model(spark: SparkSession, root: str):
     """Language model fitted on the folder's labelled samples.
 
-    The fit depends only on the sample files, so within one application it
-    is done once per set of input files and reused by later jobs.
+    The fit depends only on the samples, so within one application it is done
+    once and reused by later jobs, until the files change.
     """
     samples = Tables(spark, root).lang_samples
-    key = (spark.sparkContext.applicationId, tuple(sorted(samples.inputFiles())))
+    key = content_key(samples)
     if key not in _FITTED:
         model = fit_language_model(samples)
         model.weights = materialize(model.weights)
@@ -219,6 +220,27 @@ def language_id_eval(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("accuracy", F.col("n_correct") / F.col("n_test")))
 
 
+def english_filter_short_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How well labelled texts of one, two, and three or more words are told apart.
+
+    Every sample is judged once, by a model fitted on the other four fifths
+    (``sample_id`` mod 5). Per number of words and labelled language: samples,
+    those judged English, and those judged as labelled.
+    """
+    samples = Tables(spark, root).lang_samples.select(
+        "sample_id", clean_code(F.col("lang")).alias("label"), F.coalesce("text", F.lit("")).alias("text")).where(
+        F.col("label").isNotNull())
+    fifth = F.pmod(F.col("sample_id"), F.lit(5))
+    judged = [detect_language(samples.where(fifth == i),
+                              fit_language_model(samples.where(fifth != i).withColumnRenamed("label", "lang")),
+                              "text", ["sample_id"], "judged") for i in range(5)]
+    n_words = F.regexp_count("text", F.lit(r"[\p{L}\p{M}]+"))
+    return (reduce(DataFrame.unionByName, judged)
+            .groupBy(F.least(n_words, F.lit(3)).alias("words"), F.col("label").alias("lang"))
+            .agg(F.count("*").alias("n"), F.count_if(F.col("judged") == "en").alias("n_english"),
+                 F.count_if(F.col("judged") == F.col("label")).alias("n_correct")))
+
+
 def language_counts(spark: SparkSession, root: str) -> DataFrame:
     """Census of detected languages over every text item of reached pages, per crawl."""
     t = Tables(spark, root)
@@ -377,6 +399,53 @@ def comment_append(spark: SparkSession, root: str, cap: int = CAP,
     return append_rows(Tables(spark, root).comment_store, new.select(*COMMENT_FIELDS))
 
 
+def comment_store_merge(spark: SparkSession, root: str, cap: int = CAP,
+                        out_dir: str | None = None) -> DataFrame:
+    """The comment store with this ingest merged in: one row per comment, as fetched last.
+
+    A comment is told by its video, channel, time and text. Its author and counts
+    come from the page fetched last; stored rows are older than any page. The merged
+    store is written to a new folder and read back.
+    """
+    out_dir = out_dir or new_run_dir(spark, "comment_store_merge")
+    t = Tables(spark, root)
+    _, exam = examination(spark, root, cap)
+    fetched = t.thread_pages.groupBy(*ing.PAGE_KEY).agg(F.min("fetched_at").alias("fetched_at"))
+    new = exam.items.where("kept").join(fetched, ing.PAGE_KEY).select(*COMMENT_FIELDS, "fetched_at")
+    rows = t.comment_store.withColumn("fetched_at", F.lit(None).cast("timestamp")).unionByName(new)
+    counts = [F.coalesce(n, F.lit(0).cast("long")).alias(n) for n in ("likeCount", "replyCount")]
+    merged = (rows.groupBy("videoId", "comment", "authorChannelId", "publishedAt")
+              .agg(F.max(F.struct("fetched_at", *counts, "author")).alias("latest"))
+              .select("*", "latest.author", "latest.likeCount", "latest.replyCount").select(*COMMENT_FIELDS))
+    merged.write.parquet(f"{out_dir}/comment_store")
+    return spark.read.schema(COMMENTS).parquet(f"{out_dir}/comment_store")
+
+
+def refetch_plan(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
+    """Listed videos that no crawl fetched to the end, with the page and token to go on from.
+
+    A fetch is finished by a last page without a next token or by ``cap`` English
+    comments. Of several broken fetches the one that came furthest counts.
+    """
+    lines, exam = examination(spark, root, cap)
+    last = exam.page_table.where(F.col("ends").isNotNull())
+    failed = F.coalesce(F.col("ends") == "error", F.lit(False))
+    chains = ing.listed_videos(lines).join(last, ing.THREAD_KEY, "left").select(
+        *ing.THREAD_KEY,
+        F.coalesce((F.col("ends") == "no_token") | (F.col("en_before") + F.col("en_in_page") >= cap),
+                   F.lit(False)).alias("finished"),
+        F.when(failed, F.col("page_no")).otherwise(F.coalesce(F.col("page_no") + 1, F.lit(0))).alias("next_page"),
+        F.when(failed, "error").otherwise("missing").alias("ends"), F.when(failed, F.col("reason")).alias("reason"))
+    broken = (chains.groupBy("videoId")
+              .agg(F.max("finished").alias("finished"),
+                   F.max(F.struct("next_page", "crawl_id", "ends", "reason")).alias("at"))
+              .where(~F.col("finished")).select("videoId", "at.*"))
+    tokens = exam.reached.select(*ing.THREAD_KEY, (F.col("page_no") + 1).alias("next_page"),
+                                 F.col("response.nextPageToken").alias("page_token"))
+    return broken.join(tokens, [*ing.THREAD_KEY, "next_page"], "left").select(
+        "videoId", "crawl_id", "next_page", "page_token", "ends", "reason")
+
+
 # ---- the shared-documents smoke slice ---------------------------------------
 
 

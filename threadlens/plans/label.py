@@ -11,10 +11,10 @@ from threadlens.operators import labeling as lab
 from threadlens.operators.stores import append_rows, dedup_store, split_valid
 from threadlens.operators.util import broadcast_if_small, materialize
 from threadlens.plans.ingest import write_stage_count
-from threadlens.schemas import COMMENTS, RESULT_FIELDS, RESULTS
+from threadlens.schemas import COMMENT_FIELDS, COMMENTS, RESULT_FIELDS, RESULTS
 from threadlens.sources.stores import (read_comment_store, read_json_store, read_result_store,
                                        write_json_lines)
-from threadlens.sources.tables import Tables, table_path
+from threadlens.sources.tables import Tables, content_key, table_path
 
 
 _MODELS: dict[tuple, lab.WeightModel] = {}
@@ -24,8 +24,7 @@ def weight_model(spark: SparkSession, root: str) -> lab.WeightModel:
     """The pivoted weight model of the folder, built once per application and input files."""
     t = Tables(spark, root)
     weights, names = t.model_weights, t.class_names
-    key = (spark.sparkContext.applicationId,
-           tuple(sorted(weights.inputFiles())), tuple(sorted(names.inputFiles())))
+    key = content_key(weights, names)
     if key not in _MODELS:
         model = lab.weight_model(weights, names)
         model.table = broadcast_if_small(materialize(model.table))
@@ -309,6 +308,20 @@ def result_append(spark: SparkSession, root: str, resume: bool = False,
     return label_comments(spark, root, out_dir)
 
 
+def comments_with_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored comment with the labels earlier results hold for its text.
+
+    Each label is the most frequent one (ties: the lowest) among the results of the
+    emoji-normalized text; ``n_results`` is their number.
+    """
+    t = Tables(spark, root)
+    known = (t.label_results.where(F.col("comment").isNotNull()).groupBy(F.col("comment").alias("_text"))
+             .agg(*[F.mode(task, True).alias(task) for task in lab.TASKS], F.count("*").alias("n_results")))
+    texts = demojize(t.comment_store, "comment", t.emoji_names, "_text")
+    return texts.join(known, "_text", "left").fillna(0, ["n_results"]).select(
+        *COMMENT_FIELDS, *lab.TASKS, "n_results")
+
+
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How often each label value (null included) occurs per task after labelling."""
     results = append_rows(Tables(spark, root).label_results, new_results(spark, root))

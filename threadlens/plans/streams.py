@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadlens.plans.ingest import language_model
 from threadlens.plans.label import weight_model
 from threadlens.schemas import RESULT_FIELDS
-from threadlens.sources.stores import read_video_ids
+from threadlens.sources.stores import read_result_store, read_video_ids
 from threadlens.sources.tables import Tables
 from threadlens.streaming import incremental as inc
 
@@ -42,3 +42,10 @@ def incremental_label_stream(spark: SparkSession, root: str, landing: str, out_d
     inc.label_stream(spark, landing, weight_model(spark, root), Tables(spark, root).emoji_names,
                      out_dir)
     return spark.read.parquet(f"{out_dir}/results").select(*RESULT_FIELDS)
+
+
+def label_stream_resume(spark: SparkSession, root: str, landing: str, out_dir: str) -> DataFrame:
+    """Stream stored comments from ``landing``, labelling only texts without a result; all results."""
+    t = Tables(spark, root)
+    inc.label_new_texts_stream(spark, landing, weight_model(spark, root), t.emoji_names, t.label_results, out_dir)
+    return t.label_results.union(read_result_store(spark, f"{out_dir}/results").select(*RESULT_FIELDS))

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from threadlens.functions.text import strip_ws
+from threadlens.operators.util import materialize
 from threadlens.schemas import COMMENTS, RESULTS
 
 log = logging.getLogger(__name__)
@@ -104,16 +105,20 @@ def read_video_id_text(spark: SparkSession, path: str) -> DataFrame:
     return ids.where(F.col("videoId") != "")
 
 
-def write_video_ids(ids: DataFrame, path: str) -> None:
+def write_video_ids(ids: DataFrame, path: str, crawls: DataFrame) -> None:
     """Write (crawl_id, videoId) as one text folder per crawl, one ID per line.
 
-    Each crawl's folder is replaced as a whole (dynamic partition overwrite),
-    other crawls' folders are left alone.
+    The lists of all ``crawls`` (crawl_id) are replaced as a whole, with an empty
+    one where a crawl no longer finds any; other crawls' lists are left alone.
     """
     spark = ids.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (ids.select("crawl_id", "videoId").repartition("crawl_id")
-     .write.mode("overwrite").partitionBy("crawl_id").text(path))
+    ids = materialize(ids.select("crawl_id", "videoId"))
+    ids.repartition("crawl_id").write.mode("overwrite").partitionBy("crawl_id").text(path)
+    emptied = (read_video_ids(spark, path).select("crawl_id").distinct()
+               .join(crawls, "crawl_id", "left_semi").join(ids, "crawl_id", "left_anti"))
+    for row in emptied.collect():
+        ids.limit(0).select("videoId").write.mode("overwrite").text(f"{path}/crawl_id={row['crawl_id']}")
 
 
 def read_video_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -123,3 +128,9 @@ def read_video_ids(spark: SparkSession, path: str) -> DataFrame:
         df = df.withColumn("crawl_id", F.lit(None))
     return df.select(F.col("crawl_id").cast("long").alias("crawl_id"),
                      F.col("value").alias("videoId"))
+
+
+def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same lists as the ``id_lines`` an ingest reads, every line with its own number."""
+    return read_video_ids(spark, path).select(
+        "crawl_id", F.monotonically_increasing_id().alias("line_no"), F.col("videoId").alias("line"))

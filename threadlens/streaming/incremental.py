@@ -13,8 +13,8 @@ Landed pages arrive as files in a landing folder. Each micro-batch
 The stream's checkpoint records which files were taken. A restart replays at
 most the unfinished batch, and the steps above make that replay harmless, so
 the final tables neither lose nor repeat a crawl's rows. ``availableNow``
-processes whatever has landed and stops; the same code runs continuously
-with a processing-time trigger.
+processes whatever has landed and stops. All landed files make one batch unless
+``files_per_trigger`` bounds it, so a crawl of many files is computed once.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from threadlens.config import apply_job_conf
+from threadlens.functions.text import demojize
 from threadlens.operators import discovery as disc
 from threadlens.operators import ingest as ing
 from threadlens.operators.language import LanguageModel
-from threadlens.operators.labeling import WeightModel
+from threadlens.operators.labeling import WeightModel, label_columns, score
 from threadlens.schemas import COMMENTS, SEARCH_PAGES, THREAD_PAGES
-from threadlens.sources.stores import write_video_ids
+from threadlens.sources.stores import read_result_store, write_video_ids
 
 
 def _run(spark: SparkSession, source: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -61,7 +62,7 @@ def _stage(batch: DataFrame, out_dir: str, batch_id: int, schema: StructType) ->
     spark = batch.sparkSession
     cols = [f.name for f in schema.fields]
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (batch.select(*cols).withColumn("batch", F.lit(batch_id)).repartition("crawl_id")
+    (batch.select(*cols).withColumn("batch", F.lit(batch_id)).hint("rebalance", "crawl_id")
      .write.mode("overwrite").partitionBy("crawl_id", "batch").parquet(f"{out_dir}/_landed"))
     # The crawl ids of one micro-batch: a handful of values, used for pruning.
     crawls = [r[0] for r in batch.select("crawl_id").distinct().collect()]
@@ -77,7 +78,7 @@ def _replace_crawls(df: DataFrame, path: str) -> None:
 
 def ingest_stream(spark: SparkSession, landing: str, id_lines: DataFrame,
                   model: LanguageModel, out_dir: str, cap: int = ing.DEFAULT_CAP,
-                  files_per_trigger: int | None = 1) -> None:
+                  files_per_trigger: int | None = None) -> None:
     """Thread pages -> per-crawl kept comments (``comments``) and language reports (``report``)."""
     lines = ing.listed_lines(id_lines)
 
@@ -95,7 +96,7 @@ def ingest_stream(spark: SparkSession, landing: str, id_lines: DataFrame,
 
 
 def language_counts_stream(spark: SparkSession, landing: str, model: LanguageModel,
-                           out_dir: str, files_per_trigger: int | None = 1) -> None:
+                           out_dir: str, files_per_trigger: int | None = None) -> None:
     """Thread pages -> running per-crawl language counts of reached items (``counts``)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -110,20 +111,20 @@ def language_counts_stream(spark: SparkSession, landing: str, model: LanguageMod
 
 def discover_stream(spark: SparkSession, landing: str, topics: DataFrame, out_dir: str,
                     category: str = "News", cap: int = 100,
-                    files_per_trigger: int | None = 1) -> None:
+                    files_per_trigger: int | None = None) -> None:
     """Search pages -> one ID text folder per crawl under ``video_ids``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = _stage(batch, out_dir, batch_id, SEARCH_PAGES)
         ids = disc.discovered_ids(disc.topic_lists(pages, topics, category, cap))
-        write_video_ids(ids, f"{out_dir}/video_ids")
+        write_video_ids(ids, f"{out_dir}/video_ids", pages.select("crawl_id"))
 
     _run(spark, _stream(spark, SEARCH_PAGES, landing, files_per_trigger), handle,
          f"{out_dir}/_checkpoint")
 
 
 def label_stream(spark: SparkSession, landing: str, model: WeightModel, emoji_names: DataFrame,
-                 out_dir: str, files_per_trigger: int | None = 1) -> None:
+                 out_dir: str, files_per_trigger: int | None = None) -> None:
     """Stored comments -> labelled results, one folder per micro-batch under ``results``.
 
     A batch's folder is overwritten as a whole, so replaying a batch after a
@@ -138,3 +139,22 @@ def label_stream(spark: SparkSession, landing: str, model: WeightModel, emoji_na
 
     _run(spark, _stream(spark, COMMENTS, landing, files_per_trigger), handle,
          f"{out_dir}/_checkpoint")
+
+
+def label_new_texts_stream(spark: SparkSession, landing: str, model: WeightModel, emoji_names: DataFrame,
+                           earlier: DataFrame, out_dir: str, files_per_trigger: int | None = None) -> None:
+    """Stored comments -> one result per text that has none yet, appended to ``results``.
+
+    Texts in ``earlier`` results or in ``results`` itself are skipped. That also
+    holds for a batch replayed after a stop, and for a stream that lost its
+    checkpoint: what was written is found in the store, and nothing repeats.
+    """
+    path = f"{out_dir}/results"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        texts = demojize(batch.where(F.col("comment").isNotNull()).select("comment"), "comment", emoji_names)
+        done = earlier.select("comment").union(read_result_store(spark, path).select("comment"))
+        new = score(texts.distinct().join(done, "comment", "left_anti"), model, "comment")
+        new.select("comment", *label_columns(model)).write.mode("append").parquet(path)
+
+    _run(spark, _stream(spark, COMMENTS, landing, files_per_trigger), handle, f"{out_dir}/_checkpoint")
