@@ -23,6 +23,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     A later stage that loses an executor rereads the files instead of
     computing ``df`` again, and every use of the result sees the same rows.
+
+    Sums to be joined back by their key are written too: Spark splits a very
+    common key over tasks only if both sides of the join come straight from a
+    shuffle, which an aggregation in between prevents.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

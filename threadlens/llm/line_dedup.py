@@ -123,8 +123,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_bits: int =
                 names=["doc_id", "row", "line", "digest"])
 
     found = checkpointed(keyed.mapInArrow(suspects, "doc_id long, row long, line int, digest binary"))
-    shared = (found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where(F.col("first") < F.col("last")).drop("last"))
+    shared = checkpointed(found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                          .where(F.col("first") < F.col("last")).drop("last"))
     return (found.join(shared, "digest").where(F.col("doc_id") > F.col("first"))
             .groupBy("doc_id", "row").agg(F.collect_set("line").alias("dropped")))
 
