@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.scores import argmax, entailment_prob, softmax
 from threadlens.functions.text import tokens
+from threadlens.operators.util import materialize
 
 # The zero-shot candidate themes, in index (and tie-break) order.
 THEMES = ["Gaming", "Music", "Movies", "TV Shows", "Education", "Technology", "DIY", "Art",
@@ -94,7 +95,9 @@ def score(df: DataFrame, model: WeightModel, text_col: str) -> DataFrame:
     row contributes exactly one bias marker, so the number of rows sharing a
     text is counted in the same aggregation and divides the (integer) sums:
     repeated texts are scored once without a separate distinct step. The
-    per-text sums are then joined back to the rows on the key.
+    per-text sums are written and then joined back to the rows on the key:
+    Spark splits the rows of a very common text over tasks only if both sides
+    of the join come straight from a shuffle.
     """
     keyed = df.withColumn("_tid", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     toks = F.concat(F.array(F.lit(BIAS)), F.coalesce(tokens(F.col(text_col)), F.array()))
@@ -105,7 +108,8 @@ def score(df: DataFrame, model: WeightModel, text_col: str) -> DataFrame:
     sums = joined.groupBy("_tid").agg(
         F.sum((F.col("_t") == F.lit(BIAS)).cast("long")).alias("_copies"),
         *[F.coalesce(F.sum(f"_s{i}"), F.lit(0)).alias(f"_s{i}") for i in range(n_slots)])
-    per_text = sums.select("_tid", *[F.expr(f"_s{i} div _copies").alias(f"_s{i}") for i in range(n_slots)])
+    per_text = materialize(
+        sums.select("_tid", *[F.expr(f"_s{i} div _copies").alias(f"_s{i}") for i in range(n_slots)]))
     return keyed.join(per_text, "_tid", "inner").drop("_tid")
 
 

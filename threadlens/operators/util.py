@@ -3,22 +3,34 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.config import ensure_checkpoint_dir
 
-# A side is broadcast only after it was counted and found at most this long.
-BROADCAST_MAX_ROWS = 2_000_000
+# A side is broadcast only after it was measured and found at most this large.
+BROADCAST_MAX_BYTES = 256 << 20
+# Bytes a row takes in a broadcast hash table besides its columns.
+ROW_OVERHEAD = 32
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only for a side whose row count is checked to be small.
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row in memory: eight a column, and the length of its strings.
+
+    ``df`` has only numbers, strings, times and booleans.
+    """
+    texts = [F.coalesce(F.octet_length(f"`{name}`"), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    return sum(texts, F.lit(ROW_OVERHEAD + 8 * len(df.columns))).cast("long")
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only for a side whose size in memory is checked to be small.
 
     Larger sides are left to the planner, which shuffles both sides (and
     adaptive execution may still broadcast once run-time sizes are known).
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.sum(row_bytes(df))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
