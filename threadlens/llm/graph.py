@@ -45,10 +45,10 @@ def components(links: DataFrame) -> DataFrame:
                     .union(edges.select("b", "b")).distinct())
         state = new_state
         both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        larger = (both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                  .where("a != b").distinct())
-        low = larger.groupBy("a").agg(F.min("b").alias("low"))
+        low = checkpointed(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")))
+        larger = checkpointed(both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                              .where("a != b").distinct())
+        low = checkpointed(larger.groupBy("a").agg(F.min("b").alias("low")))
         smaller = larger.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = checkpointed(smaller.select("e.a", "e.b").where("a != b").distinct())

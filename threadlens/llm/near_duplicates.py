@@ -117,8 +117,8 @@ def _tiled(members: DataFrame, group: str, tile: int) -> DataFrame:
     Adds ``tile_a``, ``tile_b`` and ``part``. A group of up to ``tile`` members is one
     tile; a larger one is dealt into parts by hash, and every two parts meet in a tile.
     """
-    parts = members.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1").select(
-        group, F.ceil(F.col("_n") / tile).cast("int").alias("_parts"))
+    parts = checkpointed(members.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1").select(
+        group, F.ceil(F.col("_n") / tile).cast("int").alias("_parts")))
     own = F.pmod(F.xxhash64("node"), F.col("_parts")).cast("int")
     return (members.join(parts, group).withColumn("part", own)
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
