@@ -26,6 +26,45 @@ def test_notices_with_their_differences(spark):
     assert found[1, 1].differences == [] and sorted(found[2, 0].differences) == ["+this", "-the"]
 
 
+# The usual layout of two licence texts; the holders are made up.
+MIT_FILE = """MIT License
+
+Copyright (c) 2020 Ann Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY."""
+BSD_FILE = """Copyright (c) 2020, Bob Example
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+
+
+def test_usual_licence_files(spark):
+    docs = spark.createDataFrame([(1, MIT_FILE), (2, BSD_FILE), (3, " ".join(BSD_FILE.split())),
+                                  (4, f"{MIT_FILE}\n\n{BSD_FILE}\n{MIT_FILE}")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.first_line, r.last_line, r.license, len(r.differences))
+                   for r in licenses.license_notices(docs).collect())
+    assert found == [(1, 4, 12, "MIT text", 0), (2, 2, 6, "BSD text", 0), (3, 0, 0, "BSD text", 0),
+                     (4, 4, 12, "MIT text", 0), (4, 19, 23, "BSD text", 0), (4, 32, 40, "MIT text", 0)]
+
+
 def test_every_license_line_is_found(spark, sf001):
     docs = table(spark, sf001, "documents")
     lines = sum(line in licenses.TEMPLATES.values() for r in docs.collect() for line in (r.text or "").split("\n"))

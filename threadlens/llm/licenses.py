@@ -1,15 +1,16 @@
 """Find licence notices by how much a known text helps to compress them.
 
-Lines that share wording with a template are candidates; neighbouring ones
-form a block. A block is compressed with each template as a raw dictionary,
-and templates are ranked by the bytes that saves. The best ones are then
-compared word by word, and the one with the fewest differences is confirmed if
-the block holds most of it.
+Word runs shared with a template mark the stretches of a text worth reading,
+over line breaks, blank lines and list numbers. A stretch is compared word by
+word with the templates whose words it holds. Of those it confirms, the one
+that helps most to compress it, as a raw dictionary, is a notice; the text
+before and after that notice is searched again until nothing is left.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.arrays import chunks, mix, span_hashes, words
+from threadlens.llm.arrays import chunks, mix, span_hashes, utf8, words
 from threadlens.llm.common import small_batches, table
 
 # Public wording of common licence notices.
@@ -54,12 +55,16 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY text": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
 }
-SHARED_WORDS = 3  # consecutive words of a template that make a line a candidate
-FINALISTS = 4
-CONFIRMED = 0.85  # part of a template's words a block must hold in order
+SHARED_WORDS = 3  # consecutive words of a template that make a place worth reading
+MARGIN = 12  # words read around such places, within their line; twice as many may lie between two of one stretch
+CONFIRMED = 0.85  # part of a template's words a notice must hold in order
+# A long stretch is read in overlapping parts; a notice begins and ends within OVERLAP words.
+PART, OVERLAP = 640, 160
 # A number or a short all-capital word tells versions and variants apart.
 TELLING = re.compile(r"\d+|[A-Z]{2,3}")
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+# The number of a list item, at the start of a line or sentence.
+ITEM = re.compile(r"(?:^|[.:;]\s)[^\w\n]*(\d+)[.)](?=\s)", re.MULTILINE)
 
 FOUND = "first_line int, last_line int, license string, saved_bytes int, differences array<string>"
 
@@ -74,53 +79,120 @@ def _compressors() -> dict:
     return {None: zstd.ZstdCompressor(level=9)} | {n: zstd.ZstdCompressor(level=9, dict_data=d) for n, d in raw.items()}
 
 
-def wording_differences(template: str, block: str) -> tuple[float, list[str]]:
-    """Share of the template's words the block holds in order, and what differs in between.
+def wording_differences(template: str, words: list[str], items: frozenset[int] = frozenset()
+                        ) -> tuple[float, list[str], int, int]:
+    """How the passage of ``words`` most like the template differs from it.
 
-    Differences read "-word" for a word of the template that is missing and
-    "+word" for one the block adds between matching words.
+    Returns the share of the template's words the passage holds in order, the
+    differences, and the passage's first word and end. Differences read "-word"
+    for a word of the template that is missing and "+word" for one the passage
+    adds between matching words; added words whose places are in ``items`` don't count.
     """
-    wanted, own = WORD.findall(template), WORD.findall(block)
-    lower = lambda words: [w.lower() for w in words]
-    match = SequenceMatcher(None, lower(wanted), lower(own), autojunk=False)
-    spans = [m for m in match.get_matching_blocks() if m.size]
+    wanted = WORD.findall(template)
+    lower = lambda part: [w.lower() for w in part]
+    match = SequenceMatcher(None, lower(wanted), lower(words), autojunk=False)
+    core = match.find_longest_match()
+    # Only words near the longest match, so that a second copy of the text stays out.
+    low = max(0, core.b - core.a - 2 * MARGIN)
+    match.set_seq2(lower(words[low:core.b - core.a + len(wanted) + 2 * MARGIN]))
+    spans = [(m.a, low + m.b, m.size) for m in match.get_matching_blocks() if m.size]
+    # A match at either end that costs more added words than it holds belongs to other text.
+    while len(spans) > 1 and spans[0][2] < spans[1][1] - spans[0][1] - spans[0][2]:
+        del spans[0]
+    while len(spans) > 1 and spans[-1][2] < spans[-1][1] - spans[-2][1] - spans[-2][2]:
+        del spans[-1]
     if not spans:
-        return 0.0, [f"-{w}" for w in wanted]
-    low, high = spans[0].b, spans[-1].b + spans[-1].size
-    out = []
-    for kind, a, b, c, d in match.get_opcodes():
-        if kind != "equal":
-            out += [f"-{w}" for w in wanted[a:b]] + [f"+{w}" for w in own[max(c, low):min(d, high)]]
-    return sum(m.size for m in spans) / len(wanted), out
-
-
-@lru_cache(maxsize=4096)
-def identify(block: str) -> tuple[str, int, tuple[str, ...]] | None:
-    """The licence a block names: template, bytes saved by it and wording differences; None if none is confirmed."""
-    tools, data = _compressors(), block.encode()
-    plain = len(tools[None].compress(data))
-    saved = sorted(((plain - len(tools[name].compress(data)), name) for name in TEMPLATES), reverse=True)[:FINALISTS]
-    compared = []
-    for size, name in saved:
-        share, differences = wording_differences(TEMPLATES[name], block)
-        if size > 0 and share >= CONFIRMED and not any(TELLING.fullmatch(d[1:]) for d in differences):
-            compared.append((len(differences), -len(TEMPLATES[name]), name, size, differences))
-    if not compared:
+        return 0.0, [f"-{w}" for w in wanted], 0, 0
+    out, a, b = [], 0, spans[0][1]
+    for i, j, size in [*spans, (len(wanted), spans[-1][1] + spans[-1][2], 0)]:
+        out += [f"-{w}" for w in wanted[a:i]] + [f"+{words[k]}" for k in range(b, j) if k not in items]
+        a, b = i + size, j + size
+    return sum(n for *_, n in spans) / len(wanted), out, spans[0][1], b
+
+
+def identify(text: str, words: list[str], items: frozenset[int]) -> tuple[int, int, str, int, tuple[str, ...]] | None:
+    """The notice that helps most to compress ``text``: first word, end, template, bytes saved and differences."""
+    tools, data, own = _compressors(), text.encode(), {w.lower() for w in words}
+    found, plain = [], 0
+    for name, template in TEMPLATES.items():
+        wanted = WORD.findall(template)
+        if sum(w.lower() in own for w in wanted) < CONFIRMED * len(wanted):
+            continue
+        share, differences, first, end = wording_differences(template, words, items)
+        if share >= CONFIRMED and not any(TELLING.fullmatch(d[1:]) for d in differences):
+            plain = plain or len(tools[None].compress(data))
+            found.append((plain - len(tools[name].compress(data)), len(template), name, first, end, differences))
+    if not found:
         return None
-    _, _, name, size, differences = min(compared)
-    return name, size, tuple(differences)
+    saved, _, name, first, end, differences = max(found)
+    return first, end, name, saved, tuple(differences)
 
 
-def _phrases(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each run of ``SHARED_WORDS`` words, and the text it lies in."""
+@lru_cache(maxsize=4096)
+def notices(stretch: str) -> tuple[tuple[int, int, str, int, tuple[str, ...]], ...]:
+    """All notices in a stretch of text: first and last line, template, bytes saved and differences."""
+    spots = [m.span() for m in WORD.finditer(stretch)]
+    words = [stretch[a:b] for a, b in spots]
+    numbers = {m.start(1) for m in ITEM.finditer(stretch)}
+    items = [k for k, (a, _) in enumerate(spots) if a in numbers]
+    found, begin = [], 0
+    while begin < len(words):
+        stop = min(begin + PART, len(words))
+        # What begins in the overlap is left to the next part, which holds it whole.
+        limit = stop if stop == len(words) else stop - OVERLAP
+        todo, after = [(begin, stop)], limit
+        while todo:
+            low, high = todo.pop()
+            if low >= min(high, limit):
+                continue
+            inside = frozenset(k - low for k in items[bisect_left(items, low):bisect_left(items, high)])
+            best = identify(stretch[spots[low][0]:spots[high - 1][1]], words[low:high], inside)
+            if best:
+                first, end, *notice = best
+                if low + first < limit:
+                    found.append((low + first, low + end, *notice))
+                    after = max(after, low + end)
+                todo += [(low, low + first), (low + end, high)]
+        begin = after
+    lines = np.cumsum([0] + [stretch.count("\n", a, b) for (a, _), (b, _) in zip(spots, spots[1:])])
+    return tuple((int(lines[a]), int(lines[b - 1]), *notice) for a, b, *notice in sorted(found))
+
+
+def _phrases(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first word of each run of ``SHARED_WORDS`` words, then the words' starts, ends and texts."""
     data, starts, ends, firsts = words(column)
     hashes = span_hashes(data, starts, ends)
     owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
     mixed = np.zeros(max(0, len(hashes) - SHARED_WORDS + 1), np.uint64)
     for k in range(SHARED_WORDS):
         mixed = mix(mixed + hashes[k:k + len(mixed)])
-    whole = owner[:len(mixed)] == owner[len(owner) - len(mixed):]
-    return mixed[whole], owner[:len(mixed)][whole]
+    whole = np.flatnonzero(owner[:len(mixed)] == owner[len(owner) - len(mixed):])
+    return mixed[whole], whole, starts, ends, owner
+
+
+def _stretches(column: pa.Array, known: np.ndarray) -> Iterator[tuple[int, int, str]]:
+    """Stretches of text around phrases in ``known``: number of the text, first line, and the stretch."""
+    phrases, first, starts, ends, owner = _phrases(column)
+    hits = first[np.isin(phrases, known)]
+    if not len(hits):
+        return
+    data, offsets = utf8(column)
+    apart = (np.diff(hits) > SHARED_WORDS + 2 * MARGIN) | (np.diff(owner[hits]) > 0)
+    text = -1
+    for run in np.split(hits, np.flatnonzero(apart) + 1):
+        if owner[run[0]] != text:
+            text, line, counted = owner[run[0]], 0, 0
+            at, raw = offsets[text], data[offsets[text]:offsets[text + 1]].tobytes()
+        joined = lambda k: owner[k] == owner[k + 1] == text and b"\n" not in raw[ends[k] - at:starts[k + 1] - at]
+        low, high = run[0], run[-1] + SHARED_WORDS - 1
+        first, last = max(0, low - MARGIN), min(len(owner) - 1, high + MARGIN)
+        while low > first and joined(low - 1):
+            low -= 1
+        while high < last and joined(high):
+            high += 1
+        begin, end = starts[low] - at, ends[high] - at
+        line, counted = line + raw.count(b"\n", counted, begin), begin
+        yield int(text), line, raw[begin:end].decode()
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
@@ -136,17 +208,9 @@ def license_notices(docs: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (c for b in batches for c in chunks(b)):
-            rows = []
-            phrases, owner = _phrases(batch.column("text"))
-            for i in np.unique(owner[np.isin(phrases, known)]):
-                lines = batch.column("text")[i].as_py().split("\n")
-                found, line = _phrases(pa.array(lines))
-                hits = np.unique(line[np.isin(found, known)])
-                for run in np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1) if len(hits) else []:
-                    # Lines may each be a notice, or one notice may be wrapped over them.
-                    spans = [(k, k, n) for k in run if (n := identify(lines[k]))] or [
-                        (run[0], run[-1], n) for n in [identify("\n".join(lines[run[0]:run[-1] + 1]))] if n]
-                    rows += [(batch.column("doc_id")[i].as_py(), int(a), int(b), *n) for a, b, n in spans]
+            rows = [(batch.column("doc_id")[i].as_py(), line + a, line + b, *notice)
+                    for i, line, stretch in _stretches(batch.column("text"), known)
+                    for a, b, *notice in notices(stretch)]
             if rows:
                 types = pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.int32(), pa.list_(pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[
