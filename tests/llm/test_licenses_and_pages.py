@@ -65,6 +65,19 @@ def test_usual_licence_files(spark):
                      (4, 4, 12, "MIT text", 0), (4, 19, 23, "BSD text", 0), (4, 32, 40, "MIT text", 0)]
 
 
+def test_notices_next_to_each_other(spark):
+    gpl = licenses.TEMPLATES["GPL notice"]
+    short = ["Licensed under CC BY 4.0.", "Released under the MIT License.", "Licensed under CC BY-SA 4.0."]
+    docs = spark.createDataFrame([
+        (1, "\n".join([short[0], *re.findall(r".{1,70}(?:\s|$)", gpl), short[1]])), (2, " ".join([*short, gpl])),
+        (3, " ".join(short * 300))], "doc_id long, text string")
+    found = {}
+    for r in sorted(licenses.license_notices(docs).collect(), key=lambda r: (r.doc_id, r.first_line, r.license)):
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert found == {1: ["CC-BY-4.0", "GPL notice", "MIT"], 2: ["CC-BY-4.0", "CC-BY-SA-4.0", "GPL notice", "MIT"],
+                     3: ["CC-BY-4.0"] * 300 + ["CC-BY-SA-4.0"] * 300 + ["MIT"] * 300}
+
+
 def test_every_license_line_is_found(spark, sf001):
     docs = table(spark, sf001, "documents")
     lines = sum(line in licenses.TEMPLATES.values() for r in docs.collect() for line in (r.text or "").split("\n"))
