@@ -66,3 +66,21 @@ def test_neighbours_share_telling_tokens():
     rarity[9] = 0.01
     placed = [p for p, *_ in packing.fill_windows(pieces, rarity, 8)]
     assert placed == [0, 2, 1, 3]
+
+
+def test_neighbours_are_scored_with_every_token():
+    draw = np.random.default_rng(3)
+    pieces = [draw.zipf(1.3, 300) % 2000 for _ in range(60)]
+    sets = [set(p.tolist()) for p in pieces]
+    rarity = np.array([np.log1p((60 - n + 0.5) / (n + 0.5)) for n in (sum(t in s for s in sets) for t in range(2000))])
+    index = packing.ShardIndex(pieces, np.append(rarity, np.zeros(packing.VOCABULARY - 2000)))
+    mean = np.mean([len(p) for p in pieces])
+    for seed in range(60):
+        want = []
+        for p in pieces:
+            uses = np.array([(p == t).sum() for t in sets[seed]])
+            norm = packing.K1 * (1 - packing.B + packing.B * len(p) / mean)
+            want.append((rarity[list(sets[seed])] * uses * (packing.K1 + 1) / (uses + norm)).sum())
+        assert np.allclose(index.scores(seed), want, rtol=1e-4)
+        order = list(index.neighbours(seed, np.arange(60) != seed))
+        assert seed not in order and np.all(np.diff(np.array(want)[order]) < 1e-3)

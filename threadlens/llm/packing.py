@@ -29,8 +29,8 @@ WINDOW = 1024
 END_ID = 0
 VOCABULARY = 1 << 16
 SHARD_PIECES = 4096
-# A seed is looked up by its tokens of highest BM25 weight.
-QUERY_TERMS = 12
+# Tokens in more than this part of a shard's pieces are scored for all pairs at once, others by lists.
+COMMON = 1 / 32
 K1, B = 1.2, 0.75
 
 # How the vocabulary's texts are split before merging.
@@ -110,22 +110,39 @@ class ShardIndex:
         pairs, uses = np.unique(owner * VOCABULARY + np.concatenate(pieces), return_counts=True)
         piece, token = pairs // VOCABULARY, pairs % VOCABULARY
         weight = rarity[token] * uses * (K1 + 1) / (uses + K1 * (1 - B + B * lengths[piece] / lengths.mean()))
-        order = np.argsort(token, kind="stable")
+        uses = np.bincount(token, minlength=VOCABULARY)
+        common = uses > COMMON * len(pieces)
+        full = common[token]
+        row = (np.cumsum(common) - 1)[token[full]]
+        rows = np.zeros((common.sum(), len(pieces)), np.float32)
+        rows[row, piece[full]] = weight[full]
+        holds = np.zeros((len(pieces), len(rows)), np.float32)
+        holds[piece[full], row] = 1
+        self.pairs = holds @ rows
+        order = np.flatnonzero(~full)[np.argsort(token[~full], kind="stable")]
         self.piece, self.weight = piece[order], weight[order]
         self.first = np.searchsorted(token[order], np.arange(VOCABULARY + 1))
-        best = np.lexsort((-weight, piece))
-        firsts = np.searchsorted(piece, np.arange(len(pieces) + 1))
-        self.queries = [token[best[a:min(b, a + QUERY_TERMS)]] for a, b in zip(firsts[:-1], firsts[1:])]
-        self.size = len(pieces)
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused pieces that share one of the seed's telling tokens, best first."""
-        spans = [slice(self.first[t], self.first[t + 1]) for t in self.queries[seed]]
-        score = np.bincount(np.concatenate([self.piece[s] for s in spans]),
-                            np.concatenate([self.weight[s] for s in spans]), self.size)
-        score[~unused] = 0
-        found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")]
+        self.rare = np.split(token[~full], np.searchsorted(piece[~full], np.arange(1, len(pieces))))
+
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 score of every piece for all distinct tokens of the seed."""
+        score = self.pairs[seed]
+        spans = [slice(a, b) for a, b in zip(self.first[self.rare[seed]], self.first[self.rare[seed] + 1])]
+        if spans:
+            score = score + np.bincount(np.concatenate([self.piece[s] for s in spans]),
+                                        np.concatenate([self.weight[s] for s in spans]), len(score))
+        return score
+
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """Unused pieces that share a token with the seed, best first."""
+        score = np.where(unused, self.scores(seed), 0)
+        n = 16  # sorted a few at a time, since a window takes few
+        while len(found := np.flatnonzero(score)):
+            if len(found) > n:
+                found = found[score[found] >= np.partition(score[found], -n)[-n]]
+            yield from found[np.argsort(-score[found], kind="stable")]
+            score[found] = 0
+            n *= 8
 
 
 def fill_windows(pieces: list[np.ndarray], rarity: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -153,7 +170,7 @@ def fill_windows(pieces: list[np.ndarray], rarity: np.ndarray, window: int) -> I
             done, room = done + n, room - n
         if seed is None and room:
             seed = piece
-            queue = iter(index.neighbours(seed, unused))
+            queue = index.neighbours(seed, unused)
         elif room == 0:
             number, room, seed, queue = number + 1, window, None, iter(())
 
