@@ -84,3 +84,11 @@ def test_neighbours_are_scored_with_every_token():
         assert np.allclose(index.scores(seed), want, rtol=1e-4)
         order = list(index.neighbours(seed, np.arange(60) != seed))
         assert seed not in order and np.all(np.diff(np.array(want)[order]) < 1e-3)
+
+
+def test_very_long_white_space(spark, tmp_path):
+    # White space made up for this test.
+    runs = " " * 1_500_000, "\n" * 1_500_000, " \n" * 60_000
+    docs = list(enumerate([runs[0], f"a{runs[0]}b", f"{runs[1]}.", f"x{runs[2]}<|endoftext|>{runs[2]}\u00a0y's"]))
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    check(packing.packed_documents(spark, str(tmp_path)).collect(), docs)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,10 @@ K1, B = 1.2, 0.75
 # How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = {"<|endoftext|>": 50256}
+# The pattern's search runs out of stack on about a million white-space characters in a row.
+LONG_SPACE = 100_000
+SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = re.compile(f"(?<![{SPACE}])[{SPACE}]{{{LONG_SPACE},}}")
 _encodings: dict[int, object] = {}
 
 PIECE = "doc_id long, start long, length int, doc_tokens long, ids binary"
@@ -52,6 +57,23 @@ def _encoding(ranks: bytes):
     return _encodings[hash(ranks)]
 
 
+def token_ids(encoding, text: str) -> np.ndarray:
+    """Ids of a text of any kind.
+
+    The pattern takes a run of white space as one part, but leaves its last
+    character to a word that follows. Long runs are cut out by that rule and
+    merged directly, which gives the same ids.
+    """
+    parts, at = [], 0
+    for run in LONG_RUN.finditer(text) if len(text) >= LONG_SPACE else ():
+        last = run.end() == len(text) or text.startswith(tuple(END_OF_TEXT), run.end())
+        end = run.end() if last else run.end() - 1
+        parts += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                  encoding._encode_single_piece(text[run.start():end])]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")]).astype(np.int64)
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> DataFrame:
     """Documents as token ids, each with an end id, cut into pieces of at most ``window`` ids.
 
@@ -67,7 +89,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, window: int = WINDOW) -> Data
         for batch in (c for b in batches for c in chunks(b)):
             rows = []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u2")
+                ids = np.append(token_ids(encoding, text or ""), END_ID).astype("<u2")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     near = int(order[piece].min()) if len(piece) < window else -1
