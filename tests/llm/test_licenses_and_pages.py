@@ -110,3 +110,13 @@ def test_unseen_layouts_and_odd_pages():
     assert np.mean(alike) > 0.9
     assert html_text.extract([None, "", "<p", "<script>x"], trees) == [""] * 4
     assert html_text.extract([], trees) == []
+
+
+def test_text_directly_in_the_body():
+    say = lambda n: " ".join(f"The {k}th sentence of this old page tells of ships and harbours." for k in range(n))
+    menu = "<ul class=menu>" + "<li><a href=/x>Harbour list</a></li>" * 6 + "</ul>"
+    pages = [f"<html><head><title>Ships</title></head><body>{menu}{say(9)}<br><br>{say(5)} <b>Bold</b> <i>end</i>.</body></html>",
+             say(12), f"<html><head><title>Ships</title><body><div class=content><p>{say(6)}</p><p>{say(4)}</p></div>",
+             f"<head><meta charset=utf-8><title>Ships</title><article><p>{say(6)}</p></article>"]
+    assert html_text.extract(pages, html_text.train()) == [
+        f"{say(9)} {say(5)} Bold end.", say(12), f"{say(6)}\n\n{say(4)}", say(6)]

@@ -32,6 +32,11 @@ HIDDEN = set("script style template noscript iframe svg canvas object head title
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure "
              "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td "
              "tfoot th thead tr ul".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+# A stretch of text directly in the body goes on over phrases; those that only format it are part of it.
+FORMATS = set("abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small strike "
+              "strong sub sup time tt u var".split())
+PHRASES = FORMATS | set("a br img noscript script span style wbr".split())
 # An element that begins ends the open ones named here, up to the boundary after the colon.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -57,14 +62,19 @@ class Element:
 
 
 class Page(HTMLParser):
-    """Elements of a page in order, and its text as ``(element, text or None)``; None ends a block."""
+    """Elements of a page in order, and its text as ``(element, text or None)``; None ends a block.
+
+    A stretch of text directly in the body counts as a paragraph element of its own.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("html", set(), -1, 0, 0)]
         self.open, self.text = [0], []
-        self.hidden = self.links = 0
+        self.hidden = self.links = self.loose = 0
         self.feed(html)
+        if re.match("</?[A-Za-z]", self.rawdata):  # a tag that the page's end cuts off
+            self.rawdata = ""
         self.close()
         for e in reversed(self.elements[1:]):
             up = self.elements[e.parent]
@@ -79,7 +89,21 @@ class Page(HTMLParser):
             if tag in BLOCKS:
                 self.text.append((0, None))
 
+    def _begin(self, tag: str, tokens: set[str], main: bool = False) -> None:
+        """Open an element inside the innermost open one."""
+        parent = self.elements[self.open[-1]]
+        self.elements.append(Element(tag, tokens, self.open[-1], len(self.open), parent.children))
+        self.elements[-1].main = main
+        parent.children += 1
+        self.open.append(len(self.elements) - 1)
+        self.hidden += tag in HIDDEN
+        self.links += tag == "a"
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (self.elements[self.open[-1]].tag == "head" and tag not in IN_HEAD):
+            self.handle_endtag("head")
+        if self.loose in self.open[1:] and (tag in BLOCKS or (self.open[-1] == self.loose and tag not in PHRASES)):
+            self._end(self.open.index(self.loose))
         if tag in BLOCKS:
             self.text.append((0, None))
             tags = [self.elements[i].tag for i in self.open]
@@ -92,17 +116,11 @@ class Page(HTMLParser):
                     break
         if tag == "br":
             self.text.append((self.open[-1], " "))
-        if tag in VOID or tag == "html":
+        if tag in VOID or tag == "html" or (self.loose and self.open[-1] == self.loose and tag in FORMATS):
             return
         named = {k: v or "" for k, v in attrs}
         tokens = set(re.findall(r"[a-z]+", " ".join(named.get(k, "") for k in ("class", "id", "role")).lower()))
-        parent = self.elements[self.open[-1]]
-        self.elements.append(Element(tag, tokens, self.open[-1], len(self.open), parent.children))
-        self.elements[-1].main = "data-main" in named
-        parent.children += 1
-        self.open.append(len(self.elements) - 1)
-        self.hidden += tag in HIDDEN
-        self.links += tag == "a"
+        self._begin(tag, tokens, "data-main" in named)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -114,8 +132,13 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if data.strip() and self.elements[self.open[-1]].tag == "head":
+            self.handle_endtag("head")
         if self.hidden:
             return
+        if data.strip() and self.elements[self.open[-1]].tag in ("html", "body"):
+            self._begin("p", set())
+            self.loose = self.open[-1]
         self.text.append((self.open[-1], data))
         size = len(data.strip())
         self.elements[self.open[-1]].chars += size
@@ -172,13 +195,16 @@ def chosen_text(page: Page, chosen: np.ndarray) -> str:
             if joined:
                 blocks.append(joined)
             block = []
-        elif chosen[element] and page.elements[element].tag not in ("html", "body"):
+        elif chosen[element]:
             block.append(text)
     return "\n\n".join(blocks)
 
 
-def training_page(draw: random.Random) -> str:
-    """A page of made-up words in one of the layouts common on the web; main text is marked ``data-main``."""
+def training_page(draw: random.Random, bare: bool = False) -> str:
+    """A page of made-up words in one of the layouts common on the web; main text is marked ``data-main``.
+
+    A ``bare`` page has its text directly in the body, where the parser makes paragraphs of it.
+    """
     word = lambda: "".join(draw.choice(("an", "the", "or", "ti", "en", "sha", "lo", "ed")) for _ in range(draw.randint(1, 4)))
     say = lambda low, high: " ".join(word() for _ in range(draw.randint(low, high))).capitalize() + "."
     link = lambda: f'<a href="/{word()}">{word()} {word()}</a>'
@@ -214,6 +240,14 @@ def training_page(draw: random.Random) -> str:
             f"<table data-main><tr data-main><td data-main>{say(1, 4)}</td><td data-main>{say(1, 4)}</td></tr></table>",
             draw.choice(extras)()), (12, 3, 4, 2, 1, 1, 2, 1, 1, 1.5))[0])
     body = "".join(parts)
+    if bare:
+        inner = lambda: "".join(f" <{t} data-main>{say(1, 5)}</{t}> {say(1, 20)}" for t in draw.choices("abi", k=draw.choice((0, 0, 1, 3))))
+        text = "".join(f"<p data-main>{say(1, draw.choice((4, 40, 400)))}{inner()}</p>" for _ in range(draw.choice((1, 1, 2, 5))))
+        if draw.random() < 0.3:
+            return text
+        top = draw.choice(("", menu(), f"{link()} | {link()} | {link()}<hr>"))
+        end = draw.choice(("", "", f"<hr><p>&copy; {say(1, 8)} {link()}</p>"))
+        return f"<body data-main>{top}{draw.choice((text, text, body))}{end}</body>"
     names = ["content", "article", "post", "entry", "story", "main", "text"]
     core = draw.choice((f"<article data-main>{body}</article>", f"<div data-main {named(names)}>{body}</div>",
                         f"<main data-main>{body}</main>", f"<main data-main><article data-main {named(names)}>{body}</article></main>",
@@ -229,9 +263,10 @@ def training_page(draw: random.Random) -> str:
 
 @lru_cache(maxsize=1)
 def train(pages: int = 600, seed: int = 5) -> BoostedTrees:
-    """Trees fitted on the elements of ``pages`` composed pages."""
+    """Trees fitted on the elements of ``pages`` composed pages and half as many bare ones."""
     draw = random.Random(seed)
     parsed = [Page(training_page(draw)) for _ in range(pages)]
+    parsed += [Page(training_page(draw, bare=True)) for _ in range(pages // 2)]
     x = np.concatenate([element_features(p) for p in parsed])
     y = np.concatenate([[1.0] + [float(e.main) for e in p.elements[1:]] for p in parsed])
     return BoostedTrees(x, y)
