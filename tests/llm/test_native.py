@@ -42,6 +42,21 @@ def test_long_dialogues_keep_every_turn(spark):
     assert sorted(said) == sorted(f"t{i}<|im_end|>" for i in range(1000))
 
 
+def test_further_parts_keep_their_instructions(spark):
+    # Chat turns made up for this test, numbered by time stamps far apart.
+    turns = spark.range(1000).selectExpr(
+        "7 AS conv_id", "1700000000 + id * 977 AS turn",
+        "CASE WHEN id IN (0, 1, 5) THEN 'system' WHEN id % 2 = 0 THEN 'ann' ELSE 'bob' END AS role", "concat('t', id) AS text")
+    rows = chat.rotate_perspectives(turns, part_turns=64).collect()
+    assert sorted((r.part, r.perspective) for r in rows) == [(k, who) for k in range(16) for who in ("ann", "bob")]
+    for r in rows:
+        said = re.findall(r"t(\d+)<\|im_end\|>", r.text)
+        own = range(64 * r.part, min(1000, 64 * r.part + 64))
+        assert [int(x) for x in said] == ([0, 1] if r.part else []) + list(own) and r.n_turns == len(own)
+        assert r.text.startswith("<|im_start|>system\nt0<|im_end|>\n<|im_start|>system\nt1<|im_end|>\n")
+        assert all(r.text[:s.start].endswith("<|im_start|>assistant\n") for s in r.targets)
+
+
 def brute_copies(rows):
     digest = {i: hashlib.sha256(SPACES.sub(" ", r[1] or "").encode()).hexdigest() for i, r in enumerate(rows)}
     groups = {}

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from threadlens.llm.common import table
+from threadlens.llm.common import checkpointed, table
 
 # Turns rendered into one text. Longer dialogues go on in further parts.
 PART_TURNS = 256
+# Most system turns at the start of a dialogue that its further parts repeat.
+OPENING_TURNS = 8
 SYSTEM = "system"
 UNKNOWN = "unknown"
 
@@ -48,11 +50,12 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
     """Render each dialogue once per participant.
 
     Returns one row per conversation, part and participant: the conversation
-    column, ``part`` and ``piece``, ``perspective`` (the speaker rendered as
-    assistant), ``n_turns``, ``text`` and ``targets``, the character spans to
-    train on (the assistant's bodies with their end marks). Part k holds the
-    turns numbered from ``k * part_turns`` (-1: without a number); ``piece``
-    is over 0 only where turn numbers repeat so often that a part is cut.
+    column, ``part``, ``perspective`` (the speaker rendered as assistant),
+    ``n_turns``, ``text`` and ``targets``, the character spans to train on (the
+    assistant's bodies with their end marks). Part k holds the turns from place
+    ``k * part_turns`` of the dialogue. Parts after the first begin with the
+    system turns that open the dialogue, at most ``OPENING_TURNS``; ``n_turns``
+    doesn't count these again.
 
     A part holds at most ``part_turns`` turns and is rendered for those who
     speak in it, so neither a conversation with a large share of all turns nor
@@ -65,20 +68,33 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
     said = turns.select(F.col(conversation).alias("conversation"), F.col(order).alias("position"),
                         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN)).alias("speaker"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # Equal stretches of turn numbers first, so that no window spans a whole
-    # conversation; a stretch that repeats numbers is cut again.
-    part = F.coalesce(F.floor(F.col("position") / part_turns), F.lit(-1)).cast("long")
-    in_part = Window.partitionBy("conversation", "part").orderBy("position", "speaker", "text")
-    placed = (said.withColumn("part", part).withColumn("place", F.row_number().over(in_part) - 1)
-              .withColumn("piece", F.floor(F.col("place") / part_turns)))
-    parts = (placed.groupBy("conversation", "part", "piece")
+    # Turns are sorted over all tasks and counted per task, so that no window spans a whole conversation.
+    order_by = "position", "speaker", "text"
+    dealt = checkpointed(said.repartitionByRange("conversation", *order_by).withColumn("block", F.spark_partition_id()))
+    earlier = Window.partitionBy("_conversation").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (dealt.groupBy(F.col("conversation").alias("_conversation"), F.col("block").alias("_block"))
+              .agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    in_block = F.row_number().over(Window.partitionBy("conversation", "block").orderBy(*order_by)) - 1
+    placed = (dealt.withColumn("in_block", in_block)
+              .join(before, F.col("conversation").eqNullSafe(F.col("_conversation")) & (F.col("block") == F.col("_block")))
+              .withColumn("place", F.col("before") + F.col("in_block"))
+              .select("conversation", F.floor(F.col("place") / part_turns).alias("part"), "place", "speaker", "text"))
+    opens = (F.col("speaker") == SYSTEM) & (F.col("place") < min(OPENING_TURNS, part_turns))
+    openings = (placed.groupBy("conversation")
+                .agg(F.max("part").alias("last"),
+                     F.array_sort(F.collect_list(F.when(opens, F.struct("place", "speaker", "text")))).alias("turns"))
+                .where("last > 0")
+                .select("conversation", F.explode(F.sequence(F.lit(1).cast("long"), "last")).alias("part"),
+                        F.filter("turns", lambda t, i: t["place"] == i).alias("turns"))
+                .select("conversation", "part", F.inline("turns")))
+    parts = (placed.unionByName(openings).groupBy("conversation", "part")
              .agg(F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns")))
     speakers = F.array_remove(F.array_distinct(F.transform("turns", lambda t: t["speaker"])), SYSTEM)
     views = parts.select("*", F.explode(speakers).alias("perspective"))
     views = views.withColumn("rendered", F.transform("turns", lambda t: _rendered(t, F.col("perspective"))))
     return views.select(
-        F.col("conversation").alias(conversation), "part", "piece", "perspective",
-        F.size("turns").alias("n_turns"),
+        F.col("conversation").alias(conversation), "part", "perspective",
+        F.size(F.filter("turns", lambda t: t["place"] >= F.col("part") * part_turns)).alias("n_turns"),
         F.array_join(F.transform("rendered", lambda t: F.concat(t["header"], t["body"])), "\n").alias("text"),
         _target_spans(F.col("rendered")).alias("targets"))
 
