@@ -8,6 +8,7 @@ by token from the weight table.
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -90,7 +91,10 @@ def _python_labels(root):
             out[task] = names[task][logits.index(max(logits))]
         margins = [sum(weights.get(("theme", t, i, 0), 0) - weights.get(("theme", t, i, 1), 0) for t in toks)
                    for i in range(len(THEMES))]
-        out["theme"] = THEMES[margins.index(max(margins))]
+        # Doubles round to 1.0 from margins of 37 on, so the first of several such themes wins.
+        chances = [1 / (1 + math.exp(min(-m, 709))) for m in margins]
+        out["theme"] = THEMES[chances.index(max(chances))]
+        out["rounded"] = sum(m >= 37 for m in margins) > 1
         return out
 
     return normalize, labels
@@ -104,6 +108,7 @@ def test_labels_match_token_by_token_sums(spark, sf001):
         norm = normalize(text)
         got = labels(norm)
         expected[(norm, got["sentiment"], got["emotion"], got["intention"], got["theme"])] += 1
+    assert any(labels(normalize(text))["rounded"] for text in stored)
     rows = label.new_results(spark, sf001).collect()
     assert Counter(tuple(r) for r in rows) == expected
     emoji = {r.comment: r.normalized for r in label.emoji_normalize(spark, sf001).collect()}

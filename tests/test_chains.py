@@ -35,6 +35,18 @@ def test_reach_cuts_after_error_or_no_token_and_before_gap(spark):
                    ("e", 0): "gap"}
 
 
+def test_long_chains_are_cut_over_many_bitmaps(spark):
+    rows = ([page("full", i) for i in range(200)] + [page("hole", i) for i in range(200) if i != 131]
+            + [page("word", i) for i in range(200) if not 64 <= i < 96] + [page("edge", i) for i in range(96)]
+            + [page("stop", i, next_token=None if i in (70, 150) else "n") for i in range(200)]
+            + [page("late", i) for i in range(32, 64)])
+    got = {}
+    for r in reached_pages(spark.createDataFrame(rows, THREAD_PAGES), ["crawl_id", "videoId"]).collect():
+        got.setdefault(r.videoId, {})[r.page_no] = r.ends
+    last = {"full": (199, "gap"), "hole": (130, "gap"), "word": (63, "gap"), "edge": (95, "gap"), "stop": (70, "no_token")}
+    assert got == {video: {i: ends if i == n else None for i in range(n + 1)} for video, (n, ends) in last.items()}
+
+
 def test_chain_order_follows_tokens(spark):
     rows = [page("v", 0, None, "t1"), page("v", 1, "t1", "t2"), page("v", 2, "t2", None),
             page("v", 3, "zz", "t4"), page("v", 4, "t4", None), page("v", 5, None, None),

@@ -58,8 +58,10 @@ def test_video_id_text_strip_and_per_crawl_overwrite(spark):
         f.write(" a \n\n\tb\na\n")
     assert [r.videoId for r in read_video_id_text(spark, f"{root}/ids.txt").collect()] == ["a", "b", "a"]
     out = f"{root}/out"
-    write_video_ids(spark.createDataFrame([(1, "x"), (2, "y")], "crawl_id long, videoId string"), out)
-    write_video_ids(spark.createDataFrame([(1, "z")], "crawl_id long, videoId string"), out)
+    found = spark.createDataFrame([(1, "x"), (2, "y"), (3, "w")], "crawl_id long, videoId string")
+    write_video_ids(found, out, found)
+    # Crawl 1 finds another video now, crawl 3 none any more, and crawl 2 isn't looked at.
+    write_video_ids(spark.createDataFrame([(1, "z")], found.schema), out, found.where("crawl_id != 2"))
     got = sorted((r.crawl_id, r.videoId) for r in read_video_ids(spark, out).collect())
     assert got == [(1, "z"), (2, "y")]
 

@@ -5,11 +5,11 @@ threads, ``(crawl_id, topic)`` for searches) numbered by ``page_no``. A
 sequential fetch starts at page 0, stops *after* the first page that is an
 error or has no next-page token, and stops *before* a page that never landed.
 
-The walk is computed without putting a whole chain into one task: the first
-terminal page is a plain aggregate, the first missing page is found with an
-anti-join of ``page_no + 1`` against the landed page numbers, and only one
-summary row per chain is joined back. A hot video with a large share of all
-pages therefore costs no more per task than any other.
+The walk is computed without putting a whole chain into one task. The numbers
+of landed pages become bitmaps of ``WORD`` pages, whose first zero bit is the
+first missing page, and the first terminal page is a minimum. So a hot video
+with a large share of all pages comes down to one small row for every 32 of
+them, from a single scan of the page envelopes.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.util import materialize
 
+# Pages whose presence one number holds as bits.
+WORD = 32
+
 
 def dedup_pages(pages: DataFrame, key: list[str]) -> DataFrame:
     """One row per ``key + page_no``: a page that landed twice counts once.
@@ -49,35 +52,33 @@ def page_flags(pages: DataFrame, key: list[str]) -> DataFrame:
     return first.select(*key, "page_no", "_s.is_error", "_s.no_token", "_s.reason")
 
 
-def chain_summaries(flags: DataFrame, key: list[str]) -> DataFrame:
-    """One row per chain that has a page 0: ``last_page``, the last page reached.
-
-    last_page = min(first terminal page, first missing page - 1).
-    """
-    present = flags.where(F.col("page_no") >= 0).select(*key, "page_no")
-    successors = present.select(*key, (F.col("page_no") + 1).alias("page_no"))
-    first_gap = (successors.join(present, key + ["page_no"], "left_anti")
-                 .groupBy(*key).agg(F.min("page_no").alias("first_gap")))
-    first_terminal = (flags.where(F.col("is_error") | F.col("no_token"))
-                      .groupBy(*key).agg(F.min("page_no").alias("first_terminal")))
-    starts = present.where(F.col("page_no") == 0).select(*key)
-    return (starts.join(first_gap, key, "inner")
-            .join(first_terminal, key, "left")
-            .select(*key, F.least(F.col("first_terminal"),
-                                  F.col("first_gap") - 1).alias("last_page")))
-
-
 def reached_keys(flags: DataFrame, key: list[str]) -> DataFrame:
     """Key rows of reached pages with ``ends`` ('error', 'no_token', 'gap' or
-    null) and the error ``reason`` of an error page."""
-    summaries = chain_summaries(flags, key)
-    reached = (flags.join(summaries, key, "inner")
-               .where((F.col("page_no") >= 0) & (F.col("page_no") <= F.col("last_page"))))
-    ends = (F.when(F.col("page_no") != F.col("last_page"), F.lit(None).cast("string"))
-            .when(F.col("is_error"), F.lit("error"))
-            .when(F.col("no_token"), F.lit("no_token"))
-            .otherwise(F.lit("gap")))
-    return reached.select(*key, "page_no", ends.alias("ends"), "reason")
+    null) and the error ``reason`` of an error page.
+
+    ``flags`` (from :func:`page_flags`) has one row per landed page. The last page
+    reached is the first terminal one or the one before the first missing one.
+    """
+    terminal = F.when(F.col("is_error") | F.col("no_token"), F.struct("page_no", "is_error", "reason"))
+    words = (flags.where("page_no >= 0").groupBy(*key, F.expr(f"page_no DIV {WORD}").alias("_word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, page_no % {WORD})")).alias("_bits"), F.min(terminal).alias("_stop")))
+    chain = Window.partitionBy(*key)
+    place = F.row_number().over(chain.orderBy("_word")) - 1
+    landed = F.bit_count(F.col("_bits").bitwiseXOR(F.col("_bits") + 1)) - 1  # pages from the word's first on
+    start = F.col("_word") * WORD
+    first_gap = F.min(F.when(F.col("_place") != F.col("_word"), F.col("_place") * WORD)
+                      .when(landed < WORD, start + landed)).over(chain)
+    words = (words.withColumn("_place", place)
+             .withColumns({"_stop": F.min("_stop").over(chain),
+                           "_gap": F.coalesce(first_gap, (F.max("_word").over(chain) + 1) * WORD)})
+             .withColumn("_last", F.least(F.col("_stop.page_no"), F.col("_gap") - 1)).where(start <= F.col("_last")))
+    numbers = F.sequence(start, F.least(F.col("_last"), start + WORD - 1)).cast("array<int>")
+    pages = words.select(*key, "_stop", "_last", F.explode(numbers).alias("page_no"))
+    last = F.col("page_no") == F.col("_last")
+    stopped = last & F.coalesce(F.col("_stop.page_no") == F.col("_last"), F.lit(False))
+    ends = (F.when(~last, F.lit(None).cast("string")).when(~stopped, F.lit("gap"))
+            .when(F.col("_stop.is_error"), F.lit("error")).otherwise(F.lit("no_token")))
+    return pages.select(*key, "page_no", ends.alias("ends"), F.when(stopped, F.col("_stop.reason")).alias("reason"))
 
 
 def reached_pages(pages: DataFrame, key: list[str], keys: DataFrame | None = None) -> DataFrame:

@@ -122,12 +122,6 @@ def theme_name(idx: Column) -> Column:
     return F.element_at(F.array(*[F.lit(t) for t in THEMES]), idx + 1)
 
 
-def theme_margin_idx(model: WeightModel) -> Column:
-    """Theme index with the largest l0 - l1 (lowest index on ties)."""
-    d = F.zip_with(model.theme_logits(0), model.theme_logits(1), lambda a, b: a - b)
-    return argmax(d)
-
-
 def theme_probs(model: WeightModel) -> Column:
     """Per-theme entailment probability, each within its own pair."""
     return F.zip_with(model.theme_logits(0), model.theme_logits(1),
@@ -139,11 +133,10 @@ def theme_prob_idx(model: WeightModel) -> Column:
     return argmax(theme_probs(model))
 
 
-def label_columns(model: WeightModel, theme_rule: str = "margin") -> list[Column]:
+def label_columns(model: WeightModel) -> list[Column]:
     """sentiment, emotion, intention and theme names from scored rows."""
     cols = [class_name(model, t, argmax(model.logits(t))).alias(t) for t in CLASSIFIERS]
-    idx = theme_margin_idx(model) if theme_rule == "margin" else theme_prob_idx(model)
-    return cols + [theme_name(idx).alias("theme")]
+    return cols + [theme_name(theme_prob_idx(model)).alias("theme")]
 
 
 def drop_slots(df: DataFrame) -> DataFrame:

@@ -239,8 +239,7 @@ def best_theme(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- labelling the store -----------------------------------------------------
 
-def label_rows(rows: DataFrame, model: lab.WeightModel, emoji_names: DataFrame,
-               theme_rule: str = "margin") -> DataFrame:
+def label_rows(rows: DataFrame, model: lab.WeightModel, emoji_names: DataFrame) -> DataFrame:
     """Normalize and label ``rows`` (a ``comment`` column; other columns kept).
 
     ``comment`` becomes the emoji-normalized text; one output row per input
@@ -248,7 +247,7 @@ def label_rows(rows: DataFrame, model: lab.WeightModel, emoji_names: DataFrame,
     """
     norm = demojize(rows, "comment", emoji_names)
     scored = lab.score(norm, model, "comment")
-    return scored.select(*rows.columns, *lab.label_columns(model, theme_rule))
+    return scored.select(*rows.columns, *lab.label_columns(model))
 
 
 def new_results(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +334,7 @@ def label_distribution(spark: SparkSession, root: str) -> DataFrame:
 # Checking SQL (DuckDB): the rows label_agreement returns, over the input tables as views.
 # Stored texts carry no emoji, so labels are stated directly: tokens are letter,
 # number and underscore runs of the lower-cased text plus the bias row, logits
-# are summed weights (missing 0), the first maximum wins, themes by margin.
+# are summed weights (missing 0), the first maximum wins, themes by probability.
 LABEL_AGREEMENT_SQL = """
 WITH w AS (SELECT DISTINCT ON (task, token, label_idx, class_idx) * FROM model_weights),
 r AS (SELECT row_number() OVER () AS rid, * FROM label_results),
@@ -353,16 +352,16 @@ best AS (SELECT rid, task, class_name FROM (
            SELECT *, row_number() OVER (PARTITION BY rid, task ORDER BY logit DESC, class_idx) AS k
            FROM cls) x WHERE k = 1),
 themes AS (SELECT range AS i FROM range(20)),
-margin AS (SELECT r.rid, th.i,
-                  coalesce(sum(CASE WHEN s.class_idx = 0 THEN s.logit END), 0)
-                - coalesce(sum(CASE WHEN s.class_idx = 1 THEN s.logit END), 0) AS d
+chance AS (SELECT r.rid, th.i,
+                  1 / (1 + exp((coalesce(sum(CASE WHEN s.class_idx = 1 THEN s.logit END), 0)
+                              - coalesce(sum(CASE WHEN s.class_idx = 0 THEN s.logit END), 0))::DOUBLE)) AS p
            FROM r CROSS JOIN themes th
            LEFT JOIN s ON s.rid = r.rid AND s.task = 'theme' AND s.label_idx = th.i
            GROUP BY r.rid, th.i),
 theme AS (SELECT rid, ['Gaming', 'Music', 'Movies', 'TV Shows', 'Education', 'Technology',
                        'DIY', 'Art', 'Sports', 'Comedy', 'Vlogs', 'Food', 'Beauty', 'Health',
                        'News', 'Animals', 'Science', 'Motivation', 'Travel', 'Unboxing'][i + 1] AS label
-          FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY d DESC, i) AS k FROM margin) x
+          FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY p DESC, i) AS k FROM chance) x
           WHERE k = 1),
 pairs AS (
   SELECT 'sentiment' AS task, r.sentiment AS old, b.class_name AS new
