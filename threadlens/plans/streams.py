@@ -3,31 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from threadlens.operators.ingest import FLAT_COLUMNS
 from threadlens.plans.ingest import language_model
 from threadlens.plans.label import weight_model
-from threadlens.schemas import RESULT_FIELDS
-from threadlens.sources.stores import read_result_store, read_video_ids
+from threadlens.schemas import RESULT_FIELDS, RESULTS
+from threadlens.sources.stores import read_parquet_or_empty, read_result_store, read_video_ids
 from threadlens.sources.tables import Tables
 from threadlens.streaming import incremental as inc
 
+LANGUAGE_COUNTS = StructType([StructField("crawl_id", LongType()), StructField("lang", StringType()),
+                              StructField("n", LongType())])
+
 
 def incremental_ingest_stream(spark: SparkSession, root: str, landing: str, out_dir: str,
                               cap: int = 1000) -> DataFrame:
     """Stream thread pages from ``landing`` into per-crawl comments and reports."""
     inc.ingest_stream(spark, landing, Tables(spark, root).id_lines,
                       language_model(spark, root), out_dir, cap)
-    return spark.read.parquet(f"{out_dir}/comments").select(
-        F.col("crawl_id").cast("long"), "videoId", "page_no", "item_pos", "comment", "author",
-        "authorChannelId", "publishedAt", "likeCount", "replyCount")
+    return read_parquet_or_empty(spark, f"{out_dir}/comments", inc.KEPT_COMMENTS).select(*FLAT_COLUMNS)
 
 
 def language_counts_stream(spark: SparkSession, root: str, landing: str, out_dir: str) -> DataFrame:
     """Stream thread pages from ``landing`` into running per-crawl language counts."""
     inc.language_counts_stream(spark, landing, language_model(spark, root), out_dir)
-    return spark.read.parquet(f"{out_dir}/counts").select(
-        F.col("crawl_id").cast("long"), "lang", "n")
+    return read_parquet_or_empty(spark, f"{out_dir}/counts", LANGUAGE_COUNTS).select("crawl_id", "lang", "n")
 
 
 def incremental_discover_stream(spark: SparkSession, root: str, landing: str, out_dir: str,
@@ -41,7 +42,7 @@ def incremental_label_stream(spark: SparkSession, root: str, landing: str, out_d
     """Stream stored comments from ``landing`` through the labellers into results."""
     inc.label_stream(spark, landing, weight_model(spark, root), Tables(spark, root).emoji_names,
                      out_dir)
-    return spark.read.parquet(f"{out_dir}/results").select(*RESULT_FIELDS)
+    return read_parquet_or_empty(spark, f"{out_dir}/results", RESULTS).select(*RESULT_FIELDS)
 
 
 def label_stream_resume(spark: SparkSession, root: str, landing: str, out_dir: str) -> DataFrame:

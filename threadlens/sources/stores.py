@@ -59,18 +59,18 @@ def read_json_store(spark: SparkSession, path: str, schema: StructType,
 def read_comment_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The stored comments with the fixed seven-field schema; nulls stay null."""
     if fmt == "parquet":
-        return _read_parquet_or_empty(spark, path, COMMENTS)
+        return read_parquet_or_empty(spark, path, COMMENTS)
     return read_json_store(spark, path, COMMENTS, multiline=(fmt == "json-array"))[0]
 
 
 def read_result_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Earlier labelling results with the fixed five-field schema."""
     if fmt == "parquet":
-        return _read_parquet_or_empty(spark, path, RESULTS)
+        return read_parquet_or_empty(spark, path, RESULTS)
     return read_json_store(spark, path, RESULTS, multiline=(fmt == "json-array"))[0]
 
 
-def _read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet store with ``schema``, read whole or, if missing or damaged, as empty.
 
     The footers of all files are read first, so that a damaged file is reported
