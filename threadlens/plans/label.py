@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.config import new_run_dir
 from threadlens.functions.text import demojize, tokens
 from threadlens.operators import labeling as lab
+from threadlens.operators.batching import length_batches
 from threadlens.operators.stores import append_rows, dedup_store, split_valid
 from threadlens.operators.util import broadcast_if_small, materialize
 from threadlens.plans.ingest import write_stage_count
@@ -16,6 +19,7 @@ from threadlens.sources.stores import (read_comment_store, read_json_store, read
                                        write_json_lines)
 from threadlens.sources.tables import Tables, content_key, table_path
 
+log = logging.getLogger(__name__)
 
 _MODELS: dict[tuple, lab.WeightModel] = {}
 
@@ -159,6 +163,34 @@ def model_input_prep(spark: SparkSession, root: str, budget: int = 128) -> DataF
         (F.size(toks) > budget).alias("truncated"))
 
 
+def inference_batches(spark: SparkSession, root: str, text_budget: int = 512, pair_budget: int = 128,
+                      batch_tokens: int = 4096, padding: float = 0.1, out_dir: str | None = None) -> DataFrame:
+    """All sequences the four models score, in batches of similar length.
+
+    Each distinct normalized comment is a sequence alone (``label`` null, at most
+    ``text_budget`` tokens) and followed by each theme's name (at most ``pair_budget``
+    together, the text cut). A batch takes ``batch_tokens`` once its sequences are
+    padded to the longest. The share of padding is written to ``out_dir/padding``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "inference_batches")
+    texts = materialize(normalized_texts(spark, root).select(
+        "comment", F.size(tokens(F.col("comment"))).alias("length"), F.monotonically_increasing_id().alias("text_id")))
+    endings = [(None, F.lit(0), text_budget), *[(theme, F.size(tokens(F.lit(theme))), pair_budget) for theme in lab.THEMES]]
+    names = F.array(*[F.struct(F.lit(label).cast("string").alias("label"), extra.alias("extra"), F.lit(most).alias("most"))
+                      for label, extra, most in endings])
+    sequences = texts.select("text_id", "length", F.inline(names)).select(
+        "text_id", "label", F.least(F.col("length") + F.col("extra"), F.col("most")).alias("n_tokens"))
+    batched = materialize(length_batches(sequences, F.col("label").isNull(), "n_tokens", batch_tokens, padding))
+    sizes = batched.groupBy("batch_id").agg(F.count("*").alias("n"), F.max(F.greatest("n_tokens", F.lit(1))).alias("longest"),
+                                            F.sum(F.greatest("n_tokens", F.lit(1))).alias("tokens"))
+    padded = F.sum(F.col("n") * F.col("longest"))
+    (sizes.agg(F.count("*").alias("batches"), padded.alias("padded_tokens"), (1 - F.sum("tokens") / padded).alias("padding"))
+     .write.parquet(f"{out_dir}/padding"))
+    log.info("inference batches: %s", spark.read.parquet(f"{out_dir}/padding").first())
+    return batched.join(texts.select("text_id", "comment"), "text_id").select(
+        "comment", "label", F.col("n_tokens").cast("long"), "batch_id")
+
+
 def theme_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every stored comment (repeats kept), normalized, paired with the 20 bare themes."""
     t = Tables(spark, root)

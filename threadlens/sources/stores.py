@@ -1,7 +1,9 @@
 """Comment and result stores, video-ID lists: explicit-schema readers and writers.
 
 Stores are JSON (one object per line, or one array per file as older runs
-wrote them) or Parquet. A store that is missing reads as empty. A store that
+wrote them) or Parquet. Arrays are indented by two, so a line of two spaces and
+a brace begins each record and stands nowhere else: a large file is cut there
+and read by many tasks. A store that is missing reads as empty. A store that
 does not parse also reads as empty, but is reported and never overwritten:
 writers only ever write to new folders, so a bad input keeps its data.
 """
@@ -13,7 +15,7 @@ import logging
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from threadlens.functions.text import strip_ws
@@ -23,24 +25,82 @@ from threadlens.schemas import COMMENTS, RESULTS
 log = logging.getLogger(__name__)
 
 CORRUPT = "_corrupt_record"
+RECORD_START = "\n  {"  # begins each record of an array indented by two
 
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _array_pieces(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Records of files that hold one JSON array each: ``file``, ``rows``, ``whole``, ``last`` and ``bytes``.
+
+    Indented files give a row for each record and one for the bracket before
+    them; others, such as arrays on one line, one row with all records. ``whole``
+    tells that a row is complete JSON, ``last`` that the array ends with it.
+    """
+    end = r"\n  \}\s*(,|\])?\s*$"
+    text = F.col("value")
+    opening = text.startswith("[")
+    # Every row as one object, so that the parser tells broken ones apart.
+    json = (F.when(text.rlike(r"^\[\s*$"), F.lit('{"rows":[]}')).when(opening, F.concat(F.lit('{"rows":'), text, F.lit("}")))
+            .when(text.rlike(end), F.concat(F.lit('{"rows":[{'), F.regexp_replace(text, end, "}]}"))))
+    parsed = StructType([StructField("rows", ArrayType(schema)), StructField(CORRUPT, StringType())])
+    return (spark.read.option("lineSep", RECORD_START).text(path)
+            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_size"),
+                    F.from_json(json, parsed, {"columnNameOfCorruptRecord": CORRUPT}).alias("json"),
+                    F.rtrim(F.translate(text, "\n\r\t", "   ")).endswith("]").alias("last"),
+                    (F.octet_length(text) + F.when(opening, 0).otherwise(len(RECORD_START))).cast("long").alias("bytes"))
+            .select("file", "file_size", "json.rows", (F.col("json").isNotNull() & F.col(f"json.{CORRUPT}").isNull()).alias("whole"),
+                    "last", "bytes"))
+
+
+def _read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, int]:
+    """Rows of all undamaged array files, and the number of damaged ones."""
+    pieces = _array_pieces(spark, path, schema)
+    damaged = pieces.groupBy("file").agg(F.min("whole").alias("whole"), F.max("last").alias("last")).where(
+        "NOT whole OR NOT last").select("file")
+    bad = damaged.count()
+    if bad:
+        log.warning("store %s has %d damaged files, such as %s; they are skipped and left as they are",
+                    path, bad, damaged.first()["file"])
+        pieces = pieces.join(damaged, "file", "left_anti")
+    return pieces.select(F.inline("rows")), bad
+
+
+def salvage_json_arrays(spark: SparkSession, path: str, schema: StructType, out_dir: str) -> DataFrame:
+    """Every whole record of the array files at ``path``, whether the files are damaged or not.
+
+    A stopped run leaves a file that ends within a record. The records before it are
+    written as JSON Lines to ``out_dir/recovered`` and returned; the files stay as
+    they are. ``out_dir/files`` has, per file, its records and ``bytes_lost``, the
+    bytes after or between recovered records, but for commas and white space. Files
+    must be indented by two.
+    """
+    pieces = _array_pieces(spark, path, schema)
+    write_json_lines(pieces.where("whole").select(F.inline("rows")), f"{out_dir}/recovered")
+    (pieces.groupBy("file", "file_size").agg(F.sum(F.when(F.col("whole"), F.size("rows")).otherwise(0)).alias("records"),
+                                             F.sum(F.when(F.col("whole"), F.col("bytes")).otherwise(0)).alias("kept"))
+     .select("file", "records", (F.col("file_size") - F.col("kept")).alias("bytes_lost")).write.parquet(f"{out_dir}/files"))
+    for row in spark.read.parquet(f"{out_dir}/files").where("bytes_lost > 0").limit(20).collect():
+        log.warning("store file %s: %d records recovered, %d bytes lost", *row)
+    return read_json_store(spark, f"{out_dir}/recovered", schema)[0]
+
+
 def read_json_store(spark: SparkSession, path: str, schema: StructType,
                     multiline: bool = False) -> tuple[DataFrame, int]:
     """Read a JSON store with ``schema``; return (rows, number of bad records).
 
     Bad records are counted, logged and left out; a missing path is empty.
-    ``multiline`` reads files holding one JSON array each.
+    ``multiline`` reads files holding one JSON array each. Such a file is
+    read whole or, if it is damaged anywhere, not at all.
     """
-    with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
     try:
-        raw = (spark.read.schema(with_corrupt).option("multiLine", multiline)
-               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-               .json(path))
+        if multiline:
+            return _read_json_arrays(spark, path, schema)
+        with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
+        raw = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
+               .option("columnNameOfCorruptRecord", CORRUPT).json(path))
     except AnalysisException:
         log.warning("store %s not found; reading it as empty", path)
         return _empty(spark, schema), 0
@@ -51,9 +111,7 @@ def read_json_store(spark: SparkSession, path: str, schema: StructType,
     if bad:
         log.warning("store %s has %d unparseable records; they are skipped and the "
                     "store is left as it is", path, bad)
-    rows = (spark.read.schema(schema).option("multiLine", multiline)
-            .option("mode", "DROPMALFORMED").json(path))
-    return rows, bad
+    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path), bad
 
 
 def read_comment_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
