@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from threadlens.operators.util import broadcast_if_small, materialize
 UNKNOWN = "unknown"
 SCALE = 1_000_000
 ALPHA = 0.5
+# Nats by which a text of one or two words must speak against its label.
+SHORT_MARGIN = 10.0
 
 # Accented Latin letters folded to their base letter before featurizing, so
 # that 'está' and 'esta' (or a decomposed 'é') share features.
@@ -156,9 +159,12 @@ def _wide_weights(model: LanguageModel) -> DataFrame:
 
 
 def detect_language(df: DataFrame, model: LanguageModel, text_col: str, key: list[str],
-                    out_col: str = "lang") -> DataFrame:
+                    out_col: str = "lang", scores_col: str | None = None) -> DataFrame:
     """Add ``out_col`` with the detected code (or ``unknown``) of ``text_col``.
 
+    ``scores_col``, if named, is added too: a map from every language of the model
+    to the text's score, in nats.
+
     Rows must be unique by ``key``. Only ``key`` and one word per row travel
     through the explode: a word seen in fitting takes its precomputed score
     from the word table, and only unseen words are split into trigrams.
@@ -169,7 +175,8 @@ def detect_language(df: DataFrame, model: LanguageModel, text_col: str, key: lis
     """
     codes = [code for code, _, _ in model.langs]
     if not codes:
-        return df.withColumn(out_col, F.lit(UNKNOWN))
+        empty = {scores_col: F.create_map().cast("map<string,double>")} if scores_col else {}
+        return df.withColumns({out_col: F.lit(UNKNOWN), **empty})
     n = len(codes)
     table, wide = model.lookup_tables()
     trigram_weights = wide.select("_f", *[F.col(f"_w{i}").alias(f"_t{i}") for i in range(n)])
@@ -193,4 +200,26 @@ def detect_language(df: DataFrame, model: LanguageModel, text_col: str, key: lis
     best = F.element_at(F.array(*[F.lit(c) for c in codes]),
                         F.array_position(scores, F.array_max(scores)).cast("int"))
     judged = F.coalesce(F.col(text_col).rlike(LETTER_PATTERN), F.lit(False)) & (count > 0)
-    return scored.select(*df.columns, F.when(judged, best).otherwise(F.lit(UNKNOWN)).alias(out_col))
+    nats = F.map_from_arrays(F.array(*[F.lit(c) for c in codes]), F.transform(scores, lambda s: s / SCALE))
+    return scored.select(*df.columns, F.when(judged, best).otherwise(F.lit(UNKNOWN)).alias(out_col),
+                         *([nats.alias(scores_col)] if scores_col else []))
+
+
+def doubtful_samples(samples: DataFrame, folds: int = 5, least_words: int = 3, short_margin: float = SHORT_MARGIN) -> DataFrame:
+    """Labelled samples whose text is in another language than their label: ``sample_id``, ``lang``, ``likely_lang``.
+
+    Every sample is judged by a model fitted on the other folds, so no label
+    speaks for itself. Texts of fewer than ``least_words`` words must score at
+    least ``short_margin`` nats better in the other language. Labels are compared as
+    cleaned codes; texts without letters and rows without a label are never listed.
+    """
+    labelled = samples.select("sample_id", clean_code(F.col("lang")).alias("label"), "text").where("label IS NOT NULL AND text IS NOT NULL")
+    fold = F.pmod(F.xxhash64("sample_id"), F.lit(folds))
+    judged = reduce(DataFrame.unionByName, [
+        detect_language(labelled.where(fold == i), fit_language_model(labelled.where(fold != i), lang_col="label"), "text",
+                        ["sample_id"], "likely_lang", "scores") for i in range(folds)])
+    ahead = F.element_at("scores", F.col("likely_lang")) - F.coalesce(F.try_element_at("scores", F.col("label")), F.lit(-math.inf))
+    n_words = F.size(words(F.col("text")))
+    return judged.where((F.col("likely_lang") != UNKNOWN) & (F.col("likely_lang") != F.col("label"))
+                        & ((n_words >= least_words) | (ahead >= short_margin))).select(
+        "sample_id", F.col("label").alias("lang"), "likely_lang")

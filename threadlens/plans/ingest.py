@@ -15,7 +15,7 @@ from threadlens.functions.scores import percent_text
 from threadlens.functions.timestamps import parse_published_at
 from threadlens.operators import ingest as ing
 from threadlens.operators.chains import chain_order, dedup_pages
-from threadlens.operators.language import (clean_code, detect_language, fit_language_model,
+from threadlens.operators.language import (clean_code, detect_language, doubtful_samples, fit_language_model,
                                            save_language_model)
 from threadlens.operators.stores import append_rows
 from threadlens.operators.util import materialize, prefix_sum
@@ -220,6 +220,20 @@ def language_id_eval(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("accuracy", F.col("n_correct") / F.col("n_test")))
 
 
+def language_sample_audit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled samples whose label is probably wrong, with the language they seem to be in.
+
+    The samples that are fit for fitting (labelled and not listed) are written to
+    ``out_dir/samples``; ``Tables(spark, root, lang_samples=...)`` lets jobs use them.
+    """
+    out_dir = out_dir or new_run_dir(spark, "language_sample_audit")
+    samples = Tables(spark, root).lang_samples
+    doubtful = materialize(doubtful_samples(samples))
+    (samples.where(clean_code(F.col("lang")).isNotNull()).join(doubtful.select("sample_id"), "sample_id", "left_anti")
+     .select(samples.columns).write.parquet(f"{out_dir}/samples"))
+    return doubtful
+
+
 def english_filter_short_texts(spark: SparkSession, root: str) -> DataFrame:
     """How well labelled texts of one, two, and three or more words are told apart.
 
