@@ -45,6 +45,14 @@ def test_nothing_to_drop(spark, rows):
     assert out.columns == ["doc_id", "text", "line", "n_lines", "n_dropped"] and out.count() == len(rows)
 
 
+def test_columns_of_any_name_are_kept(spark):
+    rows = [(1, "a line that two hold\nmine", 1, 2, 3, 4), (2, "a line that two hold", 5, 6, 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, _row int, _dropped int, _kept_ int")
+    out = line_dedup.drop_repeated_lines(docs)
+    assert out.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert sorted(map(tuple, out.collect())) == [(*rows[0], 2, 0), (2, "", *rows[1][2:], 1, 1)]
+
+
 def test_a_full_filter_changes_nothing(spark, sf001):
     docs = table(spark, sf001, "documents")
     small = line_dedup.drop_repeated_lines(docs, max_bits=1 << 20).select("doc_id", "text").collect()

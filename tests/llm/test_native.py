@@ -33,28 +33,41 @@ def test_each_participant_becomes_the_assistant_once(spark):
     assert [rows[1, "bob"].text[s.start:s.end] for s in rows[1, "bob"].targets] == ["<|im_end|>"]
 
 
-def test_long_dialogues_keep_every_turn(spark):
-    turns = spark.range(1000).selectExpr("1 AS conv_id", "id DIV 300 AS turn", "concat('s', id % 2) AS role",
-                                         "concat('t', id) AS text")
-    rows = chat.rotate_perspectives(turns, part_turns=64).collect()
-    assert max(r.n_turns for r in rows) <= 64
-    said = [r.text[s.start:s.end] for r in rows for s in r.targets]
-    assert sorted(said) == sorted(f"t{i}<|im_end|>" for i in range(1000))
-
-
-def test_further_parts_keep_their_instructions(spark):
-    # Chat turns made up for this test, numbered by time stamps far apart.
-    turns = spark.range(1000).selectExpr(
-        "7 AS conv_id", "1700000000 + id * 977 AS turn",
-        "CASE WHEN id IN (0, 1, 5) THEN 'system' WHEN id % 2 = 0 THEN 'ann' ELSE 'bob' END AS role", "concat('t', id) AS text")
-    rows = chat.rotate_perspectives(turns, part_turns=64).collect()
-    assert sorted((r.part, r.perspective) for r in rows) == [(k, who) for k in range(16) for who in ("ann", "bob")]
-    for r in rows:
-        said = re.findall(r"t(\d+)<\|im_end\|>", r.text)
-        own = range(64 * r.part, min(1000, 64 * r.part + 64))
-        assert [int(x) for x in said] == ([0, 1] if r.part else []) + list(own) and r.n_turns == len(own)
-        assert r.text.startswith("<|im_start|>system\nt0<|im_end|>\n<|im_start|>system\nt1<|im_end|>\n")
-        assert all(r.text[:s.start].endswith("<|im_start|>assistant\n") for s in r.targets)
+def plain_rendering(turns, perspective):
+    """The whole dialogue (speaker, text) in one text, and the spans trained on."""
+    text, spans = "", []
+    for k, (speaker, said) in enumerate(turns):
+        header = "assistant" if speaker == perspective else "system" if speaker == "system" else f"user name={speaker}"
+        text += ("\n" if k else "") + f"<|im_start|>{header}\n"
+        if speaker == perspective:
+            spans.append((len(text), len(text) + len(said) + len("<|im_end|>")))
+        text += said + "<|im_end|>"
+    return text, spans
+
+
+def test_long_dialogues_are_rendered_whole_for_everyone(spark):
+    # Chat turns made up for this test: twelve instructions first, one speaker who leaves early, very long texts.
+    turns = [("system", f"rule {i}") for i in range(12)] + [("eve", "hi"), ("ann", "é" * 100_000)]
+    turns += [("ann" if i % 2 else "bob", f"t{i}") for i in range(986)]
+    rows = spark.createDataFrame([(7, 1_700_000_000 + i * 977, *t) for i, t in enumerate(turns)],
+                                 "conv_id long, turn long, role string, text string").repartition(5)
+    for part_turns in (64, 256, 5000):
+        parts = {}
+        for r in chat.rotate_perspectives(rows, part_turns=part_turns).orderBy("part").collect():
+            assert r.n_turns <= part_turns
+            parts.setdefault(r.perspective, []).append(r)
+        assert set(parts) == {"ann", "bob", "eve"}
+        for who, own in parts.items():
+            text, spans, at = "", [], 0
+            for r in own:
+                spans += [(at + s.start, at + s.end) for s in r.targets]
+                text, at = text + r.text, at + len(r.text)
+            assert (text, spans) == plain_rendering(turns, who)
+
+
+def test_no_dialogues_give_no_rows(spark):
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.rotate_perspectives(none).count() == 0
 
 
 def brute_copies(rows):
@@ -88,6 +101,10 @@ def test_index_outlives_the_table_name(spark):
     assert sorted(map(tuple, spark.table(index).select("digest", "keep_id").collect())) == [("x", 4), ("y", 6), ("z", 7)]
 
 
+def test_index_buckets_grow_with_the_digests():
+    assert [exact_dedup.buckets_for(n) for n in (0, 10**6, 10**9, 10**13)] == [64, 64, 954, 100_000]
+
+
 def brute_passages(docs, items, size=10):
     windows = {}
     for item, text in items:

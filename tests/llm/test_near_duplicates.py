@@ -47,14 +47,14 @@ def test_large_groups_in_tiles_and_odd_rows(spark, monkeypatch):
     draw = random.Random(3)
     base = [f"w{draw.randrange(900)}" for _ in range(120)]
     rows = [(i, " ".join(base[:k] + [f"new{i}"] + base[k + 1:])) for i in range(60) for k in [draw.randrange(120)]]
-    rows += [(100, None), (101, ""), (None, "..."), (102, "one two"), (103, "One, TWO!"), (104, "one two three"),
+    rows += [(100, None), (101, ""), (None, "..."), (102, "one two"), (103, "One, TWO!"), (104, "one two three"), (104, "one two three"),
              (105, "word " * 30000), (None, "no id here at all"), (5, rows[5][1]), (5, "another text with the same id")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, node string")
     got = near.similar_documents(docs)
     assert result(got) == brute(rows)
     kept = near.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert kept.dropDuplicates().count() == got.where("is_first").select("doc_id", "row").distinct().count()
+    assert kept.count() == got.where("is_first").select("doc_id", "row").distinct().count() < got.where("is_first").count()
 
 
 def test_no_documents(spark):

@@ -3,20 +3,21 @@
 A dialogue between several speakers is rendered once for each of them: that
 speaker's turns become the assistant's and are trained on, all others speak as
 named users. Turns of the system role stay system turns in every rendering.
+
+Every participant gets the whole dialogue, whatever its length. A long one is
+written in consecutive parts, so that no row has to hold it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from threadlens.llm.common import checkpointed, table
+from threadlens.llm.sequences import placed
 
-# Turns rendered into one text. Longer dialogues go on in further parts.
+# Turns in one row. Longer renderings go on in further rows.
 PART_TURNS = 256
-# Most system turns at the start of a dialogue that its further parts repeat.
-OPENING_TURNS = 8
 SYSTEM = "system"
 UNKNOWN = "unknown"
 
@@ -31,9 +32,9 @@ def _rendered(turn: Column, speaker: Column) -> Column:
                     trained.alias("trained"))
 
 
-def _target_spans(turns: Column) -> Column:
-    """Character spans ``(start, end)`` of the trained bodies in the joined text."""
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+def _target_spans(turns: Column, start: Column) -> Column:
+    """Character spans ``(start, end)`` of the trained bodies in the joined text, which begins at ``start``."""
+    state = F.struct(start.alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def step(s: Column, t: Column) -> Column:
         start = s["at"] + F.length(t["header"])
@@ -49,54 +50,35 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
                         speaker: str = "role", text: str = "text", part_turns: int = PART_TURNS) -> DataFrame:
     """Render each dialogue once per participant.
 
-    Returns one row per conversation, part and participant: the conversation
-    column, ``part``, ``perspective`` (the speaker rendered as assistant),
-    ``n_turns``, ``text`` and ``targets``, the character spans to train on (the
-    assistant's bodies with their end marks). Part k holds the turns from place
-    ``k * part_turns`` of the dialogue. Parts after the first begin with the
-    system turns that open the dialogue, at most ``OPENING_TURNS``; ``n_turns``
-    doesn't count these again.
-
-    A part holds at most ``part_turns`` turns and is rendered for those who
-    speak in it, so neither a conversation with a large share of all turns nor
-    one with many speakers gathers in one row, and output grows in proportion
-    to its input. Turns are ordered by ``order`` (nulls first), equal ones by
-    speaker and text; repeated turns are all kept. A null speaker is called
-    "unknown" and a null text is empty. Conversations in which only the system
-    speaks have no participant and give no row. Other columns are ignored.
+    Returns rows of the conversation column, ``perspective`` (the speaker rendered
+    as assistant), ``part``, ``n_turns``, ``text`` and ``targets``, the character
+    spans of that text to train on (the assistant's bodies with their end marks).
+    Part k holds the turns from place ``k * part_turns`` on. The texts of a
+    perspective's parts, joined as they are, make the whole rendering: each
+    participant has every part, whether they speak in it or not.
+
+    Turns are ordered by ``order`` (nulls first), equal ones by speaker and text;
+    repeated turns are all kept. A null speaker is called "unknown" and a null text
+    is empty. Conversations in which only the system speaks have no participant and
+    give no row. Other columns are ignored.
     """
     said = turns.select(F.col(conversation).alias("conversation"), F.col(order).alias("position"),
                         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN)).alias("speaker"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # Turns are sorted over all tasks and counted per task, so that no window spans a whole conversation.
-    order_by = "position", "speaker", "text"
-    dealt = checkpointed(said.repartitionByRange("conversation", *order_by).withColumn("block", F.spark_partition_id()))
-    earlier = Window.partitionBy("_conversation").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = (dealt.groupBy(F.col("conversation").alias("_conversation"), F.col("block").alias("_block"))
-              .agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
-    in_block = F.row_number().over(Window.partitionBy("conversation", "block").orderBy(*order_by)) - 1
-    placed = (dealt.withColumn("in_block", in_block)
-              .join(before, F.col("conversation").eqNullSafe(F.col("_conversation")) & (F.col("block") == F.col("_block")))
-              .withColumn("place", F.col("before") + F.col("in_block"))
-              .select("conversation", F.floor(F.col("place") / part_turns).alias("part"), "place", "speaker", "text"))
-    opens = (F.col("speaker") == SYSTEM) & (F.col("place") < min(OPENING_TURNS, part_turns))
-    openings = (placed.groupBy("conversation")
-                .agg(F.max("part").alias("last"),
-                     F.array_sort(F.collect_list(F.when(opens, F.struct("place", "speaker", "text")))).alias("turns"))
-                .where("last > 0")
-                .select("conversation", F.explode(F.sequence(F.lit(1).cast("long"), "last")).alias("part"),
-                        F.filter("turns", lambda t, i: t["place"] == i).alias("turns"))
-                .select("conversation", "part", F.inline("turns")))
-    parts = (placed.unionByName(openings).groupBy("conversation", "part")
-             .agg(F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns")))
-    speakers = F.array_remove(F.array_distinct(F.transform("turns", lambda t: t["speaker"])), SYSTEM)
-    views = parts.select("*", F.explode(speakers).alias("perspective"))
+    turn = F.struct("place", "speaker", "text")
+    parts = (placed(said, "conversation", ["position", "speaker", "text"])
+             .groupBy("conversation", F.floor(F.col("place") / part_turns).alias("part"))
+             .agg(F.array_sort(F.collect_list(turn)).alias("turns")))
+    speakers = checkpointed(said.where(F.col("speaker") != SYSTEM)
+                            .select(F.col("conversation").alias("_conversation"), F.col("speaker").alias("perspective")).distinct())
+    views = parts.join(speakers, F.col("conversation").eqNullSafe(F.col("_conversation")))
+    # A further part begins with the line break that parts its first turn from the one before.
+    joint = F.when(F.col("part") > 0, F.lit("\n")).otherwise(F.lit(""))
     views = views.withColumn("rendered", F.transform("turns", lambda t: _rendered(t, F.col("perspective"))))
     return views.select(
-        F.col("conversation").alias(conversation), "part", "perspective",
-        F.size(F.filter("turns", lambda t: t["place"] >= F.col("part") * part_turns)).alias("n_turns"),
-        F.array_join(F.transform("rendered", lambda t: F.concat(t["header"], t["body"])), "\n").alias("text"),
-        _target_spans(F.col("rendered")).alias("targets"))
+        F.col("conversation").alias(conversation), "perspective", "part", F.size("turns").alias("n_turns"),
+        F.concat(joint, F.array_join(F.transform("rendered", lambda t: F.concat(t["header"], t["body"])), "\n")).alias("text"),
+        _target_spans(F.col("rendered"), F.length(joint)).alias("targets"))
 
 
 def participant_views(spark: SparkSession, folder: str) -> DataFrame:

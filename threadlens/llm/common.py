@@ -44,14 +44,25 @@ def ascii_words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " ", -1), "")
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores as ``df`` needs to have no column of that name."""
+    taken = {name.lower() for name in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of ``docs`` that are not in ``rows`` (``doc_id``, and ``row``, the hash of the text).
 
     A null id matches a null id; rows that share only the id stay apart.
     """
-    drop = rows.select(F.col("doc_id").alias("_drop_id"), F.col("row").alias("_drop_row"))
-    return docs.join(drop, docs["doc_id"].eqNullSafe(drop["_drop_id"])
-                     & (F.xxhash64(docs["text"]) == drop["_drop_row"]), "left_anti")
+    ids, hashes = free_names(docs, "_drop_id", "_drop_row")
+    drop = rows.select(F.col("doc_id").alias(ids), F.col("row").alias(hashes))
+    return docs.join(drop, docs["doc_id"].eqNullSafe(drop[ids]) & (F.xxhash64(docs["text"]) == drop[hashes]), "left_anti")
 
 
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:

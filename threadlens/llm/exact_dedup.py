@@ -19,17 +19,25 @@ from threadlens.llm.common import checkpointed, table
 # A single space needs no change, so only other runs of white space match.
 SPACE_RUNS = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
+# Spark's own limit for a bucketed table.
+MOST_BUCKETS = 100_000
+
 
 def text_digest(text: Column) -> Column:
     """SHA-256 (hex) of a text with each run of ASCII white space made one space; null is empty."""
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), SPACE_RUNS, " "), 256)
 
 
-def open_index(spark: SparkSession, path: str, buckets: int = 64) -> str:
+def buckets_for(digests: int) -> int:
+    """Buckets for an index of so many digests: about 100 MB each, and enough to keep many tasks busy."""
+    return min(MOST_BUCKETS, max(64, -(-digests // (1 << 20))))
+
+
+def open_index(spark: SparkSession, path: str, buckets: int) -> str:
     """Name of the index table at ``path``, created there if it does not exist.
 
-    A later session opens the same folder with the same number of buckets.
-    Choose it so that a bucket of digests (about 100 bytes each) fits a task.
+    A later session opens the same folder with the same number of ``buckets``
+    (:func:`buckets_for` the digests it will come to hold).
     """
     name = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest STRING, keep_id BIGINT) USING parquet "
@@ -76,9 +84,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     digests = checkpointed(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                                        F.monotonically_increasing_id().alias("row"),
                                        text_digest(F.col("text")).alias("digest")))
-    index = open_index(spark, new_run_dir(spark, "digest-index"))
-    middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0] or 0
-    earlier = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    rows, middle = digests.agg(F.count("*"), F.percentile_approx("doc_id", 0.5)).first()
+    index = open_index(spark, new_run_dir(spark, "digest-index"), buckets_for(rows))
+    earlier = F.coalesce(F.col("doc_id") <= (middle or 0), F.lit(False))
     add_delivery(digests.where(earlier), index)
     add_delivery(digests.where(~earlier), index)
     return memberships(digests, index).select(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.arrays import chunks, lines, mix, span_hashes, utf8
-from threadlens.llm.common import checkpointed, small_batches, table
+from threadlens.llm.common import checkpointed, free_names, small_batches, table
 
 MIN_CHARS = 10
 SEGMENT_BITS = 1 << 20
@@ -136,20 +136,23 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_bits: i
     One of at least ``min_chars`` characters that several documents hold stays
     only in the document with the smallest id, there as often as it occurs.
     Null and empty texts are one empty line. Rows without an id count as one
-    document after all others. All columns of ``docs`` are kept.
+    document after all others. All columns of ``docs`` are kept, but for ones
+    named like the counts.
     """
+    docs = docs.drop("n_lines", "n_dropped")
+    id_, row, dropped, kept_text = free_names(docs, "_id", "_row", "_dropped", "_kept")
     drops = repeated_lines(docs, min_chars, max_bits).select(
-        F.col("doc_id").alias("_id"), F.col("row").alias("_row"), F.col("dropped").alias("_dropped"))
-    same = (F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_row"))
+        F.col("doc_id").alias(id_), F.col("row").alias(row), F.col("dropped").alias(dropped))
+    same = (F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == F.col(id_)) & (F.xxhash64(docs["text"]) == F.col(row))
     text = F.coalesce(docs["text"], F.lit(""))
     split = F.split(text, "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_dropped"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col(dropped))
     joined = docs.join(drops, same, "left").withColumns({
         "n_lines": F.size(split).cast("long"),
-        "n_dropped": F.coalesce(F.array_size("_dropped"), F.lit(0)).cast("long"),
-        "_kept": F.when(F.col("_dropped").isNull(), text).otherwise(
+        "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
+        kept_text: F.when(F.col(dropped).isNull(), text).otherwise(
             F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n"))})
-    return joined.withColumn("text", F.col("_kept")).drop("_id", "_row", "_dropped", "_kept")
+    return joined.withColumn("text", F.col(kept_text)).drop(id_, row, dropped, kept_text)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

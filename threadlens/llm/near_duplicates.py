@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.arrays import chunks, mix, span_hashes, words
-from threadlens.llm.common import checkpointed, small_batches, table, without_rows
+from threadlens.llm.common import checkpointed, free_names, small_batches, table, without_rows
 from threadlens.llm.graph import components, star_links
 
 SHINGLE = 5
@@ -293,9 +293,20 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs``, all columns kept, with one document of each near-duplicate class."""
-    classes = similar_documents(docs.select("doc_id", "text"), threshold).where(~F.col("is_first"))
-    return without_rows(docs, classes)
+    """``docs``, all columns kept, with one document of each near-duplicate class.
+
+    Of rows that repeat an id and a text, one stays.
+    """
+    classes = checkpointed(similar_documents(docs.select("doc_id", "text"), threshold).select("doc_id", "row", "is_first"))
+    others = classes.where(~F.col("is_first"))
+    repeated = checkpointed(classes.where("is_first").groupBy("doc_id", "row").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
+    if repeated.isEmpty():
+        return without_rows(docs, others)
+    ids, hashes = free_names(docs, "_id", "_row")
+    again = repeated.select(F.col("doc_id").alias(ids), F.col("row").alias(hashes))
+    once = docs.join(again, docs["doc_id"].eqNullSafe(again[ids]) & (F.xxhash64(docs["text"]) == again[hashes]),
+                     "left_semi").dropDuplicates(["doc_id", "text"])
+    return without_rows(docs, others.select("doc_id", "row").union(repeated)).unionByName(once)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
