@@ -61,12 +61,34 @@ def test_usual_licence_files(spark):
                                   (4, f"{MIT_FILE}\n\n{BSD_FILE}\n{MIT_FILE}")], "doc_id long, text string")
     found = sorted((r.doc_id, r.first_line, r.last_line, r.license, len(r.differences))
                    for r in licenses.license_notices(docs).collect())
-    assert found == [(1, 4, 12, "MIT text", 0), (2, 2, 6, "BSD text", 0), (3, 0, 0, "BSD text", 0),
-                     (4, 4, 12, "MIT text", 0), (4, 19, 23, "BSD text", 0), (4, 32, 40, "MIT text", 0)]
+    assert found == [(1, 4, 12, "MIT text", 0), (2, 2, 10, "BSD-2-Clause", 0), (3, 0, 0, "BSD-2-Clause", 0),
+                     (4, 4, 12, "MIT text", 0), (4, 19, 27, "BSD-2-Clause", 0), (4, 32, 40, "MIT text", 0)]
+
+
+def test_variants_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+           "later version.")
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    third = ("\n\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or\n"
+             "promote products derived from this software without specific prior written permission.")
+    texts = {gnu.format("General", 2): "GPL-2.0 notice", gnu.format("General", 3): "GPL-3.0 notice",
+             gnu.format("Lesser General", 3): "LGPL-3.0 notice", gnu.format("Lesser General", "2.1"): "LGPL-2.1 notice",
+             gnu.format("Affero General", 3): "AGPL-3.0 notice", gnu.format("General", 7): None,
+             gnu.format("Library General", 2): None, cc.format(""): "CC-BY-4.0 text", cc.format("-ShareAlike"): "CC-BY-SA-4.0 text",
+             cc.format("-NonCommercial"): "CC-BY-NC-4.0 text", cc.format("-NonCommercial-ShareAlike"): "CC-BY-NC-SA-4.0 text",
+             BSD_FILE + third: "BSD-3-Clause", "It is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+             "It is not licensed under the Apache License, Version 2.0.": None,
+             "It is no longer released under the MIT License.": None}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in licenses.license_notices(docs).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert found == {i: [name] for i, name in enumerate(texts.values()) if name}
 
 
 def test_notices_next_to_each_other(spark):
-    gpl = licenses.TEMPLATES["GPL notice"]
+    gpl = licenses.TEMPLATES["GPL-3.0 notice"]
     short = ["Licensed under CC BY 4.0.", "Released under the MIT License.", "Licensed under CC BY-SA 4.0."]
     docs = spark.createDataFrame([
         (1, "\n".join([short[0], *re.findall(r".{1,70}(?:\s|$)", gpl), short[1]])), (2, " ".join([*short, gpl])),
@@ -74,7 +96,7 @@ def test_notices_next_to_each_other(spark):
     found = {}
     for r in sorted(licenses.license_notices(docs).collect(), key=lambda r: (r.doc_id, r.first_line, r.license)):
         found.setdefault(r.doc_id, []).append(r.license)
-    assert found == {1: ["CC-BY-4.0", "GPL notice", "MIT"], 2: ["CC-BY-4.0", "CC-BY-SA-4.0", "GPL notice", "MIT"],
+    assert found == {1: ["CC-BY-4.0", "GPL-3.0 notice", "MIT"], 2: ["CC-BY-4.0", "CC-BY-SA-4.0", "GPL-3.0 notice", "MIT"],
                      3: ["CC-BY-4.0"] * 300 + ["CC-BY-SA-4.0"] * 300 + ["MIT"] * 300}
 
 

@@ -1,10 +1,11 @@
 """Find licence notices by how much a known text helps to compress them.
 
 Word runs shared with a template mark the stretches of a text worth reading,
-over line breaks, blank lines and list numbers. A stretch is compared word by
-word with the templates whose words it holds. Of those it confirms, the one
-that helps most to compress it, as a raw dictionary, is a notice; the text
-before and after that notice is searched again until nothing is left.
+over line breaks, blank lines and list numbers. A stretch is compressed with each
+template as a raw dictionary, and the templates are ranked by the bytes they save.
+The first of them whose wording the stretch holds is a notice, unless a word that
+differs names another licence. The text before and after that notice is searched
+again until nothing is left.
 """
 
 from __future__ import annotations
@@ -23,6 +24,16 @@ from pyspark.sql import functions as F
 from threadlens.llm.arrays import chunks, mix, span_hashes, utf8, words
 from threadlens.llm.common import small_batches, table
 
+BSD_CONDITIONS = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                  "that the following conditions are met: Redistributions of source code must retain the above copyright "
+                  "notice, this list of conditions and the following disclaimer. Redistributions in binary form must "
+                  "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+                  "documentation and/or other materials provided with the distribution.")
+GNU_NOTICE = ("This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+              "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+              "later version.")
+CC_TEXT = "This work is licensed under a Creative Commons {terms} 4.0 International License."
+
 # Public wording of common licence notices.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -38,30 +49,39 @@ TEMPLATES = {
                 "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
                 "subject to the following conditions: The above copyright notice and this permission notice shall be "
                 "included in all copies or substantial portions of the Software.",
-    "BSD text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                "provided that the following conditions are met: Redistributions of source code must retain the above "
-                "copyright notice, this list of conditions and the following disclaimer.",
+    "BSD-2-Clause": BSD_CONDITIONS,
+    "BSD-3-Clause": BSD_CONDITIONS + " Neither the name of the copyright holder nor the names of its contributors may be used "
+                    "to endorse or promote products derived from this software without specific prior written permission.",
     "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
                 "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
                 "copies.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                  "General Public License as published by the Free Software Foundation, either version 3 of the "
-                  "License, or (at your option) any later version.",
+    "GPL-2.0 notice": GNU_NOTICE.format(work="program", name="General Public License", version="2"),
+    "GPL-3.0 notice": GNU_NOTICE.format(work="program", name="General Public License", version="3"),
+    "LGPL-2.1 notice": GNU_NOTICE.format(work="library", name="Lesser General Public License", version="2.1"),
+    "LGPL-3.0 notice": GNU_NOTICE.format(work="library", name="Lesser General Public License", version="3"),
+    "AGPL-3.0 notice": GNU_NOTICE.format(work="program", name="Affero General Public License", version="3"),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY text": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-4.0 text": CC_TEXT.format(terms="Attribution"),
+    "CC-BY-SA-4.0 text": CC_TEXT.format(terms="Attribution-ShareAlike"),
+    "CC-BY-NC-4.0 text": CC_TEXT.format(terms="Attribution-NonCommercial"),
+    "CC-BY-ND-4.0 text": CC_TEXT.format(terms="Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0 text": CC_TEXT.format(terms="Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0 text": CC_TEXT.format(terms="Attribution-NonCommercial-NoDerivatives"),
 }
 SHARED_WORDS = 3  # consecutive words of a template that make a place worth reading
 MARGIN = 12  # words read around such places, within their line; twice as many may lie between two of one stretch
 CONFIRMED = 0.85  # part of a template's words a notice must hold in order
 # A long stretch is read in overlapping parts; a notice begins and ends within OVERLAP words.
 PART, OVERLAP = 640, 160
-# A number or a short all-capital word tells versions and variants apart.
-TELLING = re.compile(r"\d+|[A-Z]{2,3}")
+# Words that tell versions and variants of a licence apart: numbers, short all-capital words and these.
+TELLING = re.compile(r"\d+|[A-Z]{2,3}|Library|(?i:lesser|affero|sharealike|noncommercial|noderivatives|noderivs|alike|commercial)")
+# Right before a notice, these say that the licence doesn't hold.
+DENIED = {"not", "never", "longer", "isn", "aren", "wasn"}
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # The number of a list item, at the start of a line or sentence.
 ITEM = re.compile(r"(?:^|[.:;]\s)[^\w\n]*(\d+)[.)](?=\s)", re.MULTILINE)
@@ -113,19 +133,17 @@ def wording_differences(template: str, words: list[str], items: frozenset[int] =
 def identify(text: str, words: list[str], items: frozenset[int]) -> tuple[int, int, str, int, tuple[str, ...]] | None:
     """The notice that helps most to compress ``text``: first word, end, template, bytes saved and differences."""
     tools, data, own = _compressors(), text.encode(), {w.lower() for w in words}
-    found, plain = [], 0
-    for name, template in TEMPLATES.items():
-        wanted = WORD.findall(template)
-        if sum(w.lower() in own for w in wanted) < CONFIRMED * len(wanted):
+    plain = len(tools[None].compress(data))
+    ranked = sorted(((plain - len(tools[name].compress(data)), name) for name in TEMPLATES), reverse=True)
+    for saved, name in ranked:
+        wanted = WORD.findall(TEMPLATES[name])
+        if saved <= 0 or sum(w.lower() in own for w in wanted) < CONFIRMED * len(wanted):
             continue
-        share, differences, first, end = wording_differences(template, words, items)
-        if share >= CONFIRMED and not any(TELLING.fullmatch(d[1:]) for d in differences):
-            plain = plain or len(tools[None].compress(data))
-            found.append((plain - len(tools[name].compress(data)), len(template), name, first, end, differences))
-    if not found:
-        return None
-    saved, _, name, first, end, differences = max(found)
-    return first, end, name, saved, tuple(differences)
+        share, differences, first, end = wording_differences(TEMPLATES[name], words, items)
+        denied = DENIED & {w.lower() for w in words[max(0, first - 2):first]}
+        if share >= CONFIRMED and not denied and not any(TELLING.fullmatch(d[1:]) for d in differences):
+            return first, end, name, saved, tuple(differences)
+    return None
 
 
 @lru_cache(maxsize=4096)
