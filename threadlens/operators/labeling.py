@@ -87,7 +87,7 @@ def weight_model(model_weights: DataFrame, class_names: DataFrame) -> WeightMode
     return WeightModel(table=table, classes=classes, slots=slots)
 
 
-def score(df: DataFrame, model: WeightModel, text_col: str) -> DataFrame:
+def score(df: DataFrame, model: WeightModel, text_col: str, distinct: bool = False) -> DataFrame:
     """Add the slot sums ``_s*`` of each row's text (any rows, repeats allowed).
 
     Labels depend on the text alone, so texts are keyed by their SHA-256 and
@@ -97,7 +97,8 @@ def score(df: DataFrame, model: WeightModel, text_col: str) -> DataFrame:
     repeated texts are scored once without a separate distinct step. The
     per-text sums are written and then joined back to the rows on the key:
     Spark splits the rows of a very common text over tasks only if both sides
-    of the join come straight from a shuffle.
+    of the join come straight from a shuffle. Callers whose texts are ``distinct``
+    have no common text, and spare that write.
     """
     keyed = df.withColumn("_tid", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     toks = F.concat(F.array(F.lit(BIAS)), F.coalesce(tokens(F.col(text_col)), F.array()))
@@ -108,9 +109,8 @@ def score(df: DataFrame, model: WeightModel, text_col: str) -> DataFrame:
     sums = joined.groupBy("_tid").agg(
         F.sum((F.col("_t") == F.lit(BIAS)).cast("long")).alias("_copies"),
         *[F.coalesce(F.sum(f"_s{i}"), F.lit(0)).alias(f"_s{i}") for i in range(n_slots)])
-    per_text = materialize(
-        sums.select("_tid", *[F.expr(f"_s{i} div _copies").alias(f"_s{i}") for i in range(n_slots)]))
-    return keyed.join(per_text, "_tid", "inner").drop("_tid")
+    per_text = sums.select("_tid", *[F.expr(f"_s{i} div _copies").alias(f"_s{i}") for i in range(n_slots)])
+    return keyed.join(per_text if distinct else materialize(per_text), "_tid", "inner").drop("_tid")
 
 
 def class_name(model: WeightModel, task: str, idx: Column) -> Column:

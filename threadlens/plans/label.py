@@ -49,13 +49,9 @@ def normalized_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_texts(spark: SparkSession, root: str):
-    """Distinct normalized texts with all model slot sums; the model too.
-
-    The distinct step already hash-partitions by text, so the per-text sum
-    after the token join needs no second shuffle.
-    """
+    """Distinct normalized texts with all model slot sums; the model too."""
     model = weight_model(spark, root)
-    return lab.score(normalized_texts(spark, root), model, "comment"), model
+    return lab.score(normalized_texts(spark, root), model, "comment", distinct=True), model
 
 
 # ---- scans, projections and sinks ---------------------------------------------
