@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from threadlens.config import new_run_dir
 from threadlens.functions.scores import percent_text
@@ -19,8 +17,9 @@ from threadlens.operators.language import (clean_code, detect_language, doubtful
                                            save_language_model)
 from threadlens.operators.stores import append_rows
 from threadlens.operators.util import materialize, prefix_sum
-from threadlens.schemas import COMMENT_FIELDS, COMMENTS
+from threadlens.schemas import COMMENT_FIELDS, COMMENTS, PLACED_COMMENTS
 from threadlens.sources.pages import thread_items
+from threadlens.sources.runs import Run
 from threadlens.sources.tables import Tables, content_key
 from threadlens.plans.landed_sql import (
     TOKEN_CHAIN_ORDER_SQL, ERROR_REASON_SQL, ID_LINES_SQL, REACHED_THREAD_ITEMS_SQL, THREAD_REACHED_SQL,
@@ -295,47 +294,41 @@ def video_cap(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
                        (F.col("en_before") + 1).cast("int").alias("arrival"), "comment")
 
 
-def write_stage_count(spark: SparkSession, stage: str, observed: Observation, path: str) -> None:
+def write_stage_count(run: Run, stage: str, observed: Observation) -> None:
     """Save an observed row count as a one-row (stage, n) table and log it."""
     n = int(observed.get.get("rows", 0))
     log.info("%s: %d rows", stage, n)
-    spark.createDataFrame([(stage, n)], "stage string, n long").write.mode("append").parquet(path)
+    run.write(run.spark.createDataFrame([(stage, n)], "stage string, n long"), "stage_counts")
 
 
-def run_ingest(spark: SparkSession, root: str, out_dir: str, cap: int = CAP) -> DataFrame:
+def run_ingest(spark: SparkSession, root: str, out_dir: str, cap: int = CAP, run: str | None = None) -> DataFrame:
     """The ingest with all its outputs, written under ``out_dir`` from one examination.
 
-    * ``comment_store``: kept comments, appended (earlier parts never rewritten);
+    * ``comment_store``: kept comments;
     * ``language_report``: examined items per crawl and language, with shares;
     * ``quarantine``: items of reached pages lacking text or author;
     * ``fetch_errors``: the error that stopped a listed video's fetch;
     * ``kept_per_video``: kept comments per crawl and listed video, zeros included.
 
-    Returns the kept rows as appended by this run.
+    They are published together (:mod:`threadlens.sources.runs`), beside those of
+    earlier runs. A retry under the name of a ``run`` that was published adds
+    nothing. Returns the kept rows of this run.
     """
-    lines, exam = examination(spark, root, cap)
-    exam.items = materialize(exam.items)  # four outputs read it
-    kept = ing.kept_per_line(exam.items, lines).select(*ing.FLAT_COLUMNS)
-    run_part = F.lit(f"run-{uuid.uuid4().hex}")  # tells this run's rows from earlier ones in out_dir
-    # Counted while the rows are written: no separate counting job.
-    saved = Observation("comments_saved")
-    (kept.observe(saved, F.count(F.lit(1)).alias("rows"))
-     .withColumn("ingest_run", run_part).write.mode("append")
-     .partitionBy("ingest_run").parquet(f"{out_dir}/comment_store"))
-    write_stage_count(spark, "comments_saved", saved, f"{out_dir}/stage_counts")
-    report = ing.language_report(ing.examined_language_counts(exam.items, lines), ["crawl_id"])
-    report.write.mode("overwrite").parquet(f"{out_dir}/language_report")
-    ing.quarantined(exam.items).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    ing.fetch_errors(exam.page_table, cap).write.mode("overwrite").parquet(f"{out_dir}/fetch_errors")
-    kept_once = exam.items.where("kept").groupBy(*ing.THREAD_KEY).agg(
-        F.count(F.lit(1)).alias("kept_once"))
-    (ing.listed_videos(lines).join(kept_once, ing.THREAD_KEY, "left")
-     .select("crawl_id", "videoId", "listed",
-             (F.col("listed") * F.coalesce("kept_once", F.lit(0))).cast("long").alias("kept"))
-     .write.mode("overwrite").parquet(f"{out_dir}/kept_per_video"))
-    stored = StructType([*kept.schema.fields, StructField("ingest_run", StringType())])
-    written = spark.read.schema(stored).parquet(f"{out_dir}/comment_store")
-    return written.where(F.col("ingest_run") == run_part).select(*ing.FLAT_COLUMNS)
+    job = Run(spark, out_dir, run)
+    if not job.is_published():
+        lines, exam = examination(spark, root, cap)
+        exam.items = materialize(exam.items)  # four outputs read it
+        # Counted while the rows are written: no separate counting job.
+        saved = Observation("comments_saved")
+        kept = ing.kept_per_line(exam.items, lines).select(*ing.FLAT_COLUMNS)
+        job.write(kept.observe(saved, F.count(F.lit(1)).alias("rows")), "comment_store")
+        write_stage_count(job, "comments_saved", saved)
+        job.write(ing.language_report(ing.examined_language_counts(exam.items, lines), ["crawl_id"]), "language_report")
+        job.write(ing.quarantined(exam.items), "quarantine")
+        job.write(ing.fetch_errors(exam.page_table, cap), "fetch_errors")
+        job.write(kept_counts(exam.items, lines), "kept_per_video")
+        job.publish()
+    return job.read("comment_store", PLACED_COMMENTS)
 
 
 def ingest_english_comments(spark: SparkSession, root: str, cap: int = CAP,
@@ -366,16 +359,20 @@ def percent_format(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
                          percent_text(F.col("n"), F.col("total")).alias("pct"))
 
 
-def comments_per_video(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
-    """Per crawl and listed video: lines naming it and comments kept (0 included)."""
-    lines, exam = examination(spark, root, cap)
-    kept = exam.items.where("kept").groupBy(*ing.THREAD_KEY).agg(
-        F.count(F.lit(1)).alias("kept_once"))
+def kept_counts(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per crawl and listed video: lines naming it and comments kept for them (0 included)."""
+    kept = items.where("kept").groupBy(*ing.THREAD_KEY).agg(F.count(F.lit(1)).alias("kept_once"))
     return (ing.listed_videos(lines).join(kept, ing.THREAD_KEY, "left")
             .select("crawl_id", "videoId", "listed",
                     (F.col("listed") * F.coalesce("kept_once", F.lit(0))).cast("long").alias("kept")))
 
 
+def comments_per_video(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
+    """Per crawl and listed video: lines naming it and comments kept (0 included)."""
+    lines, exam = examination(spark, root, cap)
+    return kept_counts(exam.items, lines)
+
+
 def video_language_mix(spark: SparkSession, root: str, cap: int = CAP) -> DataFrame:
     """Per crawl and listed video: text items landed, examined, and English among them."""
     lines, exam = examination(spark, root, cap)

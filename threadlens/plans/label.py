@@ -15,6 +15,7 @@ from threadlens.operators.stores import append_rows, dedup_store, split_valid
 from threadlens.operators.util import broadcast_if_small, materialize
 from threadlens.plans.ingest import write_stage_count
 from threadlens.schemas import COMMENT_FIELDS, COMMENTS, RESULT_FIELDS, RESULTS
+from threadlens.sources.runs import Run, read_published
 from threadlens.sources.stores import (read_comment_store, read_json_store, read_result_store,
                                        write_json_lines)
 from threadlens.sources.tables import Tables, content_key, table_path
@@ -285,17 +286,16 @@ def new_results(spark: SparkSession, root: str) -> DataFrame:
 
 def append_results(spark: SparkSession, earlier: DataFrame, new: DataFrame,
                    out_dir: str) -> DataFrame:
-    """Append ``new`` results as JSON Lines under ``out_dir``; return earlier + new.
+    """Publish ``new`` results as JSON Lines under ``out_dir``; return earlier + new.
 
     Earlier results are read where they are and never rewritten; the new
     rows are written with explicit nulls and raw UTF-8 and read back.
     """
-    saved = Observation("results_saved")
-    write_json_lines(new.select(*RESULT_FIELDS).observe(saved, F.count(F.lit(1)).alias("rows")),
-                     f"{out_dir}/results", mode="append")
-    write_stage_count(spark, "results_saved", saved, f"{out_dir}/stage_counts")
-    written = read_json_store(spark, f"{out_dir}/results", RESULTS)[0]
-    return append_rows(earlier, written)
+    run, saved = Run(spark, out_dir), Observation("results_saved")
+    run.write(new.select(*RESULT_FIELDS).observe(saved, F.count(F.lit(1)).alias("rows")), "results", "json")
+    write_stage_count(run, "results_saved", saved)
+    run.publish()
+    return append_rows(earlier, read_published(spark, out_dir, "results", RESULTS, fmt="json"))
 
 
 def label_comments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -319,7 +319,7 @@ def label_comments_resume(spark: SparkSession, root: str,
     out_dir = out_dir or new_run_dir(spark, "label_comments_resume")
     t = Tables(spark, root)
     norm = demojize(texts_to_label(spark, root), "comment", t.emoji_names)
-    written = read_json_store(spark, f"{out_dir}/results", RESULTS)[0]
+    written = read_published(spark, out_dir, "results", RESULTS, fmt="json")
     done = (t.label_results.select("comment").union(written.select("comment"))
             .where(F.col("comment").isNotNull()).distinct())
     todo = norm.join(done, "comment", "left_anti")

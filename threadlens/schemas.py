@@ -149,3 +149,6 @@ TABLE_SCHEMAS = {
     "documents": DOCUMENTS,
 }
 
+# A fetched comment with its place: the crawl, video, page and item it came from.
+PLACED_COMMENTS = StructType([StructField("crawl_id", LongType()), COMMENTS["videoId"], StructField("page_no", IntegerType()),
+                              StructField("item_pos", IntegerType()), *[f for f in COMMENTS.fields if f.name != "videoId"]])
