@@ -126,6 +126,12 @@ DOCUMENTS = StructType([
     StructField("source", StringType()),
 ])
 
+PAGE_LAYOUTS = StructType([
+    StructField("layout_id", LongType()),
+    StructField("family", StringType()),
+    *[StructField(part, StringType()) for part in ("before", "para_open", "para_close", "inset", "after")],
+])
+
 LANGUAGE_REPORT = StructType([
     StructField("crawl_id", LongType()),
     StructField("lang", StringType()),
@@ -147,6 +153,7 @@ TABLE_SCHEMAS = {
     "class_names": CLASS_NAMES,
     "model_weights": MODEL_WEIGHTS,
     "documents": DOCUMENTS,
+    "page_layouts": PAGE_LAYOUTS,
 }
 
 # A fetched comment with its place: the crawl, video, page and item it came from.
