@@ -142,3 +142,16 @@ def test_text_directly_in_the_body():
              f"<head><meta charset=utf-8><title>Ships</title><article><p>{say(6)}</p></article>"]
     assert html_text.extract(pages, html_text.train()) == [
         f"{say(9)} {say(5)} Bold end.", say(12), f"{say(6)}\n\n{say(4)}", say(6)]
+
+
+def test_page_in_one_form_hidden_parts_and_deep_nesting():
+    """Made-up pages: a form around everything, parts that aren't shown, and tags that never close."""
+    trees = html_text.train()
+    story = "".join(f"<p>Paragraph {i} tells at length what happened in the town that day, and why.</p>" for i in range(4))
+    want = [f"Paragraph {i} tells at length what happened in the town that day, and why." for i in range(4)]
+    menu = "<ul>" + "".join(f'<li><a href="/{i}">Place {i}</a></li>' for i in range(6)) + "</ul>"
+    form = f'<form method="post" action="./"><input type="hidden" name="s" value="1"><div id="menu">{menu}</div><div id="content">{story}</div></form>'
+    unseen = f'<div style="color: red; display: none"><p>Not shown.</p></div><p hidden>Nor this.</p><article>{story}</article>'
+    pages = [f"<html><body>{body}</body></html>" for body in (form, unseen)]
+    assert [text.split("\n\n") for text in html_text.extract(pages, trees)] == [want, want]
+    assert len(html_text.Page("<div>" * 100_000 + "x").elements) == 100_001

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -44,20 +45,26 @@ TAGS = ("article main section div p h1 h2 h3 ul ol li nav header footer aside fo
 TOKENS = ("nav menu header footer sidebar side widget ad ads advert sponsor promo banner cookie consent notice alert "
           "popup modal comment comments reply discussion form search login subscribe newsletter share social related "
           "recommended breadcrumb pagination tags meta copyright content article post entry story main body text "
-          "page").split()
+          "page card teaser grid").split()
+LEAN = 0.7  # added to the log-odds of main text: a lost article is worse than a stray line
+SHARED = 0.7  # weight of the evidence that siblings of one kind share
+SIZES = 23  # features of an element that are sizes and places
 _TAG = {t: i for i, t in enumerate(TAGS)}
 _TOKEN = {t: i for i, t in enumerate(TOKENS)}
 _SPACE = re.compile(r"\s+")
+_UNSEEN = re.compile(r"(?i)(^|;)\s*(display\s*:\s*none|visibility\s*:\s*hidden)")
 
 
 class Element:
     """An element: its parent's number, depth, and sizes of the text below it."""
 
-    __slots__ = ("tag", "tokens", "parent", "depth", "chars", "linked", "below", "children", "place", "main")
+    __slots__ = ("tag", "tokens", "parent", "depth", "chars", "linked", "below", "children", "place", "main",
+                 "hidden", "before", "blocks", "largest")
 
-    def __init__(self, tag: str, tokens: set[str], parent: int, depth: int, place: int):
+    def __init__(self, tag: str, tokens: set[str], parent: int, depth: int, place: int, hidden: bool = False):
         self.tag, self.tokens, self.parent, self.depth, self.place = tag, tokens, parent, depth, place
-        self.chars = self.linked = self.below = self.children = 0
+        self.chars = self.linked = self.below = self.children = self.before = self.blocks = self.largest = 0
+        self.hidden = hidden or tag in HIDDEN
         self.main = False
 
 
@@ -71,7 +78,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("html", set(), -1, 0, 0)]
         self.open, self.text = [0], []
-        self.hidden = self.links = self.loose = 0
+        self.hidden = self.links = self.loose = self.read = 0
+        self.counts = Counter({"html": 1})
         self.feed(html)
         if re.match("</?[A-Za-z]", self.rawdata):  # a tag that the page's end cuts off
             self.rawdata = ""
@@ -79,40 +87,46 @@ class Page(HTMLParser):
         for e in reversed(self.elements[1:]):
             up = self.elements[e.parent]
             up.chars, up.linked, up.below = up.chars + e.chars, up.linked + e.linked, up.below + e.below + 1
+            up.blocks += e.tag in BLOCKS
+            up.largest = max(up.largest, e.chars)
 
     def _end(self, depth: int) -> None:
         """Close open elements down to ``depth`` of them."""
         while len(self.open) > depth:
-            tag = self.elements[self.open.pop()].tag
-            self.hidden -= tag in HIDDEN
+            number = self.open.pop()
+            tag = self.elements[number].tag
+            self.counts[tag] -= 1
+            self.hidden -= self.elements[number].hidden
+            self.loose = 0 if number == self.loose else self.loose
             self.links -= tag == "a"
             if tag in BLOCKS:
                 self.text.append((0, None))
 
-    def _begin(self, tag: str, tokens: set[str], main: bool = False) -> None:
+    def _begin(self, tag: str, tokens: set[str], main: bool = False, hidden: bool = False) -> None:
         """Open an element inside the innermost open one."""
         parent = self.elements[self.open[-1]]
-        self.elements.append(Element(tag, tokens, self.open[-1], len(self.open), parent.children))
-        self.elements[-1].main = main
+        self.elements.append(Element(tag, tokens, self.open[-1], len(self.open), parent.children, hidden))
+        self.elements[-1].main, self.elements[-1].before = main, self.read
+        self.counts[tag] += 1
         parent.children += 1
         self.open.append(len(self.elements) - 1)
-        self.hidden += tag in HIDDEN
+        self.hidden += self.elements[-1].hidden
         self.links += tag == "a"
 
     def handle_starttag(self, tag, attrs):
         if tag == "body" or (self.elements[self.open[-1]].tag == "head" and tag not in IN_HEAD):
             self.handle_endtag("head")
-        if self.loose in self.open[1:] and (tag in BLOCKS or (self.open[-1] == self.loose and tag not in PHRASES)):
+        if self.loose and (tag in BLOCKS or (self.open[-1] == self.loose and tag not in PHRASES)):
             self._end(self.open.index(self.loose))
         if tag in BLOCKS:
             self.text.append((0, None))
-            tags = [self.elements[i].tag for i in self.open]
             closes, stop = ENDS.get(tag, ({"p"}, set()))
-            for k in range(len(tags) - 1, 0, -1):
-                if tags[k] in closes:
+            for k in range(len(self.open) - 1, 0, -1) if any(self.counts[t] for t in closes) else ():
+                outer = self.elements[self.open[k]].tag
+                if outer in closes:
                     self._end(k)
                     break
-                if tags[k] in stop or (tags[k] in BLOCKS and closes == {"p"}):
+                if outer in stop or (outer in BLOCKS and closes == {"p"}):
                     break
         if tag == "br":
             self.text.append((self.open[-1], " "))
@@ -120,13 +134,14 @@ class Page(HTMLParser):
             return
         named = {k: v or "" for k, v in attrs}
         tokens = set(re.findall(r"[a-z]+", " ".join(named.get(k, "") for k in ("class", "id", "role")).lower()))
-        self._begin(tag, tokens, "data-main" in named)
+        hidden = "hidden" in named or _UNSEEN.search(named.get("style", "")) is not None
+        self._begin(tag, tokens, "data-main" in named, hidden)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 0, -1) if self.counts[tag] else ():
             if self.elements[self.open[k]].tag == tag:
                 self._end(k)
                 break
@@ -141,6 +156,7 @@ class Page(HTMLParser):
             self.loose = self.open[-1]
         self.text.append((self.open[-1], data))
         size = len(data.strip())
+        self.read += size
         self.elements[self.open[-1]].chars += size
         self.elements[self.open[-1]].linked += size if self.links else 0
 
@@ -149,31 +165,51 @@ def element_features(page: Page) -> np.ndarray:
     """One row per element of a page."""
     elements = page.elements
     total = max(1, elements[0].chars)
+    # Siblings of the same kind: their number, text and text in links.
+    kinds = [(e.parent, e.tag, frozenset(e.tokens)) for e in elements]
+    alike: dict[tuple, list[int]] = {}
+    for kind, e in zip(kinds, elements):
+        sums = alike.setdefault(kind, [0, 0, 0])
+        sums[0], sums[1], sums[2] = sums[0] + 1, sums[1] + e.chars, sums[2] + e.linked
     sizes, rows, columns = [], [], []
-    own_at, above_at = 10 + len(TAGS), 10 + len(TAGS) + len(TOKENS)
+    own_at, above_at = SIZES + len(TAGS), SIZES + len(TAGS) + len(TOKENS)
     inherited: list[frozenset[int]] = []
     for i, e in enumerate(elements):
         up = elements[max(0, e.parent)]
+        number, chars, linked = alike[kinds[i]]
         sizes.append((e.depth, e.chars, e.chars / total, e.linked / max(1, e.chars), e.chars / (1 + e.below),
-                      e.below, e.place, up.children, e.chars / max(1, up.chars), e.place / max(1, up.children - 1)))
+                      e.below, e.place, up.children, e.chars / max(1, up.chars), e.place / max(1, up.children - 1),
+                      e.before / total, e.blocks, e.chars / (1 + e.blocks), e.chars / max(1, up.largest), e.largest / max(1, e.chars),
+                      up.chars / total, up.linked / max(1, up.chars), up.blocks,
+                      number, chars / number, chars / max(1, up.chars), linked / max(1, chars), chars / total))
         above = inherited[e.parent] if i else frozenset()
         own = frozenset(_TOKEN[t] for t in (*e.tokens, e.tag) if t in _TOKEN)
         found = [own_at + t for t in own] + [above_at + t for t in above]
         if e.tag in _TAG:
-            found.append(10 + _TAG[e.tag])
+            found.append(SIZES + _TAG[e.tag])
         rows += [i] * len(found)
         columns += found
         inherited.append(above | own if own else above)
     out = np.zeros((len(elements), above_at + len(TOKENS)), np.float32)
-    out[:, :10] = sizes
+    out[:, :SIZES] = sizes
     out[rows, columns] = 1
     return out
 
 
 def decide(page: Page, probability: np.ndarray) -> np.ndarray:
-    """The likeliest choice of elements with main text in which each one's parent has it too."""
-    yes = np.log(np.clip(probability, 1e-6, 1 - 1e-6))
-    no = np.log1p(-np.clip(probability, 1e-6, 1 - 1e-6))
+    """The likeliest choice of elements with main text in which each one's parent has it too.
+
+    Siblings of one kind without blocks inside, such as the paragraphs of an article, also
+    share their evidence, so that a short one goes with the others.
+    """
+    probability = np.clip(probability, 1e-6, 1 - 1e-6)
+    odds = np.log(probability / (1 - probability)) + LEAN
+    kinds: dict[tuple, int] = {}
+    kind = np.array([kinds.setdefault((e.parent, e.tag, frozenset(e.tokens)) if not e.blocks else (i,), len(kinds))
+                     for i, e in enumerate(page.elements)])
+    shared = (np.bincount(kind, odds) / np.bincount(kind))[kind]
+    odds = (1 - SHARED) * odds + SHARED * shared
+    yes, no = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
     with_main, without = yes.copy(), no.copy()
     for i in range(len(page.elements) - 1, 0, -1):
         up = page.elements[i].parent
@@ -216,6 +252,16 @@ def training_page(draw: random.Random, bare: bool = False) -> str:
         return draw.choice((f"<{tag}>{inner}</{tag}>", f"<div {named(names)}>{inner}</div>",
                             f"<{tag} {named(names)}>{inner}</{tag}>"))
 
+    # Parts are often named for what they hold, but not always.
+    maybe = lambda names: draw.choice((named(names), named(names), named([word()]), ""))
+
+    def cards(number: int) -> str:
+        """Teasers of other articles: a heading, a few words and mostly a link each."""
+        tag, about = draw.choice(("div", "div", "article", "li", "section")), maybe(["card", "teaser", "related", "promo"])
+        more = draw.random() < 0.8
+        each = "".join(f"<{tag} {about}><h3>{say(1, 8)}</h3><p>{say(4, 50)}</p>{link() if more else ''}</{tag}>" for _ in range(number))
+        return each if number == 1 else f'<{(outer := "ul" if tag == "li" else "div")} {maybe(["grid", "teaser", "related"])}>{each}</{outer}>'
+
     extras = [
         lambda: side("nav", ["nav", "menu", "breadcrumb", "pagination"], menu()),
         lambda: side("header", ["header", "banner"], say(1, 6) + draw.choice(("", menu()))),
@@ -224,10 +270,21 @@ def training_page(draw: random.Random, bare: bool = False) -> str:
         lambda: f'<div {named(["cookie", "consent", "notice", "alert", "popup", "modal"])}><p>{say(5, 40)}</p></div>',
         lambda: side("form", ["form", "search", "login", "subscribe", "newsletter"], f"<label>{say(1, 5)}</label><input><p>{say(2, 20)}</p>"),
         lambda: f'<div {named(["share", "social", "tags", "meta"])}>{link()} {link()}</div>',
+        lambda: f'<div {maybe(["cookie", "consent", "notice", "popup"])}>' + "".join(f"<p>{say(4, 60)}</p>" for _ in range(draw.randint(1, 4))) + f"<button>{word()}</button></div>",
+        lambda: cards(draw.randint(1, 8)),
+        lambda: "<div>" + "".join(f"<div>{link()}</div>" for _ in range(draw.randint(2, 12))) + "</div>",
+        lambda: draw.choice((" | ", "<br>", " ")).join(link() for _ in range(draw.randint(2, 12))),
+        lambda: f'<div style="display:none"><p>{say(3, 40)}</p></div>',
     ]
     comments = lambda: (f'<{(tag := draw.choice(("section", "div")))} {named(["comments", "comment", "discussion", "reply"])}><h3>{say(1, 3)}</h3>'
                         + "".join(f'<{draw.choice(("div", "p"))} class="{draw.choice(("comment", "reply", word()))}">{say(5, 80)}</p></div>'
                                   for _ in range(draw.randint(1, 6))) + f"</{tag}>")
+    if draw.random() < 0.5:  # readers' words are told by their form: a name and a text each, after the article
+        tag, inner, outer = draw.choice((("li", "ol", "section"), ("li", "ul", "div"), ("div", "div", "div"), ("article", "div", "section")))
+        name = draw.choice(("b", "strong", "span", "h4", "a"))
+        comments = lambda: (f"<{outer}><h{(level := draw.randint(2, 4))}>{say(1, 3)}</h{level}><{inner}>"
+                            + "".join(f"<{tag}><{name}>{word()} {word()}</{name}><p>{say(3, 60)}</p></{tag}>" for _ in range(draw.randint(1, 12)))
+                            + f"</{inner}></{outer}>")
     footer = side("footer", ["footer", "copyright"], f"&copy; {say(2, 20)}" + draw.choice(("", menu())))
     parts = [f"<h{draw.randint(1, 2)} data-main>{say(3, 14)}</h1>"] if draw.random() < 0.8 else []
     for _ in range(draw.choice((1, 2, 4, 8, 16))):
@@ -248,14 +305,39 @@ def training_page(draw: random.Random, bare: bool = False) -> str:
         top = draw.choice(("", menu(), f"{link()} | {link()} | {link()}<hr>"))
         end = draw.choice(("", "", f"<hr><p>&copy; {say(1, 8)} {link()}</p>"))
         return f"<body data-main>{top}{draw.choice((text, text, body))}{end}</body>"
-    names = ["content", "article", "post", "entry", "story", "main", "text"]
+    style = draw.random()
+    if style < 0.3:  # only one kind of paragraph, as most articles have
+        begin, end = draw.choice((("<div data-main>", "</div>"), ("<p data-main>", "</p>"), ("<p data-main>", "\n"), ("", "<br><br>"),
+                                  ("<font data-main>", "</font><br><br>"), ("<li data-main><span data-main>", "</span></li>")))
+        lines = [f"{begin}{say(1, draw.choice((10, 60)))}{end}" for _ in range(draw.choice((1, 2, 4, 8, 16)))]
+        if draw.random() < 0.3:
+            lines.insert(1, draw.choice(extras)())
+        body = "".join(lines)
+        if "<li" in begin:
+            body = f"<ol data-main>{body}</ol>"
+    names = ["content", "article", "post", "entry", "story", "main", "text", "page", "body"]
     core = draw.choice((f"<article data-main>{body}</article>", f"<div data-main {named(names)}>{body}</div>",
                         f"<main data-main>{body}</main>", f"<main data-main><article data-main {named(names)}>{body}</article></main>",
                         f"<div data-main {named([word()])}>{body}</div>"))
+    if draw.random() < 0.1:  # deep in layers of layout, which the parts around it aren't
+        depth = draw.randint(1, 100)
+        core = "<div data-main>" * depth + core + "</div>" * depth
     around = [draw.choice(extras)() for _ in range(draw.randint(0, 5))]
     cut = draw.randint(0, len(around))
+    if draw.random() < 0.15:
+        around[cut:cut] = [cards(draw.randint(2, 8)), cards(draw.randint(2, 8))]
+        cut += 1
+    if draw.random() < 0.15:
+        around.append(f"<div>{say(3, 40)}</div>")
     after = comments() if draw.random() < 0.4 else ""
-    page = "".join(around[:cut]) + core + after + "".join(around[cut:])
+    if draw.random() < 0.12:  # laid out as a table, with menus in cells beside or above the text
+        cells = "".join(f"<td>{part}</td>" for part in around[:cut])
+        page = (f"<table data-main><tr><td colspan=2>{say(1, 8)}</td></tr><tr data-main>{cells}<td data-main>{draw.choice((body, core))}</td></tr>"
+                f"<tr><td colspan=2><small>{say(2, 30)}</small></td></tr></table>")
+    else:
+        page = "".join(around[:cut]) + core + after + "".join(around[cut:])
+    if draw.random() < 0.15:  # the whole page sits in one form
+        page = f'<form data-main method="post"><input type="hidden" name="state">{page}</form>'
     if draw.random() < 0.5:
         page = f'<div data-main {named(["page", "wrapper", "container", "site"])}>{page}</div>'
     return f"<html><head><title>{say(2, 9)}</title></head><body data-main>{page}{footer if draw.random() < 0.9 else ''}</body></html>"
@@ -263,10 +345,10 @@ def training_page(draw: random.Random, bare: bool = False) -> str:
 
 @lru_cache(maxsize=1)
 def train(pages: int = 600, seed: int = 5) -> BoostedTrees:
-    """Trees fitted on the elements of ``pages`` composed pages and half as many bare ones."""
+    """Trees fitted on the elements of ``pages`` composed pages and a third as many bare ones."""
     draw = random.Random(seed)
     parsed = [Page(training_page(draw)) for _ in range(pages)]
-    parsed += [Page(training_page(draw, bare=True)) for _ in range(pages // 2)]
+    parsed += [Page(training_page(draw, bare=True)) for _ in range(pages // 3)]
     x = np.concatenate([element_features(p) for p in parsed])
     y = np.concatenate([[1.0] + [float(e.main) for e in p.elements[1:]] for p in parsed])
     return BoostedTrees(x, y)
