@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import html
 import re
+import uuid
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -76,6 +79,46 @@ def test_student_never_learns_from_the_text_it_judges(spark):
     assert [tuple(r) for r in alone.collect()] == [("aa", "mood", "high", "low", 0.5)]
 
 
+def test_many_texts_are_fitted_once_for_all_students(spark, monkeypatch, tmp_path):
+    """Made-up texts: "good" or "bad" among words of their own, which tell what a student learned from."""
+    monkeypatch.setattr(student, "BLOCK", 20)
+    fit = student.fit_block
+
+    def noted(texts, labels, sizes):
+        (tmp_path / uuid.uuid4().hex).write_text(str(len(texts)))
+        return fit(texts, labels, sizes)
+
+    monkeypatch.setattr(student, "fit_block", noted)
+    texts = spark.createDataFrame([(f"{'good' if i % 2 else 'bad'} own{i}", i % 2) for i in range(400)], "text string, mood int")
+    judged, students = student.cross_fit(texts, "text", {"mood": ["low", "high"]})
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) == 400
+    assert judged.where("weak_label = student_label").count() == 400
+    known = {(r.fold, r.token) for r in students.collect()}
+    for r in texts.select("text", student.fold_of("text").alias("k")).collect():
+        assert {k for k in range(-1, student.FOLDS) if (k, r.text.split()[1]) in known} == set(range(-1, student.FOLDS)) - {r.k}
+
+
+def test_block_fit_follows_the_plain_gradient(monkeypatch):
+    """Common and rare words get the weights that plain matrices give them."""
+    monkeypatch.setattr(student, "COMMON", 3)
+    rng = np.random.default_rng(5)
+    texts = pd.Series([["a"] + [f"w{k}" for k in rng.integers(0, 12, rng.integers(0, 6))] for _ in range(60)])
+    labels = np.stack([rng.integers(0, 2, 60), rng.integers(0, 3, 60)], axis=1)
+    words, weights = student.fit_block(texts, labels, [2, 3])
+    counts = np.array([[text.count(word) for word in words] for text in texts], float)
+    plain = np.zeros((len(words), 5))
+    speed, spread = np.zeros_like(plain), np.zeros_like(plain)
+    for _ in range(student.STEPS):
+        power = np.exp(counts @ plain)
+        chance = np.hstack([p / p.sum(axis=1, keepdims=True) for p in (power[:, :2], power[:, 2:])])
+        right = np.hstack([np.eye(2)[labels[:, 0]], np.eye(3)[labels[:, 1]]])
+        slope = counts.T @ (chance - right) / 60
+        spread, speed = 0.95 * spread + 0.05 * slope * slope, 0.9 * speed + 0.1 * slope
+        plain -= student.RATE * speed / (np.sqrt(spread) + 1e-6)
+    assert list(words) == sorted({word for text in texts for word in text})
+    assert np.abs(weights - plain).max() < 0.05
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_pages_hold_the_paragraphs_in_their_layout(spark, sf001, scale):
     root = sf001.replace("sf0.01", scale)

@@ -8,7 +8,8 @@ which makes their sums, and so the labels, the same in every run.
 
 To judge texts that already have a label, texts are also dealt into folds by their
 lower-cased form. Each fold is judged by a student of the other folds: texts that
-differ only in case never judge each other.
+differ only in case never judge each other. With enough texts a block lies within one
+fold, so it is fitted once and its weights serve the students of all other folds.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from threadlens.operators.util import broadcast_if_small, materialize
 
 FOLDS = 5
 BLOCK = 20_000     # texts fitted together
+COMMON = 256       # words of a block that are held as columns of a full matrix
 STEPS, RATE = 150, 0.1
 UNIT = 1000        # whole weights per unit of a logit
 
@@ -36,29 +38,43 @@ def fit_block(texts: pd.Series, labels: np.ndarray, sizes: list[int]) -> tuple[n
     Every text needs at least one token. Steps follow the gradient, scaled by its recent size.
     """
     lengths = texts.map(len).to_numpy()
-    words, word = np.unique(np.concatenate(texts.to_list()).astype(str), return_inverse=True)
+    word, words = pd.factorize(np.concatenate(texts.to_list()).astype(object), sort=True)
     text = np.repeat(np.arange(len(texts)), lengths)
-    text_starts = np.cumsum(lengths) - lengths
+    # A few words make up most of a text. They are counted in a full matrix, the others are listed.
+    common = np.argsort(-np.bincount(word), kind="stable")[:COMMON]
+    column = np.full(len(words), -1)
+    column[common] = np.arange(len(common))
+    rare = column[word] < 0
+    counts = np.zeros((len(texts), len(common)), np.float32)
+    np.add.at(counts, (text[~rare], column[word[~rare]]), 1)
+    text, word = text[rare], word[rare]
+    rare_texts, text_starts = np.unique(text, return_index=True)
     by_word = np.argsort(word, kind="stable")
-    word_starts = np.searchsorted(word[by_word], np.arange(len(words)))
+    rare_words, word_starts = np.unique(word[by_word], return_index=True)
     ends = np.cumsum(sizes)
-    right = np.zeros((len(texts), ends[-1]), np.float32)
+    right = np.zeros((ends[-1], len(texts)), np.float32)
     for task, end in enumerate(ends):
-        right[np.arange(len(texts)), end - sizes[task] + labels[:, task]] = 1
-    weights = np.zeros((len(words), ends[-1]), np.float32)
+        right[end - sizes[task] + labels[:, task], np.arange(len(texts))] = 1
+    weights = np.zeros((ends[-1], len(words)), np.float32)
     speed, spread = np.zeros_like(weights), np.zeros_like(weights)
     for _ in range(STEPS):
-        chance = np.add.reduceat(weights[word], text_starts)
+        chance = weights[:, common] @ counts.T
+        if len(word):
+            chance[:, rare_texts] += np.add.reduceat(np.take(weights, word, axis=1), text_starts, axis=1)
         for size, end in zip(sizes, ends):
-            part = chance[:, end - size:end]
-            part -= part.max(axis=1, keepdims=True)
+            part = chance[end - size:end]
+            part -= part.max(axis=0)
             np.exp(part, out=part)
-            part /= part.sum(axis=1, keepdims=True)
-        slope = np.add.reduceat(((chance - right) / len(texts))[text[by_word]], word_starts)
+            part /= part.sum(axis=0)
+        error = (chance - right) / len(texts)
+        slope = np.zeros_like(weights)
+        slope[:, common] = error @ counts
+        if len(word):
+            slope[:, rare_words] = np.add.reduceat(np.take(error, text[by_word], axis=1), word_starts, axis=1)
         spread = 0.95 * spread + 0.05 * slope * slope
         speed = 0.9 * speed + 0.1 * slope
         weights -= RATE * speed / (np.sqrt(spread) + 1e-6)
-    return words, weights
+    return words, weights.T
 
 
 def learn(texts: DataFrame, text_col: str, classes: dict[str, list[str]]) -> DataFrame:
@@ -67,10 +83,13 @@ def learn(texts: DataFrame, text_col: str, classes: dict[str, list[str]]) -> Dat
     ``texts`` are distinct, with a class index per task of ``classes`` (task -> class names).
     """
     sizes = [len(names) for names in classes.values()]
-    blocks = -(-texts.count() // BLOCK) or 1
-    left_out = F.filter(F.array(*[F.lit(k) for k in range(-1, FOLDS)]), lambda k: k != fold_of(text_col))
+    n = texts.count()
+    shared = n > FOLDS * BLOCK
+    blocks = max(1, round(n / (FOLDS * BLOCK)) if shared else -(-n // BLOCK))  # of each fold or of each student
+    fold = fold_of(text_col)
     rows = texts.select(
-        F.explode(left_out).alias("fold"), F.pmod(F.xxhash64(text_col), F.lit(blocks)).alias("block"), F.col(text_col).alias("text"),
+        (fold if shared else F.explode(_students_beside(fold))).alias("fold"),
+        F.pmod(F.xxhash64(text_col), F.lit(blocks)).alias("block"), F.col(text_col).alias("text"),
         F.concat(F.array(F.lit(BIAS)), tokens(F.col(text_col))).alias("tokens"), F.array(*classes).alias("labels"))
 
     def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -80,8 +99,21 @@ def learn(texts: DataFrame, text_col: str, classes: dict[str, list[str]]) -> Dat
         return pd.DataFrame({"fold": key[0], "token": words} | {f"_s{i}": whole[:, i] for i in range(whole.shape[1])})
 
     slots = [f"_s{i}" for i in range(sum(sizes))]
-    fitted = rows.groupBy("fold", "block").applyInPandas(fit, "fold int, token string, " + ", ".join(f"{s} long" for s in slots))
-    return fitted.groupBy("fold", "token").agg(*[F.expr(f"sum({s}) div {blocks}").alias(s) for s in slots])
+    # Fitting takes long for its few bytes: with spare partitions, few tasks get more than one block.
+    dealt = rows.repartition(4 * blocks * (FOLDS + 1), "fold", "block")
+    fitted = dealt.groupBy("fold", "block").applyInPandas(fit, "fold int, token string, " + ", ".join(f"{s} long" for s in slots))
+    sums = [F.sum(s).alias(s) for s in slots]
+    students = fitted.groupBy("fold", "token").agg(*sums)
+    if shared:
+        students = (students.select(F.explode(_students_beside(F.col("fold"))).alias("fold"), "token", *slots)
+                    .groupBy("fold", "token").agg(*sums))
+    folds = f"IF(fold = -1, {FOLDS}, {FOLDS - 1})" if shared else "1"
+    return students.select("fold", "token", *[F.expr(f"{s} div ({blocks} * {folds})").alias(s) for s in slots])
+
+
+def _students_beside(fold: Column) -> Column:
+    """The students that learn from texts of ``fold``."""
+    return F.filter(F.array(*[F.lit(k) for k in range(-1, FOLDS)]), lambda k: k != fold)
 
 
 def fold_of(text_col: str) -> Column:
