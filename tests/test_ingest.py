@@ -79,3 +79,25 @@ def test_null_text_is_not_examined(spark):
     rows = exam.items.select("item_pos", "examined", "kept", "lang").collect()
     assert sorted(tuple(r) for r in rows) == [(0, False, False, None), (1, True, True, "en")]
     assert ing.flattened(pages).where(F.col("comment").isNull()).count() == 1
+
+
+def test_caps_and_reports_need_no_comment_fields(spark):
+    """``judged`` tells the same about each item as ``items``, from the pages' languages alone."""
+    pages = spark.createDataFrame([tpage("v1", 0, ["fr", "en", "unknown"]), tpage("v1", 1, ["en", "de", "en"]),
+                                   tpage("v1", 2, ["en"], next_token=None)], THREAD_PAGES)
+    exam = ing.examine(pages, model(spark), None, cap=2)
+    told = ["page_no", "item_pos", "lang", "is_en", "en_before", "examined", "kept"]
+    rows = sorted(tuple(r) for r in exam.judged.select(told).collect())
+    assert rows == sorted(tuple(r) for r in exam.items.select(told).collect())
+    assert [r[4:] for r in rows] == [(0, True, False), (0, True, True), (1, True, False), (1, True, True), (2, False, False),
+                                     (2, False, False), (3, False, False)]
+    assert set(exam.judged.columns) == {"crawl_id", "videoId", *told}
+
+
+def test_landings_that_differ_keep_text_and_language_of_one(spark):
+    """Made-up pages that landed at the same moment with other texts."""
+    landings = [tpage("v1", 0, [lang], next_token=None) for lang in ("fr", "en", "de")]
+    for rows in (landings, landings[::-1]):
+        exam = ing.examine(spark.createDataFrame(rows, THREAD_PAGES), model(spark), None)
+        only, = exam.items.collect()
+        assert only.comment == WORDS[only.lang]

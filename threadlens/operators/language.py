@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import LETTER_PATTERN, strip_ws
+from threadlens.functions.text import strip_ws
 from threadlens.operators.util import broadcast_if_small, materialize
 
 UNKNOWN = "unknown"
@@ -158,9 +158,9 @@ def _wide_weights(model: LanguageModel) -> DataFrame:
                        *[F.col(f"`{c}`").alias(f"_w{i}") for i, c in enumerate(codes)])
 
 
-def detect_language(df: DataFrame, model: LanguageModel, text_col: str, key: list[str],
-                    out_col: str = "lang", scores_col: str | None = None) -> DataFrame:
-    """Add ``out_col`` with the detected code (or ``unknown``) of ``text_col``.
+def text_languages(df: DataFrame, model: LanguageModel, text_col: str, key: list[str],
+                   out_col: str = "lang", scores_col: str | None = None) -> DataFrame:
+    """``key`` and ``out_col``, the detected code (or ``unknown``) of ``text_col``; null for a null text.
 
     ``scores_col``, if named, is added too: a map from every language of the model
     to the text's score, in nats.
@@ -169,40 +169,45 @@ def detect_language(df: DataFrame, model: LanguageModel, text_col: str, key: lis
     through the explode: a word seen in fitting takes its precomputed score
     from the word table, and only unseen words are split into trigrams.
     Partial aggregation collapses a row's words to one row of sums before
-    any shuffle, and the sums are joined back on ``key`` (without a shuffle
-    when ``df`` is already partitioned by a subset of ``key`` and
-    co-partitioned joins on it are allowed).
+    any shuffle, and there is none if ``df`` is partitioned by a subset of ``key``.
     """
     codes = [code for code, _, _ in model.langs]
     if not codes:
         empty = {scores_col: F.create_map().cast("map<string,double>")} if scores_col else {}
-        return df.withColumns({out_col: F.lit(UNKNOWN), **empty})
+        return df.select(*key, F.when(F.col(text_col).isNotNull(), F.lit(UNKNOWN)).alias(out_col),
+                         *[value.alias(name) for name, value in empty.items()])
     n = len(codes)
     table, wide = model.lookup_tables()
     trigram_weights = wide.select("_f", *[F.col(f"_w{i}").alias(f"_t{i}") for i in range(n)])
-    occurrences = df.select(*key, F.explode(words(F.col(text_col))).alias("_word"))
+    # A text without words keeps one row, with a null word.
+    occurrences = df.select(*key, F.col(text_col).isNotNull().alias("_text"), F.explode_outer(words(F.col(text_col))).alias("_word"))
     looked_up = occurrences.join(table, "_word", "left")
     # Known words keep one row with their precomputed sums; an unseen word
     # becomes one row per trigram, scored by the trigram weights.
     pieces = looked_up.select(
-        *key, "_k", *[f"_w{i}" for i in range(n)],
-        F.explode(F.when(F.col("_k").isNull(), word_trigrams(F.col("_word")))
-                  .otherwise(F.array(F.lit(None).cast("string")))).alias("_feat"))
+        *key, "_text", "_k", *[f"_w{i}" for i in range(n)],
+        F.explode_outer(F.when(F.col("_k").isNull(), word_trigrams(F.col("_word")))).alias("_feat"))
     scored_pieces = pieces.join(trigram_weights, pieces["_feat"] == trigram_weights["_f"], "left")
-    sums = scored_pieces.groupBy(*key).agg(
+    sums = scored_pieces.groupBy(*key, "_text").agg(
         F.sum(F.coalesce(F.col("_k"), F.when(F.col("_f").isNotNull(), F.lit(1)))).alias("_known"),
         *[F.sum(F.coalesce(F.col(f"_w{i}"), F.col(f"_t{i}"))).alias(f"_s{i}") for i in range(n)])
-    scored = df.join(sums, key, "left")
     count = F.coalesce(F.col("_known"), F.lit(0))
     scores = F.array(*[
         F.lit(prior) + count * F.lit(base) + F.coalesce(F.col(f"_s{i}"), F.lit(0))
         for i, (_, prior, base) in enumerate(model.langs)])
     best = F.element_at(F.array(*[F.lit(c) for c in codes]),
                         F.array_position(scores, F.array_max(scores)).cast("int"))
-    judged = F.coalesce(F.col(text_col).rlike(LETTER_PATTERN), F.lit(False)) & (count > 0)
     nats = F.map_from_arrays(F.array(*[F.lit(c) for c in codes]), F.transform(scores, lambda s: s / SCALE))
-    return scored.select(*df.columns, F.when(judged, best).otherwise(F.lit(UNKNOWN)).alias(out_col),
-                         *([nats.alias(scores_col)] if scores_col else []))
+    return sums.select(*key, F.when(F.col("_text"), F.when(count > 0, best).otherwise(F.lit(UNKNOWN))).alias(out_col),
+                       *([nats.alias(scores_col)] if scores_col else []))
+
+
+def detect_language(df: DataFrame, model: LanguageModel, text_col: str, key: list[str],
+                    out_col: str = "lang", scores_col: str | None = None) -> DataFrame:
+    """Add what :func:`text_languages` finds to the rows, which must be unique by ``key``; null texts are ``unknown``."""
+    found = text_languages(df, model, text_col, key, out_col, scores_col)
+    added = [scores_col] if scores_col else []
+    return df.join(found, key, "left").select(*df.columns, F.coalesce(out_col, F.lit(UNKNOWN)).alias(out_col), *added)
 
 
 def doubtful_samples(samples: DataFrame, folds: int = 5, least_words: int = 3, short_margin: float = SHORT_MARGIN) -> DataFrame:

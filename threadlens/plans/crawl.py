@@ -81,7 +81,7 @@ def language_share_per_topic(spark: SparkSession, root: str, category: str = "Ne
                              topic_cap: int = 100, video_cap: int = 1000) -> DataFrame:
     """Per crawl and topic: detected languages of the items examined on the topic's videos."""
     lists, _, exam = crawl_examination(spark, root, category, topic_cap, video_cap)
-    per_video = (exam.items.where("examined").groupBy("crawl_id", "videoId", "lang")
+    per_video = (exam.judged.where("examined").groupBy("crawl_id", "videoId", "lang")
                  .agg(F.count(F.lit(1)).alias("n_video")))
     counts = (lists.select("crawl_id", "topic", "videoId").join(per_video, ["crawl_id", "videoId"])
               .groupBy("crawl_id", "topic", "lang").agg(F.sum("n_video").cast("long").alias("n")))

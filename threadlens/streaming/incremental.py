@@ -37,7 +37,7 @@ from threadlens.operators import ingest as ing
 from threadlens.operators.chains import dedup_pages, page_flags, reached_keys
 from threadlens.operators.language import LanguageModel
 from threadlens.operators.labeling import WeightModel, label_columns, score
-from threadlens.operators.util import materialize, prefix_sum
+from threadlens.operators.util import broadcast_if_small, materialize, prefix_sum
 from threadlens.schemas import COMMENTS, RESULTS, SEARCH_PAGES, THREAD_PAGES
 from threadlens.sources.stores import read_parquet_or_empty, write_video_ids
 
@@ -116,12 +116,13 @@ def _score_pages(batch: DataFrame, model: LanguageModel, out_dir: str, batch_id:
     part = F.pmod(F.hash("videoId"), F.lit(PARTS)).alias("part")
     number = F.lit(batch_id).cast("long").alias("batch")
     folders = ["crawl_id", "part", "batch"]
-    items = materialize(ing.with_language(ing.flatten_items(dedup_pages(batch, ing.THREAD_KEY)), model))
+    langs = materialize(ing.page_languages(batch, model))
     if keep_english:
-        earlier = F.row_number().over(Window.partitionBy(*ing.PAGE_KEY).orderBy("item_pos")) - 1
-        english = items.where("lang = 'en'").select(*ing.FLAT_COLUMNS, earlier.alias("en_index"), part, number)
+        items = ing.flatten_items(ing.landed_once(batch).join(langs.hint("merge"), ing.PAGE_KEY), ("langs",))
+        earlier = ing.english_count(F.slice("langs", F.lit(1), F.col("item_pos"))).alias("en_index")
+        english = items.where(F.get("langs", F.col("item_pos")) == "en").select(*ing.FLAT_COLUMNS, earlier, part, number)
         english.hint("rebalance", *folders).write.mode("overwrite").partitionBy(*folders).parquet(f"{out_dir}/_english")
-    langs = items.groupBy(*ing.PAGE_KEY).agg(F.array_sort(F.collect_list(F.struct("item_pos", "lang")))["lang"].alias("langs"))
+    langs = langs.withColumn("langs", F.array_compact("langs"))
     landings = batch.groupBy(*ing.PAGE_KEY).agg(F.min(F.struct("fetched_at", "page_token")).alias("landing"))
     states = (page_flags(batch, ing.THREAD_KEY).join(landings, ing.PAGE_KEY).join(langs, ing.PAGE_KEY, "left")
               .select("*", "landing.*", part, number).drop("landing"))
@@ -173,9 +174,10 @@ def ingest_stream(spark: SparkSession, landing: str, id_lines: DataFrame,
                   .groupBy("crawl_id", "lang").agg(F.sum(F.col("n_video") * F.col("listed")).cast("long").alias("n")))
         _replace(ing.language_report(counts, ["crawl_id"]), f"{out_dir}/report", ["crawl_id"], crawls, batch_id)
         english = read_parquet_or_empty(spark, f"{out_dir}/_english", ENGLISH_ITEMS).where(touched)
-        kept = (english.join(pages.where(touched).select(*ing.PAGE_KEY, "batch", "en_before"), [*ing.PAGE_KEY, "batch"])
-                .where(F.col("en_before") + F.col("en_index") < cap)
-                .join(lines.where(crawls).select(*ing.THREAD_KEY), ing.THREAD_KEY))
+        # The comments stay where they are read, as long as the list of their pages is small enough to go to them.
+        wanted = broadcast_if_small(pages.where(touched).select(*ing.PAGE_KEY, "batch", "en_before"))
+        kept = (english.join(wanted, [*ing.PAGE_KEY, "batch"]).where(F.col("en_before") + F.col("en_index") < cap)
+                .join(broadcast_if_small(lines.where(crawls).select(*ing.THREAD_KEY)), ing.THREAD_KEY))
         _replace(kept.select(*ing.FLAT_COLUMNS, "part"), f"{out_dir}/comments", ["crawl_id", "part"], touched, batch_id)
 
     _run(spark, _stream(spark, THREAD_PAGES, landing, files_per_trigger), handle,
