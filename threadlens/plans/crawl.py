@@ -109,8 +109,9 @@ def stage_totals(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ids = discover_jobs.discovered(spark, root).groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("n")).select(F.lit("ids_saved").alias("stage"), "crawl_id", "n")
-    comments = (ingest_jobs.kept_comments(spark, root).groupBy("crawl_id")
-                .agg(F.count(F.lit(1)).alias("n"))
+    lines, exam = ingest_jobs.examination(spark, root)
+    comments = (ingest_jobs.kept_counts(exam.judged, lines).where("kept > 0").groupBy("crawl_id")
+                .agg(F.sum("kept").alias("n"))
                 .select(F.lit("comments_saved").alias("stage"), "crawl_id", "n"))
     to_label = t.comment_store.where(F.col("comment").isNotNull()).agg(
         F.count(F.lit(1)).alias("n"))
