@@ -95,8 +95,7 @@ def theme_share_per_video(spark: SparkSession, root: str, video_cap: int = 1000)
     kept = exam.items.where("kept").select(*ITEM_OUT, "comment")
     model = label_jobs.weight_model(spark, root)
     norm = demojize(kept, "comment", t.emoji_names)
-    themed = lab.score(norm, model, "comment").select(
-        "crawl_id", "videoId", lab.theme_name(lab.theme_prob_idx(model)).alias("theme"))
+    themed = lab.score(norm, model, "comment", columns=[lab.theme_name(lab.theme_prob_idx(model)).alias("theme")])
     per_video = themed.groupBy("crawl_id", "videoId", "theme").agg(F.count(F.lit(1)).alias("n_once"))
     counts = (per_video.join(ing.listed_videos(lines), ["crawl_id", "videoId"])
               .select("crawl_id", "videoId", "theme",
