@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from threadlens.operators import label_merge
 from threadlens.operators.label_merge import merge_labels
 
 RATES = {"good": 0.15, "fair": 0.3, "poor": 0.5, "bad": 0.6, "worst": 0.7}
@@ -46,3 +47,12 @@ def test_missing_and_repeated_labels(spark):
     assert all(0 <= p <= 1 for _, p in got.values())
     merged, accuracy = merge_labels(spark.createDataFrame([], SCHEMA))
     assert merged.count() == accuracy.count() == 0
+
+
+def test_labels_are_shuffled_once(spark, monkeypatch):
+    """Made-up labels: all runs of a text come together in one move."""
+    plans, write = [], label_merge.materialize
+    monkeypatch.setattr(label_merge, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df))
+    merged, _ = merge_labels(spark.createDataFrame([("c", "mood", "good", "a"), ("c", "mood", "bad", "b"), ("c", "mood", "fair", "a")], SCHEMA))
+    assert merged.first().label == "a"
+    assert plans[0].count("Exchange hashpartitioning") == 1

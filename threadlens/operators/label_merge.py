@@ -62,6 +62,8 @@ def merge_labels(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``accuracy`` (``task``, ``run``). A text without any label gets the most common
     one. A task without any label is left out.
     """
+    # Texts move once: all three groupings find a text's labels in one place.
+    labels = labels.repartition("comment", "task")
     once = labels.groupBy("comment", "task", F.col("run").cast("string").alias("run")).agg(F.min("label").alias("label"))
     by_label = once.groupBy("comment", "task", "label").agg(F.array_sort(F.collect_list("run")).alias("runs"))
     vote = F.when(F.col("label").isNotNull(), F.struct("label", "runs"))
