@@ -58,7 +58,7 @@ def crawl_to_labels(spark: SparkSession, root: str, category: str = "News",
     write_video_ids(ids, f"{out_dir}/video_ids", ids)
     kept.select("crawl_id", *COMMENT_FIELDS).write.partitionBy("crawl_id").parquet(f"{out_dir}/comments")
     ones = ids.withColumn("line_no", F.lit(0).cast("long"))
-    report = ing.language_report(ing.examined_language_counts(exam.items, ones), ["crawl_id"])
+    report = ing.language_report(ing.examined_language_counts(exam.judged, ones), ["crawl_id"])
     report.write.parquet(f"{out_dir}/language_report")
     labelled.write.parquet(f"{out_dir}/labelled")
     written = spark.read.parquet(f"{out_dir}/labelled")
