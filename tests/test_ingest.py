@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import ingest as ing
 from threadlens.operators.language import fit_language_model
-from threadlens.schemas import ID_LINES, THREAD_PAGES
+from threadlens.schemas import COMMENTS, ID_LINES, THREAD_PAGES
 
 T0 = dt.datetime(2025, 1, 1)
 # Made-up comment texts for the test, one small vocabulary per language.
@@ -101,3 +101,31 @@ def test_landings_that_differ_keep_text_and_language_of_one(spark):
         exam = ing.examine(spark.createDataFrame(rows, THREAD_PAGES), model(spark), None)
         only, = exam.items.collect()
         assert only.comment == WORDS[only.lang]
+
+
+def test_a_merge_moves_comments_but_no_whole_pages(spark):
+    def landed(number, texts, likes, day):
+        items = [item(text) for text in texts]
+        for i in items:
+            i["snippet"]["topLevelComment"]["snippet"]["likeCount"] = likes
+        return (1, "v", number, None, T0 + dt.timedelta(day), None, {"nextPageToken": "n", "items": items})
+
+    en, fr = WORDS["en"], WORDS["fr"]
+    pages = spark.createDataFrame([
+        landed(0, [en, fr, None], 5, 1), landed(0, [en, fr, None], 9, 3),  # landed again: the earlier one counts
+        landed(1, ["hello", en, "thanks"], 3, 2), landed(2, ["great"], 1, 2)], THREAD_PAGES)
+    store = spark.createDataFrame([("v", fr, "a", None, None, 7, None), ("v", "hello", "a", None, None, 8, 1),
+                                   ("v", None, "a", None, None, 1, 1), ("v", None, "b", None, None, 1, 1)], COMMENTS)
+    listed = ing.listed_lines(spark.createDataFrame([(1, 1, "v"), (1, 2, "v")], ID_LINES))
+
+    def merged(cap):
+        return ing.merged_store(store, pages, ing.examine(pages, model(spark), listed, cap, ids=True), cap)
+
+    stored = {(fr, "a", 7, 0), (None, "b", 1, 1)}
+    for cap, fetched in ((2, {(en, "someone", 5, 0), ("hello", "someone", 3, 0)}),
+                         (3, {(en, "someone", 3, 0), ("hello", "someone", 3, 0)}),
+                         (9, {(en, "someone", 3, 0), ("hello", "someone", 3, 0), ("thanks", "someone", 3, 0), ("great", "someone", 1, 0)})):
+        rows = [(r.comment, r.author, r.likeCount, r.replyCount) for r in merged(cap).collect()]
+        assert len(rows) == len(set(rows)) and set(rows) == stored | fetched
+    assert "Window" not in merged(2)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in ing.landed_once(pages)._jdf.queryExecution().executedPlan().toString()
